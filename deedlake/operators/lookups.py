@@ -1,0 +1,20 @@
+"""Joins against small dimension tables.
+
+A lookup side is broadcast only after its row count has been checked against a bound; beyond the
+bound the join is left to the planner (a shuffled sort-merge join), so a lookup that grows never
+becomes an oversized broadcast.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup (rows) that is broadcast to every task.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
