@@ -25,7 +25,7 @@ def clean_numeric(c: Column) -> Column:
 
     '1,250,000.50' -> 1250000.5, '1e3' -> 1000.0; 'NaN', 'inf', '12d' and Arabic-Indic digits -> null.
     """
-    return parse_number(F.regexp_replace(strip_text(c), ",", ""))
+    return parse_number(F.replace(strip_text(c), F.lit(","), F.lit("")))
 
 
 def property_count_default(c: Column, default: int = 1) -> Column:

@@ -19,9 +19,17 @@ def null_tokens(c: Column) -> Column:
     return F.when(~c.isin(NULL_TOKENS), c)
 
 
+EDGE_WHITESPACE = rf"^{WHITESPACE_CLASS}|{WHITESPACE_CLASS}$"
+
+
 def strip_text(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space; inner white space and null are kept."""
-    return F.regexp_replace(c, STRIP_PATTERN, "")
+    """Remove leading and trailing Unicode white space; inner white space and null are kept.
+
+    Only texts whose first or last character is white space go through the replacement, so the
+    common unpadded text costs two one-character matches.
+    """
+    edges = F.concat(F.substring(c, 1, 1), F.substring(c, -1, 1))
+    return F.when(edges.rlike(WHITESPACE_CLASS), F.regexp_replace(c, STRIP_PATTERN, "")).otherwise(c)
 
 
 def normalize_header(c: Column) -> Column:

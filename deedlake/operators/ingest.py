@@ -40,12 +40,23 @@ def _raw_select(table: DataFrame, renames: dict[str, str]) -> DataFrame:
     return table.select(*cols)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` split over at least the cluster's default parallelism.
+
+    A large input is already read in many file splits and passes through untouched (no shuffle);
+    only an input stored in fewer splits than there are cores is redistributed round-robin, so
+    the text cleaning that follows is never confined to a handful of tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def scan_raw_table(table: DataFrame, renames: dict[str, str]) -> DataFrame:
     """Sales-file rows of one raw-row table as text, null tokens as null, in the scan columns.
 
     Rows of files not named MOJ-Sales-*.csv are left out (the filter reaches the Parquet scan).
     """
-    return _raw_select(table, renames).where(is_sales_file(F.col("source_file"))).select(
+    return spread(_raw_select(table, renames).where(is_sales_file(F.col("source_file")))).select(
         "source_file",
         layout_of(F.col("source_file")).alias("layout"),
         *[null_tokens(F.col(c)).alias(c) for c in RAW_COLUMNS],
@@ -61,13 +72,25 @@ def scan_sales_files(deed_rows: DataFrame, deed_rows_alt: DataFrame) -> DataFram
         scan_raw_table(deed_rows_alt, ALTERNATE_TABLE_RENAMES))
 
 
-def _with_file_columns(scan: DataFrame, source_files: DataFrame) -> DataFrame:
-    catalog = file_columns(source_files).select(
+def header_columns(source_files: DataFrame) -> DataFrame:
+    """Catalog rows of sales files as (_fc_file, _fc_columns): the columns each file's header has.
+
+    Works on a batch or a streaming catalog (no aggregation, no shuffle).
+    """
+    return file_columns(source_files).select(
         F.col("file_name").alias("_fc_file"), F.col("columns").alias("_fc_columns"))
-    joined = scan.join(bounded_broadcast(catalog), F.col("source_file") == F.col("_fc_file"), "left")
+
+
+def bind_to_headers(scan: DataFrame, catalog_columns: DataFrame) -> DataFrame:
+    """Attach each row's file header columns (left join; files missing from the catalog keep all)."""
+    joined = scan.join(catalog_columns, F.col("source_file") == F.col("_fc_file"), "left")
     return joined.drop("_fc_file")
 
 
+def _with_file_columns(scan: DataFrame, source_files: DataFrame) -> DataFrame:
+    return bind_to_headers(scan, bounded_broadcast(header_columns(source_files)))
+
+
 def _has(name: str) -> Column:
     # A file missing from the catalog has no known header: all its stored columns count.
     return F.coalesce(F.array_contains(F.col("_fc_columns"), name), F.lit(True))
@@ -103,7 +126,11 @@ def city_district_columns(layout: Column) -> tuple[Column, Column]:
 
 def conform_schema(scan: DataFrame, source_files: DataFrame, mapping: DataFrame) -> DataFrame:
     """All sales-file rows in the 14 clean columns, before invalid prices and areas are removed."""
-    bound = _with_file_columns(scan, source_files)
+    return clean_bound_rows(_with_file_columns(scan, source_files), mapping)
+
+
+def clean_bound_rows(bound: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Apply every cleaning rule to scanned rows that carry their file's header columns."""
     city, district = city_district_columns(F.col("layout"))
     date = parse_deal_date(_bound("date_gregorian"))
     cleaned = bound.select(
@@ -122,8 +149,10 @@ def conform_schema(scan: DataFrame, source_files: DataFrame, mapping: DataFrame)
     return regions.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CLEAN_SCHEMA.fields])
 
 
-def is_valid_sale(price: Column = F.col("price"), area: Column = F.col("area")) -> Column:
+def is_valid_sale(price: Column | None = None, area: Column | None = None) -> Column:
     """price > 0 and area > 0; a null price or area is not valid."""
+    price = F.col("price") if price is None else price
+    area = F.col("area") if area is None else area
     return F.coalesce((price > 0) & (area > 0), F.lit(False))
 
 

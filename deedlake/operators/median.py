@@ -2,15 +2,19 @@
 
 ``F.median`` keeps every distinct value of a group in one aggregation buffer, which cannot spill;
 with one region holding about a third of all sales, that buffer grows with the data. The
-distributed method here works in two passes over the input:
-
-1. Per group and measure: the non-null count ``n`` and an approximate bracket ``[lo, hi]``
-   around the middle rank (``percentile_approx`` at 0.5 -/+ a margin of several times its rank
-   error). Groups of at most ``SMALL_GROUP_FACTOR * ACCURACY`` values use their whole range as the bracket.
-2. Each value is compared with its group's bracket: values below ``lo`` are only counted, values
-   inside are pre-aggregated as (value, count) pairs, values above are dropped. A window over the
-   few candidate pairs of a group gives their ranks, offset by the count below ``lo``, and the
-   values at ranks ``(n+1) div 2`` and ``(n+2) div 2`` are averaged.
+distributed method here works in a few passes over the input:
+
+1. Per group and measure: the non-null count ``n``, computed in the same hash aggregate as the
+   group's other measures.
+2. Groups of at most ``SMALL_GROUP`` values take ``F.median`` over their values: the buffer is
+   bounded by that count. Larger groups get an approximate bracket ``[lo, hi]`` around the
+   middle rank (``percentile_approx`` at 0.5 -/+ a half-width of several times its rank error and
+   at least four ranks), from sketches of bounded size that merge across tasks. Each value is
+   then compared with its bracket: values below ``lo`` are only counted, values inside are
+   pre-aggregated as (value, count) pairs, values above are dropped. A window over the few
+   candidate pairs of a group gives their ranks, offset by the count below ``lo``, and the values
+   at ranks ``(n+1) div 2`` and ``(n+2) div 2`` are averaged. Only a small fraction of a large
+   group is ever sorted in one task.
 
 The result is exact: the bracket only limits which values are sorted. Should a bracket ever miss
 the middle ranks, the job fails instead of returning a wrong median.
@@ -24,11 +28,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Relative rank accuracy of the bracket sketch (rank error <= n / ACCURACY).
-ACCURACY = 2_000
+ACCURACY = 10_000
 # Bracket half-width in units of the sketch's rank error.
 MARGIN = 4
-# Groups with at most this many times ACCURACY values are bracketed by their full range.
-SMALL_GROUP_FACTOR = 4
+# Groups with at most this many values take their median from a buffer of their values, which is
+# bounded by this count; larger groups go through the bracket.
+SMALL_GROUP = 2_000
 
 METHOD_DISTRIBUTED = "distributed"
 METHOD_INLINE = "inline"
@@ -41,47 +46,51 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def group_medians(df: DataFrame, keys: list[str], measures: dict[str, Column],
-                  accuracy: int = ACCURACY) -> DataFrame:
-    """keys + one exact median column per measure (nulls ignored; even counts average the middle two).
-
-    Groups are compared null-safely, so a null key forms its own group.
-    """
-    names = list(measures)
-    eps = 1.0 / accuracy
-    lo_p, hi_p = max(0.0, 0.5 - MARGIN * eps), min(1.0, 0.5 + MARGIN * eps)
-    small = SMALL_GROUP_FACTOR * accuracy
-
-    # Long form: one row per (group, measure, non-null value).
-    stacked = df.select(
+def _stack(df: DataFrame, keys: list[str], measures: dict[str, Column]) -> DataFrame:
+    """Long form: one row per (group, measure index, non-null value)."""
+    return df.select(
         *keys,
         F.explode(F.array(*[
-            F.struct(F.lit(i).alias("m"), measures[n].cast("double").alias("v"))
-            for i, n in enumerate(names)
+            F.struct(F.lit(i).alias("_m"), c.cast("double").alias("_v"))
+            for i, c in enumerate(measures.values())
         ])).alias("_mv"),
-    ).select(*keys, F.col("_mv.m").alias("_m"), F.col("_mv.v").alias("_v")).where(F.col("_v").isNotNull())
-
-    # Pass 1: count and bracket per (group, measure).
-    brackets = stacked.groupBy(*keys, "_m").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("_v").alias("_min"),
-        F.max("_v").alias("_max"),
-        F.percentile_approx("_v", [lo_p, hi_p], accuracy).alias("_q"),
-    ).select(
-        *keys, "_m", "_n",
-        F.when(F.col("_n") <= small, F.col("_min")).otherwise(F.col("_q")[0]).alias("_lo"),
-        F.when(F.col("_n") <= small, F.col("_max")).otherwise(F.col("_q")[1]).alias("_hi"),
-    )
+    ).select(*keys, "_mv._m", "_mv._v").where(F.col("_v").isNotNull())
+
+
+def _count_aggs(measures: dict[str, Column]) -> list[Column]:
+    return [F.count(c).alias(f"_n{i}") for i, c in enumerate(measures.values())]
+
 
-    # Pass 2: count below the bracket, pre-aggregate candidates inside it.
-    tagged = _null_safe_join(stacked, brackets, keys + ["_m"]).where(F.col("_v") <= F.col("_hi"))
+def _counts_long(stats: DataFrame, keys: list[str], n_measures: int) -> DataFrame:
+    """One row per (group, measure) with its non-null count n."""
+    rows = [F.struct(F.lit(i).alias("_m"), F.col(f"_n{i}").alias("_n")) for i in range(n_measures)]
+    return (stats.select(*keys, F.explode(F.array(*rows)).alias("_b"))
+            .select(*keys, "_b.*").where(F.col("_n") > 0))
+
+
+def _medians(df: DataFrame, keys: list[str], measures: dict[str, Column], counts: DataFrame,
+             accuracy: int) -> DataFrame:
+    names = list(measures)
+    joined = _null_safe_join(_stack(df, keys, measures), counts, keys + ["_m"])
+
+    # Small groups: an exact median over a buffer holding at most SMALL_GROUP values.
+    small = joined.where(F.col("_n") <= SMALL_GROUP).groupBy(*keys, "_m").agg(F.median("_v").alias("_med"))
+
+    # Large groups: a bracket around the middle ranks from a bounded sketch ...
+    big = joined.where(F.col("_n") > SMALL_GROUP)
+    half = max(MARGIN / accuracy, 4 / SMALL_GROUP)
+    brackets = big.groupBy(*keys, "_m").agg(
+        F.percentile_approx("_v", [0.5 - half, 0.5 + half], accuracy).alias("_q"),
+    ).select(*keys, "_m", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
+    # ... then values below it are counted, values inside pre-aggregated, values above dropped.
+    tagged = _null_safe_join(big, brackets, keys + ["_m"]).where(F.col("_v") <= F.col("_hi"))
     inside = F.col("_v") >= F.col("_lo")
     pairs = tagged.groupBy(*keys, "_m", "_n", F.when(inside, F.col("_v")).alias("_cv")).agg(
         F.count(F.lit(1)).alias("_c"))
-
-    w_group = Window.partitionBy(*keys, "_m")
-    w_rank = w_group.orderBy(F.col("_cv").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = pairs.withColumn("_end", F.sum("_c").over(w_rank)).withColumn("_start", F.col("_end") - F.col("_c") + 1)
+    w_rank = (Window.partitionBy(*keys, "_m").orderBy(F.col("_cv").asc_nulls_first())
+              .rowsBetween(Window.unboundedPreceding, 0))
+    ranked = pairs.withColumn("_end", F.sum("_c").over(w_rank)).withColumn(
+        "_start", F.col("_end") - F.col("_c") + 1)
     k1 = F.floor((F.col("_n") + 1) / 2)
     k2 = F.floor((F.col("_n") + 2) / 2)
     cand = F.col("_cv").isNotNull()
@@ -90,26 +99,38 @@ def group_medians(df: DataFrame, keys: list[str], measures: dict[str, Column],
         F.max(F.when(cand & (F.col("_start") <= k2) & (k2 <= F.col("_end")), F.col("_cv"))).alias("_v2"),
     )
     missed = F.col("_v1").isNull() | F.col("_v2").isNull()
-    med = F.when(missed, F.raise_error(F.lit("median bracket missed the middle ranks"))).otherwise(
-        (F.col("_v1") + F.col("_v2")) / 2).cast("double")
+    large = picked.select(*keys, "_m", F.when(
+        missed, F.raise_error(F.lit("median bracket missed the middle ranks"))
+    ).otherwise((F.col("_v1") + F.col("_v2")) / 2).cast("double").alias("_med"))
 
-    wide = picked.groupBy(*keys).agg(*[
-        F.max(F.when(F.col("_m") == i, med)).alias(n) for i, n in enumerate(names)
+    return small.unionByName(large).groupBy(*keys).agg(*[
+        F.max(F.when(F.col("_m") == i, F.col("_med"))).alias(n) for i, n in enumerate(names)
     ])
-    return wide
+
+
+def group_medians(df: DataFrame, keys: list[str], measures: dict[str, Column],
+                  accuracy: int = ACCURACY) -> DataFrame:
+    """keys + one exact median column per measure (nulls ignored; even counts average the middle two).
+
+    Groups are compared null-safely, so a null key forms its own group.
+    """
+    stats = df.groupBy(*keys).agg(*_count_aggs(measures))
+    return _medians(df, keys, measures, _counts_long(stats, keys, len(measures)), accuracy)
 
 
 def aggregate_with_medians(df: DataFrame, keys: list[str], aggs: list[Column],
-                           medians: dict[str, Column], method: str = METHOD_DISTRIBUTED) -> DataFrame:
+                           medians: dict[str, Column], method: str = METHOD_DISTRIBUTED,
+                           accuracy: int = ACCURACY) -> DataFrame:
     """``groupBy(keys).agg(*aggs)`` plus exact median columns.
 
-    ``inline`` computes the medians in the same aggregate with ``F.median`` (one pass; each
-    group's values in one buffer), for inputs whose groups are known to be small. ``distributed``
-    uses :func:`group_medians` and joins the medians to the other aggregates on the group keys.
+    ``distributed`` (the default) computes the other aggregates and the per-measure counts in one
+    hash aggregate, the medians as in :func:`group_medians`, and joins them on the group keys.
+    ``inline`` uses ``F.median`` in the same aggregate (one pass, each group's values in one
+    buffer); use it only where groups are small by construction.
     """
     if method == METHOD_INLINE:
         return df.groupBy(*keys).agg(*aggs, *[F.median(c).alias(n) for n, c in medians.items()])
-    stats = df.groupBy(*keys).agg(*aggs)
-    meds = group_medians(df, keys, medians)
-    out = _null_safe_join(stats, meds, keys, "left")
-    return out
+    stats = df.groupBy(*keys).agg(*aggs, *_count_aggs(medians))
+    meds = _medians(df, keys, medians, _counts_long(stats, keys, len(medians)), accuracy)
+    helper = [f"_n{i}" for i in range(len(medians))]
+    return _null_safe_join(stats.drop(*helper), meds, keys, "left")

@@ -18,7 +18,7 @@ ABS_TOL = 1e-9
 
 
 def _norm(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, np.generic):
         v = v.item()
@@ -40,6 +40,8 @@ def _sort_key(row):
 def rows_of(df) -> list[tuple]:
     if isinstance(df, DataFrame):
         rows = [tuple(r) for r in df.collect()]
+    elif isinstance(df, list):
+        rows = [tuple(r) for r in df]
     else:
         rows = [tuple(r) for r in df.itertuples(index=False, name=None)]
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
