@@ -20,17 +20,25 @@ MIN_YEAR = 1678
 MAX_YEAR = 2261
 
 
-def parse_deal_date(c: Column, formats=DATE_FORMATS) -> Column:
-    """First reading of the stripped text that matches a format whole and is a real calendar day."""
-    text = strip_text(c)
-    readings = [
+def read_date(text: Column, formats=DATE_FORMATS) -> Column:
+    """First reading of an already-stripped text that matches a format whole and is a real day."""
+    return F.coalesce(*[
         F.when(text.rlike(shape), F.try_to_timestamp(text, F.lit(pattern)).cast("date"))
         for shape, pattern in formats
-    ]
-    d = F.coalesce(*readings)
+    ])
+
+
+def in_year_range(d: Column) -> Column:
+    """``d`` when its year lies in MIN_YEAR..MAX_YEAR, else null."""
     return F.when(F.year(d).between(MIN_YEAR, MAX_YEAR), d)
 
 
+def parse_deal_date(c: Column, formats=DATE_FORMATS) -> Column:
+    """First reading of the stripped text that matches a format whole and is a real calendar day,
+    null when its year is outside MIN_YEAR..MAX_YEAR."""
+    return in_year_range(read_date(strip_text(c), formats))
+
+
 def calendar_keys(date_col: Column) -> dict[str, Column]:
     """year, quarter and year_quarter = year*100 + quarter (202301 is 2023's first quarter)."""
     year = F.year(date_col)

@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from deedlake.functions.dates import calendar_keys, parse_deal_date
-from deedlake.functions.numbers import clean_numeric, property_count_default
+from deedlake.functions.dates import calendar_keys, in_year_range, read_date
+from deedlake.functions.numbers import count_or_default, finite, numeric_text, read_number
 from deedlake.functions.text import null_tokens, strip_text
 from deedlake.operators.layout import file_columns, is_sales_file, layout_of
 from deedlake.operators.lookups import bounded_broadcast
@@ -40,15 +40,22 @@ def _raw_select(table: DataFrame, renames: dict[str, str]) -> DataFrame:
     return table.select(*cols)
 
 
+# Columns hashed to spread a small raw input: deterministic (a retried task gets the same rows)
+# and varied enough that only identical lines share a task.
+SPREAD_COLUMNS = ["source_file", "transaction_ref", "date_gregorian", "price", "area"]
+
+
 def spread(df: DataFrame) -> DataFrame:
     """``df`` split over at least the cluster's default parallelism.
 
     A large input is already read in many file splits and passes through untouched (no shuffle);
-    only an input stored in fewer splits than there are cores is redistributed round-robin, so
+    only an input stored in fewer splits than there are cores is hash-redistributed, so
     the text cleaning that follows is never confined to a handful of tasks.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *[F.col(c) for c in SPREAD_COLUMNS])
 
 
 def scan_raw_table(table: DataFrame, renames: dict[str, str]) -> DataFrame:
@@ -130,22 +137,56 @@ def conform_schema(scan: DataFrame, source_files: DataFrame, mapping: DataFrame)
 
 
 def clean_bound_rows(bound: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Apply every cleaning rule to scanned rows that carry their file's header columns."""
-    city, district = city_district_columns(F.col("layout"))
-    date = parse_deal_date(_bound("date_gregorian"))
-    cleaned = bound.select(
+    """Apply every cleaning rule to scanned rows that carry their file's header columns.
+
+    The rules run as successive projections (bind, normalise text, parse, validate), so each
+    parsed value is computed once even where a rule reads it several times.
+    """
+    standard = F.col("layout") == LAYOUT_STANDARD
+    texts = bound.select(
+        "source_file", standard.alias("_std"), _has("city_district").alias("_has_cd"),
         _bound("region_ar").alias("region_ar"),
-        city.alias("city"),
-        district.alias("district"),
-        date.alias("date_gregorian"),
+        _bound("city_raw").alias("_city_raw"),
+        _bound("city_district").alias("_city_district"),
+        _bound("district").alias("_district"),
+        _bound("date_gregorian").alias("_date"),
         _bound("property_classification").alias("property_classification"),
         _bound("property_type").alias("property_type"),
-        property_count_default(_bound("property_count")).alias("property_count"),
-        clean_numeric(_bound("area")).alias("area"),
-        clean_numeric(_bound("price")).alias("price"),
-        "source_file",
+        _bound("property_count").alias("_count"),
+        _bound("price").alias("_price"),
+        _bound("area").alias("_area"),
+    )
+    normal = texts.select(
+        "source_file", "_std", "_has_cd", "region_ar", "property_classification", "property_type",
+        "_city_raw", "_district",
+        F.split(F.col("_city_district"), CITY_DISTRICT_SEPARATOR, 2).alias("_parts"),
+        strip_text(F.col("_date")).alias("_date"),
+        strip_text(F.col("_count")).alias("_count"),
+        numeric_text(F.col("_price")).alias("_price"),
+        numeric_text(F.col("_area")).alias("_area"),
+    )
+    std, has_cd = F.col("_std"), F.col("_has_cd")
+    parsed = normal.select(
+        "source_file", "region_ar", "property_classification", "property_type",
+        F.when(std & has_cd, strip_text(F.get(F.col("_parts"), 0)))
+         .when(std, F.col("_city_raw"))
+         .otherwise(strip_text(F.col("_city_raw"))).alias("city"),
+        F.when(std & has_cd, strip_text(F.get(F.col("_parts"), 1)))
+         .when(std, F.lit(None).cast("string"))
+         .otherwise(strip_text(F.col("_district"))).alias("district"),
+        read_date(F.col("_date")).alias("_date"),
+        read_number(F.col("_count")).alias("_count"),
+        read_number(F.col("_price")).alias("_price"),
+        read_number(F.col("_area")).alias("_area"),
+    )
+    valid = parsed.select(
+        "source_file", "region_ar", "property_classification", "property_type", "city", "district",
+        in_year_range(F.col("_date")).alias("date_gregorian"),
+        count_or_default(F.col("_count")).alias("property_count"),
+        finite(F.col("_price")).alias("price"),
+        finite(F.col("_area")).alias("area"),
     ).withColumns(calendar_keys(F.col("date_gregorian")))
-    regions = canonicalize_region(cleaned, mapping)
+    regions = canonicalize_region(valid, mapping)
     return regions.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CLEAN_SCHEMA.fields])
 
 

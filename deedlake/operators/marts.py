@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedlake.functions.measures import cagr, classify_property, price_per_m2, round_half_away
-from deedlake.operators.median import METHOD_DISTRIBUTED, aggregate_with_medians
+from deedlake.operators.median import METHOD_AUTO, aggregate_with_medians
 from deedlake.schemas import (
     CLASS_LABELS,
     CLEAN_COLUMNS,
@@ -42,7 +42,7 @@ def stage_sales(clean: DataFrame) -> DataFrame:
     )
 
 
-def seasonal_patterns(staged: DataFrame, method: str = METHOD_DISTRIBUTED) -> DataFrame:
+def seasonal_patterns(staged: DataFrame, method: str = METHOD_AUTO) -> DataFrame:
     """Per (year, quarter, region_en, region_ar): count, value, median price and price per m².
 
     All classes count; a null region_ar is its own group. Ordered by region_en, year, quarter.
@@ -57,7 +57,7 @@ def seasonal_patterns(staged: DataFrame, method: str = METHOD_DISTRIBUTED) -> Da
         "region_en", "year", "quarter", F.col("region_ar").asc_nulls_last())
 
 
-def yearly_city_stats(staged: DataFrame, method: str = METHOD_DISTRIBUTED) -> DataFrame:
+def yearly_city_stats(staged: DataFrame, method: str = METHOD_AUTO) -> DataFrame:
     """Per (city, region_en, region_ar, year): sales count, value and median price and price per m²."""
     return aggregate_with_medians(
         staged, CITY_KEYS + ["year"],
@@ -79,7 +79,7 @@ def city_year_range(yearly: DataFrame) -> DataFrame:
 
 
 def emerging_cities(staged: DataFrame, min_span: int = MIN_SPAN, min_base: int = MIN_BASE,
-                    method: str = METHOD_DISTRIBUTED) -> DataFrame:
+                    method: str = METHOD_AUTO) -> DataFrame:
     """Cities ranked by compound annual growth of sales between their first and last year.
 
     The first- and last-year figures are taken with min_by / max_by over the yearly rows, so the
@@ -114,7 +114,7 @@ def emerging_cities(staged: DataFrame, min_span: int = MIN_SPAN, min_base: int =
     return _typed(ranked, GROWTH_SCHEMA).orderBy(F.col("transaction_cagr").desc_nulls_last(), "growth_rank")
 
 
-def deal_size_trends(staged: DataFrame, method: str = METHOD_DISTRIBUTED) -> DataFrame:
+def deal_size_trends(staged: DataFrame, method: str = METHOD_AUTO) -> DataFrame:
     """Per quarter, region and known class: count, medians and means of price, area and price per m².
 
     Only the four known classes (exact text) count. Price measures are rounded to 0 places and

@@ -16,6 +16,9 @@ distributed method here works in a few passes over the input:
    at ranks ``(n+1) div 2`` and ``(n+2) div 2`` are averaged. Only a small fraction of a large
    group is ever sorted in one task.
 
+``aggregate_with_medians`` measures the largest group first and, when every group is small,
+computes the medians in the same single aggregate as the other measures.
+
 The result is exact: the bracket only limits which values are sorted. Should a bracket ever miss
 the middle ranks, the job fails instead of returning a wrong median.
 """
@@ -31,10 +34,11 @@ from pyspark.sql import functions as F
 ACCURACY = 10_000
 # Bracket half-width in units of the sketch's rank error.
 MARGIN = 4
-# Groups with at most this many values take their median from a buffer of their values, which is
-# bounded by this count; larger groups go through the bracket.
-SMALL_GROUP = 2_000
+# Groups with at most this many values take their median from a buffer of their values (a hash
+# map of at most this many entries, tens of MB); larger groups go through the bracket.
+SMALL_GROUP = 1_000_000
 
+METHOD_AUTO = "auto"
 METHOD_DISTRIBUTED = "distributed"
 METHOD_INLINE = "inline"
 
@@ -118,16 +122,28 @@ def group_medians(df: DataFrame, keys: list[str], measures: dict[str, Column],
     return _medians(df, keys, measures, _counts_long(stats, keys, len(measures)), accuracy)
 
 
+def largest_group(df: DataFrame, keys: list[str], measures: dict[str, Column]) -> int:
+    """The largest non-null count of any measure in any group (one small aggregate job)."""
+    counts = df.groupBy(*keys).agg(*_count_aggs(measures))
+    top = counts.agg(F.greatest(*[F.max(f"_n{i}") for i in range(len(measures))], F.lit(0))).first()[0]
+    return int(top or 0)
+
+
 def aggregate_with_medians(df: DataFrame, keys: list[str], aggs: list[Column],
-                           medians: dict[str, Column], method: str = METHOD_DISTRIBUTED,
+                           medians: dict[str, Column], method: str = METHOD_AUTO,
                            accuracy: int = ACCURACY) -> DataFrame:
     """``groupBy(keys).agg(*aggs)`` plus exact median columns.
 
-    ``distributed`` (the default) computes the other aggregates and the per-measure counts in one
-    hash aggregate, the medians as in :func:`group_medians`, and joins them on the group keys.
-    ``inline`` uses ``F.median`` in the same aggregate (one pass, each group's values in one
-    buffer); use it only where groups are small by construction.
+    ``auto`` (the default) first measures the largest group: when no group holds more than
+    ``SMALL_GROUP`` values, every median buffer is proven small and the medians are computed in
+    the same one-pass aggregate as the other measures; otherwise the distributed plan is used.
+    ``distributed`` computes the other aggregates and the per-measure counts in one hash
+    aggregate, the medians as in :func:`group_medians`, and joins them on the group keys.
+    ``inline`` always uses ``F.median`` in the one aggregate (each group's values in one buffer).
     """
+    if method == METHOD_AUTO:
+        small = largest_group(df, keys, medians) <= SMALL_GROUP
+        method = METHOD_INLINE if small else METHOD_DISTRIBUTED
     if method == METHOD_INLINE:
         return df.groupBy(*keys).agg(*aggs, *[F.median(c).alias(n) for n, c in medians.items()])
     stats = df.groupBy(*keys).agg(*aggs, *_count_aggs(medians))
