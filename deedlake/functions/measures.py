@@ -32,3 +32,28 @@ def round_half_away(x: Column, places: int) -> Column:
 def cagr(latest: Column, base: Column, span: Column) -> Column:
     """Compound annual growth (latest / base) ^ (1 / span) - 1; null when base is 0."""
     return F.pow(F.try_divide(latest.cast("double"), base.cast("double")), F.lit(1.0) / span) - F.lit(1.0)
+
+
+# Exact accumulation type for sums of prices and areas: parsed values are read back as decimals
+# with 10 places, so a sum does not depend on the order in which rows are added.
+EXACT_SUM_TYPE = "decimal(38,10)"
+_SUM_SCALE = 10 ** 10
+
+
+def exact_sum(c: Column) -> Column:
+    """Aggregate: the sum of ``c`` accumulated as a decimal (order-independent)."""
+    return F.sum(c.cast(EXACT_SUM_TYPE))
+
+
+def round_ratio_half_away(total: Column, count: Column, places: int) -> Column:
+    """``total / count`` rounded half away from zero to ``places``, computed exactly.
+
+    ``total`` is an exact decimal sum; the quotient is formed in whole numbers, so a mean that
+    lies exactly on a rounding midpoint is always rounded away from zero.
+    """
+    n = (total * F.lit(_SUM_SCALE)).cast("decimal(38,0)")
+    num = F.abs(n) * F.lit(2 * 10 ** places) + count.cast("decimal(38,0)") * F.lit(_SUM_SCALE)
+    den = count.cast("decimal(38,0)") * F.lit(2 * _SUM_SCALE)
+    q0 = F.floor(num / den)
+    q = F.when(q0 * den > num, q0 - 1).when((q0 + 1) * den <= num, q0 + 1).otherwise(q0)
+    return (F.signum(n) * q.cast("double")) / F.lit(10.0 ** places)

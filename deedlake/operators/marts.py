@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedlake.functions.measures import cagr, classify_property, price_per_m2, round_half_away
+from deedlake.functions.measures import (
+    cagr,
+    classify_property,
+    exact_sum,
+    price_per_m2,
+    round_half_away,
+    round_ratio_half_away,
+)
 from deedlake.operators.median import METHOD_AUTO, aggregate_with_medians
 from deedlake.schemas import (
     CLASS_LABELS,
@@ -49,7 +56,8 @@ def seasonal_patterns(staged: DataFrame, method: str = METHOD_AUTO) -> DataFrame
     """
     agg = aggregate_with_medians(
         staged, SEASONAL_KEYS,
-        [F.count(F.lit(1)).alias("transaction_count"), F.sum("price").alias("total_value")],
+        [F.count(F.lit(1)).alias("transaction_count"),
+         exact_sum(F.col("price")).cast("double").alias("total_value")],
         {"median_price": F.col("price"), "median_price_per_m2": F.col("price_per_m2")},
         method,
     ).withColumn("avg_deal_value", F.col("total_value") / F.col("transaction_count"))
@@ -61,7 +69,8 @@ def yearly_city_stats(staged: DataFrame, method: str = METHOD_AUTO) -> DataFrame
     """Per (city, region_en, region_ar, year): sales count, value and median price and price per m²."""
     return aggregate_with_medians(
         staged, CITY_KEYS + ["year"],
-        [F.count(F.lit(1)).alias("annual_transactions"), F.sum("price").alias("annual_value")],
+        [F.count(F.lit(1)).alias("annual_transactions"),
+         exact_sum(F.col("price")).cast("double").alias("annual_value")],
         {"median_price": F.col("price"), "median_price_per_m2": F.col("price_per_m2")},
         method,
     ).select(
@@ -118,13 +127,14 @@ def deal_size_trends(staged: DataFrame, method: str = METHOD_AUTO) -> DataFrame:
     """Per quarter, region and known class: count, medians and means of price, area and price per m².
 
     Only the four known classes (exact text) count. Price measures are rounded to 0 places and
-    area measures to 1, half away from zero.
+    area measures to 1, half away from zero; sums and means are computed exactly (decimal sums),
+    so a mean on a rounding midpoint always rounds the same way.
     """
     known = staged.where(F.col("property_classification").isin(list(CLASS_LABELS)))
     agg = aggregate_with_medians(
         known, DEAL_SIZE_KEYS,
-        [F.count(F.lit(1)).alias("transaction_count"), F.avg("price").alias("_avg_price"),
-         F.avg("area").alias("_avg_area"), F.sum("price").alias("_total_value")],
+        [F.count(F.lit(1)).alias("transaction_count"),
+         exact_sum(F.col("price")).alias("_sum_price"), exact_sum(F.col("area")).alias("_sum_area")],
         {"_median_price": F.col("price"), "_median_area": F.col("area"),
          "_median_ppm2": F.col("price_per_m2")},
         method,
@@ -136,9 +146,9 @@ def deal_size_trends(staged: DataFrame, method: str = METHOD_AUTO) -> DataFrame:
         round_half_away(F.col("_median_price"), 0).alias("median_price"),
         round_half_away(F.col("_median_area"), 1).alias("median_area"),
         round_half_away(F.col("_median_ppm2"), 0).alias("median_price_per_m2"),
-        round_half_away(F.col("_avg_price"), 0).alias("avg_price"),
-        round_half_away(F.col("_avg_area"), 1).alias("avg_area"),
-        round_half_away(F.col("_total_value"), 0).alias("total_value"),
+        round_ratio_half_away(F.col("_sum_price"), F.col("transaction_count"), 0).alias("avg_price"),
+        round_ratio_half_away(F.col("_sum_area"), F.col("transaction_count"), 1).alias("avg_area"),
+        round_ratio_half_away(F.col("_sum_price"), F.lit(1), 0).alias("total_value"),
     )
     return _typed(out, DEAL_SIZE_SCHEMA).orderBy(
         "year_quarter", "classification_ar", "region_en", F.col("region_ar").asc_nulls_last())

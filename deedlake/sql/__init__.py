@@ -63,6 +63,28 @@ def _token_null(x: str) -> str:
     return f"(CASE WHEN {x} IN ({tokens}) THEN NULL ELSE {x} END)"
 
 
+def _exact_round(units: str, count: str, places: int) -> str:
+    """Round ``units / 10^10 / count`` half away from zero to ``places`` in whole numbers."""
+    num = f"(abs({units}) * {2 * 10 ** places} + CAST({count} AS HUGEINT) * 10000000000)"
+    den = f"(CAST({count} AS HUGEINT) * 20000000000)"
+    return f"(sign({units}) * CAST({num} // {den} AS DOUBLE) / {10.0 ** places})"
+
+
+def _exact_units(x: str) -> str:
+    """Aggregate: the exact sum of ``x`` in units of 10^-10, as a HUGEINT."""
+    return f"sum(CAST({_exact_decimal(x)} * 10000000000 AS HUGEINT))"
+
+
+def _exact_sum(x: str) -> str:
+    """Aggregate: the exact decimal sum of ``x``, as a double."""
+    return f"CAST(sum({_exact_decimal(x)}) AS DOUBLE)"
+
+
+def _exact_decimal(x: str) -> str:
+    """A double as the decimal its shortest text spells (DuckDB's direct cast is not exact)."""
+    return f"CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,10))"
+
+
 def _header_map() -> str:
     rows = [(layout, k, v) for layout, m in (("standard", STANDARD_HEADERS), ("alternate", ALTERNATE_HEADERS))
             for k, v in m.items()]
@@ -76,6 +98,10 @@ MACROS = {
     "parse_date": _parse_date,
     "null_tokens": _null_tokens,
     "token_null": _token_null,
+    "exact_mean_0": lambda x: _exact_round(_exact_units(x), "count(*)", 0),
+    "exact_mean_1": lambda x: _exact_round(_exact_units(x), "count(*)", 1),
+    "exact_total_0": lambda x: _exact_round(_exact_units(x), "1", 0),
+    "exact_sum": _exact_sum,
 }
 
 _MACRO = re.compile(r"\{(\w+):([^{}]*)\}")

@@ -1,4 +1,5 @@
--- Deal-size measures per quarter, region and known property class, rounded half away from zero.
+-- Deal-size measures per quarter, region and known property class, rounded half away from zero;
+-- sums and means are exact (decimal sums, whole-number quotients).
 SELECT year_quarter, year, quarter, region_en, region_ar, classification_ar,
        CASE classification_ar WHEN 'سكني' THEN 'Residential' WHEN 'تجاري' THEN 'Commercial'
             WHEN 'زراعي' THEN 'Agricultural' WHEN 'صناعي' THEN 'Industrial' END AS classification_en,
@@ -6,9 +7,9 @@ SELECT year_quarter, year, quarter, region_en, region_ar, classification_ar,
        round(median(price), 0) + 0.0 AS median_price,
        round(median(area) * 10, 0) / 10 + 0.0 AS median_area,
        round(median(price_per_m2), 0) + 0.0 AS median_price_per_m2,
-       round(avg(price), 0) + 0.0 AS avg_price,
-       round(avg(area) * 10, 0) / 10 + 0.0 AS avg_area,
-       round(sum(price), 0) + 0.0 AS total_value
+       {exact_mean_0:price} AS avg_price,
+       {exact_mean_1:area} AS avg_area,
+       {exact_total_0:price} AS total_value
 FROM staged_sales
 WHERE property_classification IN ('سكني', 'تجاري', 'زراعي', 'صناعي')
 GROUP BY year_quarter, year, quarter, region_en, region_ar, classification_ar
