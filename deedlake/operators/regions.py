@@ -18,24 +18,34 @@ class RegionMappingConflict(ValueError):
 _CONFLICTS_SHOWN = 10
 
 
-def load_region_mapping(region_variants: DataFrame) -> DataFrame:
+def load_region_mapping(region_variants: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """One row per distinct variant: variant, canonical_ar, canonical_en.
 
     Identical repeated lines collapse. A variant listed with two different canonical pairs, or a
     canonical Arabic name listed with two English names, fails the job and is named in the error.
-    Values are used exactly as stored.
+    Values are used exactly as stored. Both checks and the size check run in one job; a lookup
+    proven to hold at most ``max_rows`` rows is returned as a small local table, which every
+    join then broadcasts without further checks.
     """
     mapping = region_variants.select("variant", "canonical_ar", "canonical_en").distinct()
-    checks = [
-        ("variant", mapping.groupBy("variant").agg(F.count("*").alias("n"))),
-        ("canonical_ar", mapping.select("canonical_ar", "canonical_en").distinct()
-            .groupBy("canonical_ar").agg(F.count("*").alias("n"))),
-    ]
-    for key, counted in checks:
-        bad = [r[0] for r in counted.where(F.col("n") > 1).select(key).limit(_CONFLICTS_SHOWN).collect()]
-        if bad:
-            raise RegionMappingConflict(f"conflicting region mapping for {key}: {bad}")
-    return mapping
+    none = F.lit(None).cast("string")
+    by_variant = (mapping.groupBy("variant").agg(F.count("*").alias("n")).where(F.col("n") > 1)
+                  .select(F.lit("variant").alias("kind"), F.col("variant").alias("name"),
+                          none.alias("ar"), none.alias("en")).limit(_CONFLICTS_SHOWN))
+    by_name = (mapping.select("canonical_ar", "canonical_en").distinct().groupBy("canonical_ar")
+               .agg(F.count("*").alias("n")).where(F.col("n") > 1)
+               .select(F.lit("canonical_ar").alias("kind"), F.col("canonical_ar").alias("name"),
+                       none.alias("ar"), none.alias("en")).limit(_CONFLICTS_SHOWN))
+    rows = mapping.select(F.lit("row").alias("kind"), F.col("variant").alias("name"),
+                          F.col("canonical_ar").alias("ar"), F.col("canonical_en").alias("en")).limit(max_rows + 1)
+    found = by_variant.unionByName(by_name).unionByName(rows).collect()
+    bad = [(r.kind, r.name) for r in found if r.kind != "row"]
+    if bad:
+        raise RegionMappingConflict(f"conflicting region mapping: {bad}")
+    kept = [(r.name, r.ar, r.en) for r in found if r.kind == "row"]
+    if len(kept) > max_rows:
+        return mapping
+    return region_variants.sparkSession.createDataFrame(kept, mapping.schema)
 
 
 def canonicalize_region(df: DataFrame, mapping: DataFrame, region_col: str = "region_ar") -> DataFrame:

@@ -8,6 +8,7 @@ executors, so a lost executor never takes written results with it.
 from __future__ import annotations
 
 import posixpath
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -34,13 +35,19 @@ def build_session(master: str | None = None, app_name: str = "deedlake",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as set on the session."""
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
-    return d
+    """The cluster's shared checkpoint folder, as set on the session.
+
+    A cluster session must name one (``spark.checkpoint.dir``). A local session without one
+    (all executors on this machine) gets a fresh temporary folder, set as its checkpoint folder.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if d:
+        return d
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="deedlake-"))
+        return sc.getCheckpointDir()
+    raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
 
 
 def shared_path(spark: SparkSession, *parts: str) -> str:
