@@ -30,6 +30,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deedlake.operators.lookups import MAX_BROADCAST_ROWS
+
 # Relative rank accuracy of the bracket sketch (rank error <= n / ACCURACY).
 ACCURACY = 10_000
 # Bracket half-width in units of the sketch's rank error.
@@ -43,9 +45,12 @@ METHOD_DISTRIBUTED = "distributed"
 METHOD_INLINE = "inline"
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner",
+                    broadcast_right: bool = False) -> DataFrame:
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
                      *[c for c in right.columns if c not in keys])
+    if broadcast_right:
+        r = F.broadcast(r)
     cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys])
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
@@ -73,9 +78,15 @@ def _counts_long(stats: DataFrame, keys: list[str], n_measures: int) -> DataFram
 
 
 def _medians(df: DataFrame, keys: list[str], measures: dict[str, Column], counts: DataFrame,
-             accuracy: int) -> DataFrame:
+             accuracy: int, small_lookup: bool = False) -> DataFrame:
+    """Medians from per-(group, measure) counts.
+
+    ``small_lookup`` says the number of groups is proven small: the per-group counts and
+    brackets are then broadcast to the value rows, so no value row is shuffled by group key
+    (which would send a dominant group's values to one task).
+    """
     names = list(measures)
-    joined = _null_safe_join(_stack(df, keys, measures), counts, keys + ["_m"])
+    joined = _null_safe_join(_stack(df, keys, measures), counts, keys + ["_m"], broadcast_right=small_lookup)
 
     # Small groups: an exact median over a buffer holding at most SMALL_GROUP values.
     small = joined.where(F.col("_n") <= SMALL_GROUP).groupBy(*keys, "_m").agg(F.median("_v").alias("_med"))
@@ -87,7 +98,8 @@ def _medians(df: DataFrame, keys: list[str], measures: dict[str, Column], counts
         F.percentile_approx("_v", [0.5 - half, 0.5 + half], accuracy).alias("_q"),
     ).select(*keys, "_m", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
     # ... then values below it are counted, values inside pre-aggregated, values above dropped.
-    tagged = _null_safe_join(big, brackets, keys + ["_m"]).where(F.col("_v") <= F.col("_hi"))
+    tagged = _null_safe_join(big, brackets, keys + ["_m"], broadcast_right=small_lookup).where(
+        F.col("_v") <= F.col("_hi"))
     inside = F.col("_v") >= F.col("_lo")
     pairs = tagged.groupBy(*keys, "_m", "_n", F.when(inside, F.col("_v")).alias("_cv")).agg(
         F.count(F.lit(1)).alias("_c"))
@@ -122,11 +134,14 @@ def group_medians(df: DataFrame, keys: list[str], measures: dict[str, Column],
     return _medians(df, keys, measures, _counts_long(stats, keys, len(measures)), accuracy)
 
 
-def largest_group(df: DataFrame, keys: list[str], measures: dict[str, Column]) -> int:
-    """The largest non-null count of any measure in any group (one small aggregate job)."""
+def group_sizes(df: DataFrame, keys: list[str], measures: dict[str, Column]) -> tuple[int, int]:
+    """(largest non-null count of any measure in any group, number of groups), in one small job."""
     counts = df.groupBy(*keys).agg(*_count_aggs(measures))
-    top = counts.agg(F.greatest(*[F.max(f"_n{i}") for i in range(len(measures))], F.lit(0))).first()[0]
-    return int(top or 0)
+    row = counts.agg(
+        F.greatest(*[F.max(f"_n{i}") for i in range(len(measures))], F.lit(0)).alias("top"),
+        F.count(F.lit(1)).alias("groups"),
+    ).first()
+    return int(row.top or 0), int(row.groups or 0)
 
 
 def aggregate_with_medians(df: DataFrame, keys: list[str], aggs: list[Column],
@@ -134,19 +149,22 @@ def aggregate_with_medians(df: DataFrame, keys: list[str], aggs: list[Column],
                            accuracy: int = ACCURACY) -> DataFrame:
     """``groupBy(keys).agg(*aggs)`` plus exact median columns.
 
-    ``auto`` (the default) first measures the largest group: when no group holds more than
+    ``auto`` (the default) first measures the groups: when no group holds more than
     ``SMALL_GROUP`` values, every median buffer is proven small and the medians are computed in
-    the same one-pass aggregate as the other measures; otherwise the distributed plan is used.
+    the same one-pass aggregate as the other measures; otherwise the distributed plan is used,
+    broadcasting the per-group lookups when the number of groups is within the broadcast bound.
     ``distributed`` computes the other aggregates and the per-measure counts in one hash
     aggregate, the medians as in :func:`group_medians`, and joins them on the group keys.
     ``inline`` always uses ``F.median`` in the one aggregate (each group's values in one buffer).
     """
+    small_lookup = False
     if method == METHOD_AUTO:
-        small = largest_group(df, keys, medians) <= SMALL_GROUP
-        method = METHOD_INLINE if small else METHOD_DISTRIBUTED
+        top, groups = group_sizes(df, keys, medians)
+        method = METHOD_INLINE if top <= SMALL_GROUP else METHOD_DISTRIBUTED
+        small_lookup = groups * len(medians) <= MAX_BROADCAST_ROWS
     if method == METHOD_INLINE:
         return df.groupBy(*keys).agg(*aggs, *[F.median(c).alias(n) for n, c in medians.items()])
     stats = df.groupBy(*keys).agg(*aggs, *_count_aggs(medians))
-    meds = _medians(df, keys, medians, _counts_long(stats, keys, len(medians)), accuracy)
+    meds = _medians(df, keys, medians, _counts_long(stats, keys, len(medians)), accuracy, small_lookup)
     helper = [f"_n{i}" for i in range(len(medians))]
     return _null_safe_join(stats.drop(*helper), meds, keys, "left")
