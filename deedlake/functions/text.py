@@ -19,17 +19,23 @@ def null_tokens(c: Column) -> Column:
     return F.when(~c.isin(NULL_TOKENS), c)
 
 
-EDGE_WHITESPACE = rf"^{WHITESPACE_CLASS}|{WHITESPACE_CLASS}$"
+# The same white space as single characters: \t \n \v \f \r, NEL, and the Unicode space, line and
+# paragraph separators (category Z).
+WHITESPACE_CHARS = (
+    ["\t", "\n", "\x0b", "\x0c", "\r", "\x85", " ", "\xa0", "\u1680"]
+    + [chr(cp) for cp in range(0x2000, 0x200B)]
+    + ["\u2028", "\u2029", "\u202f", "\u205f", "\u3000"]
+)
 
 
 def strip_text(c: Column) -> Column:
     """Remove leading and trailing Unicode white space; inner white space and null are kept.
 
-    Only texts whose first or last character is white space go through the replacement, so the
-    common unpadded text costs two one-character matches.
+    Only texts whose first or last character is white space go through the regular expression;
+    the common unpadded text costs two one-character set lookups.
     """
-    edges = F.concat(F.substring(c, 1, 1), F.substring(c, -1, 1))
-    return F.when(edges.rlike(WHITESPACE_CLASS), F.regexp_replace(c, STRIP_PATTERN, "")).otherwise(c)
+    padded = F.substring(c, 1, 1).isin(WHITESPACE_CHARS) | F.substring(c, -1, 1).isin(WHITESPACE_CHARS)
+    return F.when(padded, F.regexp_replace(c, STRIP_PATTERN, "")).otherwise(c)
 
 
 def normalize_header(c: Column) -> Column:

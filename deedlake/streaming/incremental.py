@@ -45,7 +45,10 @@ def clean_sales_stream(catalog: DataFrame, deed_rows: DataFrame, deed_rows_alt:
     The header columns are derived on the stream side from each announced file's own header, so
     the rows are bound exactly as in the batch ingest; only valid prices and areas are kept.
     """
-    announced = ing.header_columns(catalog.where(is_sales_file(F.col("file_name"))))
+    # A file announced twice is cleaned once: the stream remembers announced names (one small
+    # state row per delivered file).
+    first_time = catalog.where(is_sales_file(F.col("file_name"))).dropDuplicates(["file_name"])
+    announced = ing.header_columns(first_time)
     raw = ing.scan_raw_table(deed_rows, STANDARD_TABLE_RENAMES).unionByName(
         ing.scan_raw_table(deed_rows_alt, ALTERNATE_TABLE_RENAMES))
     bound = raw.join(announced, F.col("source_file") == F.col("_fc_file"), "inner").drop("_fc_file")
