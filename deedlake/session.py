@@ -20,6 +20,10 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # The cleaning stage fuses many text rules into one generated method; above 8000 bytes of
+    # bytecode the JVM never compiles a method, so such a stage is run operator by operator
+    # instead (each operator's code stays small enough to be compiled).
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
