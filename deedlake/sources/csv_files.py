@@ -39,15 +39,17 @@ _WS = "[\t\n\x0b\f\r\x85\u0020\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\
 _EDGE_SPACE = re.compile(f"^{_WS}+|{_WS}+$")
 
 CSV_READ_OPTIONS = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"',
-                    "multiLine": "false", "mode": "PERMISSIVE", "enforceSchema": "true"}
+                    "multiLine": "false", "mode": "PERMISSIVE", "enforceSchema": "true",
+                    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def _clean_header(cell: str) -> str:
+def clean_header_text(cell: str) -> str:
     """The driver-side twin of ``normalize_header``: strip Unicode white space, then drop BOMs."""
     return _EDGE_SPACE.sub("", cell).replace(BOM, "")
 
 
-def _layout(name: str) -> str | None:
+def layout_of_name(name: str) -> str | None:
+    """'standard' or 'alternate' for a sales-file name, None for any other file."""
     if not (name.startswith(SALES_FILE_PREFIX) and name.endswith(SALES_FILE_SUFFIX)):
         return None
     return LAYOUT_ALTERNATE if ALTERNATE_LAYOUT_MARKER in name else LAYOUT_STANDARD
@@ -58,7 +60,7 @@ def header_groups(catalog: DataFrame) -> dict[tuple[str, tuple[str, ...]], list[
     groups: dict[tuple[str, tuple[str, ...]], list[str]] = {}
     rows = catalog.where(is_sales_file(F.col("file_name"))).select("file_name", "header").collect()
     for r in rows:
-        layout = _layout(r.file_name)
+        layout = layout_of_name(r.file_name)
         groups.setdefault((layout, tuple(r.header)), []).append(r.file_name)
     return groups
 
@@ -69,21 +71,33 @@ def _schema_for(layout: str, header: tuple[str, ...]) -> tuple[T.StructType, dic
     for i, cell in enumerate(header):
         field = f"_c{i}"
         fields.append(T.StructField(field, T.StringType()))
-        name = mapping.get(_clean_header(cell))
+        name = mapping.get(clean_header_text(cell))
         if name and name not in names.values():
             names[field] = name
     return T.StructType(fields), names
 
 
+def _delivered_name(names: list[str]) -> F.Column:
+    """The delivered file a row came from: the file itself, or the folder holding its parts."""
+    path = F.col("_metadata.file_path")
+    parts = F.split(path, "/")
+    own, parent = F.element_at(parts, -1), F.element_at(parts, -2)
+    return F.when(own.isin(names), own).otherwise(parent)
+
+
 def read_sales_csv(spark: SparkSession, catalog: DataFrame, base_dir: str) -> DataFrame:
-    """Every row of the catalogued sales files under ``base_dir`` in the scan shape."""
+    """Every row of the catalogued sales files under ``base_dir`` in the scan shape.
+
+    A delivered file is ``<base_dir>/<file_name>``: either the CSV file itself or a folder of
+    CSV part files (as Spark writes them).
+    """
     parts = []
     for (layout, header), files in sorted(header_groups(catalog).items()):
         schema, names = _schema_for(layout, header)
         paths = [posixpath.join(base_dir, f) for f in sorted(files)]
         df = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(paths)
         present = {v: k for k, v in names.items()}
-        cols = [F.col("_metadata.file_name").alias("source_file"), F.lit(layout).alias("layout")]
+        cols = [_delivered_name(sorted(files)).alias("source_file"), F.lit(layout).alias("layout")]
         cols += [null_tokens(F.col(present[c])).alias(c) if c in present else F.lit(None).cast("string").alias(c)
                  for c in RAW_COLUMNS]
         parts.append(df.select(*cols))
