@@ -58,12 +58,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores, *[F.col(c) for c in SPREAD_COLUMNS])
 
 
-def scan_raw_table(table: DataFrame, renames: dict[str, str]) -> DataFrame:
+def scan_raw_table(table: DataFrame, renames: dict[str, str], spread_input: bool = True) -> DataFrame:
     """Sales-file rows of one raw-row table as text, null tokens as null, in the scan columns.
 
     Rows of files not named MOJ-Sales-*.csv are left out (the filter reaches the Parquet scan).
+    ``spread_input`` redistributes an input held in fewer splits than cores (see :func:`spread`).
     """
-    return spread(_raw_select(table, renames).where(is_sales_file(F.col("source_file")))).select(
+    rows = _raw_select(table, renames).where(is_sales_file(F.col("source_file")))
+    return (spread(rows) if spread_input else rows).select(
         "source_file",
         layout_of(F.col("source_file")).alias("layout"),
         *[null_tokens(F.col(c)).alias(c) for c in RAW_COLUMNS],

@@ -49,8 +49,10 @@ def clean_sales_stream(catalog: DataFrame, deed_rows: DataFrame, deed_rows_alt:
     # state row per delivered file).
     first_time = catalog.where(is_sales_file(F.col("file_name"))).dropDuplicates(["file_name"])
     announced = ing.header_columns(first_time)
-    raw = ing.scan_raw_table(deed_rows, STANDARD_TABLE_RENAMES).unionByName(
-        ing.scan_raw_table(deed_rows_alt, ALTERNATE_TABLE_RENAMES))
+    # The raw rows are joined as stored: each micro-batch keeps only the announced files' rows,
+    # so nothing is redistributed before the join.
+    raw = ing.scan_raw_table(deed_rows, STANDARD_TABLE_RENAMES, spread_input=False).unionByName(
+        ing.scan_raw_table(deed_rows_alt, ALTERNATE_TABLE_RENAMES, spread_input=False))
     bound = raw.join(announced, F.col("source_file") == F.col("_fc_file"), "inner").drop("_fc_file")
     return ing.clean_sales(ing.clean_bound_rows(bound, mapping))
 
