@@ -4,22 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedlake.schemas import CLEAN_COLUMNS, WAREHOUSE_SCHEMA, WAREHOUSE_TABLE
+from deedlake.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, WAREHOUSE_SCHEMA, WAREHOUSE_TABLE
 from deedlake.sources.lake import PARTITION_COLUMN, read_sales_lake
 
 
+def _ddl_columns() -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in CLEAN_SCHEMA.fields)
+
+
 def load_sales_warehouse(spark: SparkSession, lake_path: str, warehouse_dir: str,
-                         schema: str = WAREHOUSE_SCHEMA, table: str = WAREHOUSE_TABLE) -> DataFrame:
+                         schema: str = WAREHOUSE_SCHEMA, table: str = WAREHOUSE_TABLE,
+                         copy: bool = False) -> DataFrame:
     """Create ``schema`` if absent, drop ``schema.table`` and create it again from the lake files.
 
-    The table is stored under ``warehouse_dir`` partitioned by year_quarter; it is returned in
-    the clean column order, so a rerun gives the same table.
+    By default the table is defined over the lake's own files (partitioned by year_quarter), so
+    recreating it is a catalog operation whatever the data size; dropping it never deletes the
+    lake. ``copy=True`` instead writes a partitioned copy under ``warehouse_dir``. Either way the
+    table is returned in the clean column order, and a rerun gives the same table.
     """
     name = f"{schema}.{table}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} LOCATION '{warehouse_dir}/{schema}.db'")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    (read_sales_lake(spark, lake_path).write.mode("overwrite")
-     .partitionBy(PARTITION_COLUMN)
-     .option("path", f"{warehouse_dir}/{schema}.db/{table}")
-     .saveAsTable(name))
+    if copy:
+        (read_sales_lake(spark, lake_path).write.mode("overwrite")
+         .partitionBy(PARTITION_COLUMN)
+         .option("path", f"{warehouse_dir}/{schema}.db/{table}")
+         .saveAsTable(name))
+    else:
+        spark.sql(f"CREATE TABLE {name} ({_ddl_columns()}) USING parquet "
+                  f"PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{lake_path}'")
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     return spark.table(name).select(*CLEAN_COLUMNS)

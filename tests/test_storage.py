@@ -39,14 +39,16 @@ def test_quarter_read_prunes_partitions(spark, ingested):
     assert undated.where(F.col("date_gregorian").isNotNull()).count() == 0
 
 
-def test_warehouse_rerun_is_identical(spark, ingested):
+@pytest.mark.parametrize("copy", [False, True])
+def test_warehouse_rerun_is_identical(spark, ingested, copy):
     wdir = f"{jobs.new_run_dir(spark)}/warehouse"
-    first = warehouse.load_sales_warehouse(spark, ingested.lake_path, wdir)
+    first = warehouse.load_sales_warehouse(spark, ingested.lake_path, wdir, copy=copy)
     rows1 = first.collect()
-    second = warehouse.load_sales_warehouse(spark, ingested.lake_path, wdir)
+    second = warehouse.load_sales_warehouse(spark, ingested.lake_path, wdir, copy=copy)
     assert second.columns == CLEAN_COLUMNS
     assert bag_difference(second, rows1) == []
-    assert len(rows1) == ingested.clean.count()
+    assert bag_difference(second, ingested.clean) == []
+    assert [f.dataType for f in second.schema.fields] == [f.dataType for f in ingested.clean.schema.fields]
 
 
 def test_csv_roundtrip(spark, ingested):
