@@ -1,8 +1,12 @@
 """The clean sales lake: Parquet partitioned by quarter key.
 
 Partitioning by ``year_quarter`` (not by region) spreads the dominant region over every
-partition and lets a quarter filter read only its own folder. The write is map-side (no
-shuffle): each task writes one file per quarter it holds.
+partition and lets a quarter filter read only its own folder.
+
+Rows are rebalanced by quarter before the write (Spark's ``rebalance`` hint): adaptive execution
+splits a quarter that holds many rows into several tasks and merges small ones, so each quarter
+folder gets a few files of about the advisory partition size instead of one small file per input
+task (a delivered file's rows spread over up to nine quarters).
 """
 
 from __future__ import annotations
@@ -18,7 +22,8 @@ PARTITION_COLUMN = "year_quarter"
 def write_sales_lake(clean: DataFrame, path: str) -> None:
     """Overwrite ``path`` with the clean sales, partitioned by year_quarter (undated rows in the
     null partition)."""
-    clean.select(*CLEAN_COLUMNS).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path)
+    (clean.select(*CLEAN_COLUMNS).hint("rebalance", PARTITION_COLUMN)
+     .write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path))
 
 
 def read_sales_lake(spark: SparkSession, path: str) -> DataFrame:
