@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,9 +15,20 @@ STRIP_PATTERN = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 BOM = "\ufeff"
 
 
+_LITERALS: dict = {}
+
+
+def literals(values: list[str]) -> list[Column]:
+    """Literal columns for ``values``, built once per Spark context and reused by every plan."""
+    key = (id(SparkContext._active_spark_context), tuple(values))
+    if key not in _LITERALS:
+        _LITERALS[key] = [F.lit(v) for v in values]
+    return _LITERALS[key]
+
+
 def null_tokens(c: Column) -> Column:
     """Null when the cell text is one of the missing-value tokens, else the text unchanged."""
-    return F.when(~c.isin(NULL_TOKENS), c)
+    return F.when(~c.isin(*literals(NULL_TOKENS)), c)
 
 
 # The same white space as single characters: \t \n \v \f \r, NEL, and the Unicode space, line and
@@ -34,7 +46,8 @@ def strip_text(c: Column) -> Column:
     Only texts whose first or last character is white space go through the regular expression;
     the common unpadded text costs two one-character set lookups.
     """
-    padded = F.substring(c, 1, 1).isin(WHITESPACE_CHARS) | F.substring(c, -1, 1).isin(WHITESPACE_CHARS)
+    ws = literals(WHITESPACE_CHARS)
+    padded = F.substring(c, 1, 1).isin(*ws) | F.substring(c, -1, 1).isin(*ws)
     return F.when(padded, F.regexp_replace(c, STRIP_PATTERN, "")).otherwise(c)
 
 
