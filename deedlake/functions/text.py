@@ -20,7 +20,8 @@ _LITERALS: dict = {}
 
 def literals(values: list[str]) -> list[Column]:
     """Literal columns for ``values``, built once per Spark context and reused by every plan."""
-    key = (id(SparkContext._active_spark_context), tuple(values))
+    sc = SparkContext._active_spark_context
+    key = (sc.applicationId if sc is not None else None, tuple(values))
     if key not in _LITERALS:
         _LITERALS[key] = [F.lit(v) for v in values]
     return _LITERALS[key]
