@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with a reference result as bags of rows.
+"""Comparison of a Spark result with an expected result as bags of rows.
 
 Floating-point values are compared with a relative tolerance, since sums and means may be
 accumulated in a different order; everything else must be equal. Used by the test suite.
