@@ -3,6 +3,11 @@
 Every job takes ``(spark, data_dir)``; ``data_dir`` holds the raw-row tables, the file catalog and
 the lookups as Parquet. Jobs that write put their output under the session's shared checkpoint
 folder, in a fresh run folder, so concurrent or repeated runs never overwrite each other's input.
+
+Each mart or report job runs the whole chain from the raw tables, its own ingest included. To
+compute marts over a lake that is already written, apply the operators to it directly, e.g.
+``marts.seasonal_patterns(marts.stage_sales(lake.read_sales_lake(spark, path)))``, as the full
+refresh does.
 """
 
 from __future__ import annotations
