@@ -95,7 +95,7 @@ def _medians(df: DataFrame, keys: list[str], measures: dict[str, Column], counts
     big = joined.where(F.col("_n") > SMALL_GROUP)
     half = max(MARGIN / accuracy, 4 / SMALL_GROUP)
     brackets = big.groupBy(*keys, "_m").agg(
-        F.percentile_approx("_v", [0.5 - half, 0.5 + half], accuracy).alias("_q"),
+        F.percentile_approx("_v", [max(0.0, 0.5 - half), min(1.0, 0.5 + half)], accuracy).alias("_q"),
     ).select(*keys, "_m", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
     # ... then values below it are counted, values inside pre-aggregated, values above dropped.
     tagged = _null_safe_join(big, brackets, keys + ["_m"], broadcast_right=small_lookup).where(

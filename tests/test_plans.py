@@ -22,3 +22,16 @@ def test_mart_reads_only_needed_columns(spark, sf_small):
     assert "PythonUDF" not in plan
     read_schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert read_schemas and all("district" not in s and "source_file" not in s for s in read_schemas)
+
+
+def test_median_lookups_are_broadcast(spark, sf_small, monkeypatch):
+    from deedlake.operators import median
+
+    monkeypatch.setattr(median, "SMALL_GROUP", 5)
+    staged = marts.stage_sales(jobs.ingest(spark, sf_small).clean)
+    df = marts.seasonal_patterns(staged)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    # value rows meet the per-group counts and brackets only through broadcast joins
+    assert plan.count("BroadcastHashJoin") >= 2
+    assert "Window" in plan
