@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedlake.llm.text import drawn
+
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
@@ -142,14 +144,14 @@ class Predictor:
 
 
 def fit(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> LanguageModel | None:
-    """Train on at most ``sample_documents`` of the documents (text, lang) with a language and a letter.
+    """Train on about ``sample_documents`` of the documents (doc_id, text, lang) with a language and a letter.
 
-    The sample is drawn by the texts' hashes, from texts of up to ``SAMPLE_CHARACTERS`` characters.
-    Without any such document there is no model.
+    The sample is drawn by hash from texts of up to ``SAMPLE_CHARACTERS`` characters. Without any
+    such document there is no model.
     """
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (F.length("text") <= SAMPLE_CHARACTERS))
-    rows = usable.select("text", "lang", F.xxhash64("text").alias("h")).orderBy("h", "lang").limit(sample_documents).collect()
-    return train([r["text"] for r in rows], [r["lang"] for r in rows]) if rows else None
+    rows = sorted((r["text"], r["lang"]) for r in drawn(usable, sample_documents, "doc_id", "text").select("text", "lang").collect())
+    return train([t for t, _ in rows], [language for _, language in rows]) if rows else None
 
 
 def identify(text: Column, model: LanguageModel | None) -> Column:

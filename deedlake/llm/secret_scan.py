@@ -137,8 +137,9 @@ def _spans(text: Column) -> Column:
 def cut_offs(judged: DataFrame, false_share: float = FALSE_SHARE) -> dict[int, int]:
     """For each family the highest level whose expected ordinary strings stay within ``false_share`` of those reported.
 
-    ``judged`` has family and level of every string that came close to noise. The strings that did
-    not are ordinary and unknown here, so their number is taken from what simulation lets through.
+    ``judged`` has family and level of every string that came close to noise. Ordinary strings spread
+    evenly over chances, so those between the last two levels, and one more for caution, tell how many
+    there are.
     """
     counts: dict[int, list[int]] = {}
     for row in judged.groupBy("family", "level").count().collect():
@@ -146,8 +147,7 @@ def cut_offs(judged: DataFrame, false_share: float = FALSE_SHARE) -> dict[int, i
     chosen = {}
     for family, numbers in counts.items():
         upto = np.cumsum(numbers)
-        # Ordinary strings spread evenly over chances; those beyond the first level bound how many there are.
-        ordinary = (upto[-1] - upto[0]) / (LEVELS[-1] - LEVELS[0])
+        ordinary = (numbers[-1] + 1) / (LEVELS[-1] - LEVELS[-2])
         fits = [i for i, n in enumerate(upto) if n and ordinary * LEVELS[i] <= false_share * n]
         if fits:
             chosen[family] = max(fits)

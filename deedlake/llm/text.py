@@ -41,3 +41,11 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     path = shared_path(spark, "corpus-stages", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def drawn(df: DataFrame, rows: int, *key: str) -> DataFrame:
+    """About ``rows`` rows of ``df`` (all, if it has no more; never over twice as many), drawn by a hash of ``key``."""
+    total = df.count()
+    if total <= rows:
+        return df
+    return df.where(F.shiftrightunsigned(F.xxhash64(*key), 33) < int((1 << 31) * rows / total)).limit(2 * rows)

@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedlake.llm.text import drawn
+
 # Bounds of the training sample: documents, their length, and documents that train the chain.
 SAMPLE_DOCUMENTS = 4_000
 SAMPLE_CHARACTERS = 20_000
@@ -251,16 +253,15 @@ class Tagger:
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> ToxicityModel | None:
-    """Train on at most ``sample_documents`` of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) covers.
+    """Train on those of ``docs`` (doc_id, text) that a sample of about ``sample_documents`` of ``labels`` (doc_id, toxic) covers.
 
-    The sample is drawn by the texts' hashes, from texts of up to ``SAMPLE_CHARACTERS`` characters.
-    Without any labelled document there is no model.
+    Labels are drawn by hash before any text is read; texts of over ``SAMPLE_CHARACTERS`` characters
+    are left out. Without any labelled document there is no model.
     """
-    known = labels.where("toxic is not null").select(F.col("doc_id").alias("known_id"), "toxic").alias("l")
-    texts = docs.where(F.length("text") <= SAMPLE_CHARACTERS).select("doc_id", "text", F.xxhash64("text").alias("h")).alias("d")
-    rows = texts.join(known, F.col("d.doc_id") == F.col("known_id")).select("d.h", "d.text", "l.toxic")
-    rows = rows.orderBy("h", "toxic").limit(sample_documents).collect()
-    return train([r["text"] for r in rows], [r["toxic"] for r in rows]) if rows else None
+    known = drawn(labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic"), sample_documents, "doc_id")
+    short = docs.where(F.length("text") <= SAMPLE_CHARACTERS).select("doc_id", "text")
+    rows = sorted((r["text"], r["toxic"]) for r in short.join(F.broadcast(known), "doc_id").select("text", "toxic").collect())
+    return train([t for t, _ in rows], [toxic for _, toxic in rows]) if rows else None
 
 
 def score(text: Column, model: ToxicityModel | None) -> Column:
