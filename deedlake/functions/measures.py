@@ -34,15 +34,31 @@ def cagr(latest: Column, base: Column, span: Column) -> Column:
     return F.pow(F.try_divide(latest.cast("double"), base.cast("double")), F.lit(1.0) / span) - F.lit(1.0)
 
 
-# Exact accumulation type for sums of prices and areas: parsed values are read back as decimals
-# with 10 places, so a sum does not depend on the order in which rows are added.
-EXACT_SUM_TYPE = "decimal(38,10)"
+# Sums of prices and areas add up decimals with 10 places, so they do not depend on the order of the
+# rows. What a value has beyond that range or precision is added up apart, as doubles.
+_SUMMED_TYPE = "decimal(28,10)"
 _SUM_SCALE = 10 ** 10
 
 
 def exact_sum(c: Column) -> Column:
-    """Aggregate: the sum of ``c`` accumulated as a decimal (order-independent)."""
-    return F.sum(c.cast(EXACT_SUM_TYPE))
+    """Aggregate: the decimal part of the sum of ``c``; values out of decimal range count as 0."""
+    return F.sum(F.coalesce(c.try_cast(_SUMMED_TYPE), F.lit(0).cast(_SUMMED_TYPE)))
+
+
+def sum_beyond_exact(c: Column) -> Column:
+    """Aggregate: what :func:`exact_sum` leaves out of the sum of ``c``; 0 for ordinary prices and areas."""
+    return F.sum(c - F.coalesce(c.try_cast(_SUMMED_TYPE).cast("double"), F.lit(0.0)))
+
+
+def total(c: Column) -> Column:
+    """Aggregate: the sum of ``c`` as a double, of values of any size."""
+    return exact_sum(c).cast("double") + sum_beyond_exact(c)
+
+
+def round_mean(exact: Column, beyond: Column, count: Column, places: int) -> Column:
+    """The mean of a sum in its two parts, rounded half away from zero; exactly so for ordinary values."""
+    return F.when(beyond == 0, round_ratio_half_away(exact, count, places)).otherwise(
+        round_half_away((exact.cast("double") + beyond) / count, places))
 
 
 def round_ratio_half_away(total: Column, count: Column, places: int) -> Column:

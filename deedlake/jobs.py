@@ -124,6 +124,16 @@ def yearly_city_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.yearly_city_stats(staged_from_lake(spark, data_dir))
 
 
+def monthly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales count and median price per m² of each region and month."""
+    return marts.monthly_price_index(staged_from_lake(spark, data_dir))
+
+
+def district_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly sales count and median price of each district."""
+    return marts.district_activity(staged_from_lake(spark, data_dir))
+
+
 def city_year_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last sales year per city and region."""
     return marts.city_year_range(marts.yearly_city_stats(staged_from_lake(spark, data_dir)))
@@ -271,9 +281,10 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The declared checks on the staged table and the three marts."""
+    """The declared checks on the staged table and the three marts; a failing check fails the job."""
     staged = staged_from_lake(spark, data_dir)
-    return quality.quality_report({"stage_sales": staged, **_marts_from(staged)})
+    report = quality.quality_report({"stage_sales": staged, **_marts_from(staged)})
+    return spark.createDataFrame(quality.enforce(report), report.schema)
 
 
 def export_marts_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,9 @@ from deedlake.functions.measures import (
     exact_sum,
     price_per_m2,
     round_half_away,
-    round_ratio_half_away,
+    round_mean,
+    sum_beyond_exact,
+    total,
 )
 from deedlake.operators.median import METHOD_AUTO, aggregate_with_medians
 from deedlake.schemas import (
@@ -57,7 +59,7 @@ def seasonal_patterns(staged: DataFrame, method: str = METHOD_AUTO) -> DataFrame
     agg = aggregate_with_medians(
         staged, SEASONAL_KEYS,
         [F.count(F.lit(1)).alias("transaction_count"),
-         exact_sum(F.col("price")).cast("double").alias("total_value")],
+         total(F.col("price")).alias("total_value")],
         {"median_price": F.col("price"), "median_price_per_m2": F.col("price_per_m2")},
         method,
     ).withColumn("avg_deal_value", F.col("total_value") / F.col("transaction_count"))
@@ -70,7 +72,7 @@ def yearly_city_stats(staged: DataFrame, method: str = METHOD_AUTO) -> DataFrame
     return aggregate_with_medians(
         staged, CITY_KEYS + ["year"],
         [F.count(F.lit(1)).alias("annual_transactions"),
-         exact_sum(F.col("price")).cast("double").alias("annual_value")],
+         total(F.col("price")).alias("annual_value")],
         {"median_price": F.col("price"), "median_price_per_m2": F.col("price_per_m2")},
         method,
     ).select(
@@ -80,6 +82,24 @@ def yearly_city_stats(staged: DataFrame, method: str = METHOD_AUTO) -> DataFrame
     )
 
 
+def monthly_price_index(staged: DataFrame, method: str = METHOD_AUTO) -> DataFrame:
+    """Per (year, month, region_en, region_ar): sales count and median price per m²."""
+    months = staged.withColumn("month", F.month("date_gregorian"))
+    return aggregate_with_medians(
+        months, ["year", "month", "region_en", "region_ar"], [F.count(F.lit(1)).alias("transaction_count")],
+        {"median_price_per_m2": F.col("price_per_m2")}, method)
+
+
+def district_activity(staged: DataFrame, method: str = METHOD_AUTO) -> DataFrame:
+    """Per (city, district, region_en, region_ar, year): sales count and median price.
+
+    Names count as written; a null or empty district is a district of its own.
+    """
+    return aggregate_with_medians(
+        staged, ["city", "district", "region_en", "region_ar", "year"], [F.count(F.lit(1)).alias("transaction_count")],
+        {"median_price": F.col("price")}, method)
+
+
 def city_year_range(yearly: DataFrame) -> DataFrame:
     """Per (city, region_en, region_ar): first and last year with sales and their distance."""
     return yearly.groupBy(*CITY_KEYS).agg(
@@ -134,7 +154,8 @@ def deal_size_trends(staged: DataFrame, method: str = METHOD_AUTO) -> DataFrame:
     agg = aggregate_with_medians(
         known, DEAL_SIZE_KEYS,
         [F.count(F.lit(1)).alias("transaction_count"),
-         exact_sum(F.col("price")).alias("_sum_price"), exact_sum(F.col("area")).alias("_sum_area")],
+         exact_sum(F.col("price")).alias("_sum_price"), exact_sum(F.col("area")).alias("_sum_area"),
+         sum_beyond_exact(F.col("price")).alias("_more_price"), sum_beyond_exact(F.col("area")).alias("_more_area")],
         {"_median_price": F.col("price"), "_median_area": F.col("area"),
          "_median_ppm2": F.col("price_per_m2")},
         method,
@@ -146,9 +167,9 @@ def deal_size_trends(staged: DataFrame, method: str = METHOD_AUTO) -> DataFrame:
         round_half_away(F.col("_median_price"), 0).alias("median_price"),
         round_half_away(F.col("_median_area"), 1).alias("median_area"),
         round_half_away(F.col("_median_ppm2"), 0).alias("median_price_per_m2"),
-        round_ratio_half_away(F.col("_sum_price"), F.col("transaction_count"), 0).alias("avg_price"),
-        round_ratio_half_away(F.col("_sum_area"), F.col("transaction_count"), 1).alias("avg_area"),
-        round_ratio_half_away(F.col("_sum_price"), F.lit(1), 0).alias("total_value"),
+        round_mean(F.col("_sum_price"), F.col("_more_price"), F.col("transaction_count"), 0).alias("avg_price"),
+        round_mean(F.col("_sum_area"), F.col("_more_area"), F.col("transaction_count"), 1).alias("avg_area"),
+        round_mean(F.col("_sum_price"), F.col("_more_price"), F.lit(1), 0).alias("total_value"),
     )
     return _typed(out, DEAL_SIZE_SCHEMA).orderBy(
         "year_quarter", "classification_ar", "region_en", F.col("region_ar").asc_nulls_last())

@@ -14,10 +14,6 @@ class RegionMappingConflict(ValueError):
     """A region spelling or canonical name maps to more than one canonical pair."""
 
 
-# How many conflicting names an error message lists.
-_CONFLICTS_SHOWN = 10
-
-
 def load_region_mapping(region_variants: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """One row per distinct variant: variant, canonical_ar, canonical_en.
 
@@ -31,11 +27,11 @@ def load_region_mapping(region_variants: DataFrame, max_rows: int = MAX_BROADCAS
     none = F.lit(None).cast("string")
     by_variant = (mapping.groupBy("variant").agg(F.count("*").alias("n")).where(F.col("n") > 1)
                   .select(F.lit("variant").alias("kind"), F.col("variant").alias("name"),
-                          none.alias("ar"), none.alias("en")).limit(_CONFLICTS_SHOWN))
+                          none.alias("ar"), none.alias("en")))
     by_name = (mapping.select("canonical_ar", "canonical_en").distinct().groupBy("canonical_ar")
                .agg(F.count("*").alias("n")).where(F.col("n") > 1)
                .select(F.lit("canonical_ar").alias("kind"), F.col("canonical_ar").alias("name"),
-                       none.alias("ar"), none.alias("en")).limit(_CONFLICTS_SHOWN))
+                       none.alias("ar"), none.alias("en")))
     rows = mapping.select(F.lit("row").alias("kind"), F.col("variant").alias("name"),
                           F.col("canonical_ar").alias("ar"), F.col("canonical_en").alias("en")).limit(max_rows + 1)
     found = by_variant.unionByName(by_name).unionByName(rows).collect()

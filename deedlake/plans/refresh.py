@@ -60,7 +60,7 @@ class RefreshResult:
 
 
 def full_refresh(spark: SparkSession, data_dir: str, run_dir: str) -> RefreshResult:
-    """Run the whole chain; a failing data check stops the run before the export."""
+    """Run the whole chain; a failing data check stops the run before marts are published or exported."""
     from deedlake import jobs  # the job entry points build the cleaning inputs
 
     run = jobs.ingest(spark, data_dir, f"{run_dir}/lake/moj_sales")
@@ -70,8 +70,8 @@ def full_refresh(spark: SparkSession, data_dir: str, run_dir: str) -> RefreshRes
     staged = M.stage_sales(table)
     built = {name: materialize(spark, df, f"{run_dir}/marts/{name}") for name, df in build_marts(staged).items()}
     models = {"stage_sales": staged, **built}
-    relations = [r.asDict() for r in publish_models(spark, models).collect()]
     checks = [r.asDict() for r in enforce(quality_report(models))]
+    relations = [r.asDict() for r in publish_models(spark, models).collect()]
     ordered = {
         "seasonal_patterns": built["seasonal_patterns"].orderBy("region_en", "year", "quarter", F.col("region_ar").asc_nulls_last()),
         "emerging_cities": built["emerging_cities"].orderBy(F.col("transaction_cagr").desc_nulls_last(), "growth_rank"),

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from deedlake.schemas import MART_SCHEMAS
 
-CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"'}
+# White space around values is kept: region names are compared exactly.
+CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def mart_csv_path(out_dir: str, mart: str) -> str:

@@ -14,7 +14,7 @@ from pathlib import Path
 from deedlake.functions.dates import MAX_YEAR, MIN_YEAR
 from deedlake.functions.numbers import NUMERIC_PATTERN
 from deedlake.functions.text import WHITESPACE_CLASS
-from deedlake.schemas import ALTERNATE_HEADERS, NULL_TOKENS, STANDARD_HEADERS
+from deedlake.schemas import ALTERNATE_HEADERS, CLASS_LABELS, NULL_TOKENS, OTHER_CLASS, STANDARD_HEADERS
 
 HERE = Path(__file__).parent
 
@@ -91,7 +91,13 @@ def _header_map() -> str:
     return ", ".join(f"({_q(a)}, {_q(b)}, {_q(c)})" for a, b, c in rows)
 
 
+def _class_label(x: str) -> str:
+    labels = " ".join(f"WHEN {_q(ar)} THEN {_q(en)}" for ar, en in CLASS_LABELS.items())
+    return f"CASE {x} {labels} ELSE {_q(OTHER_CLASS)} END"
+
+
 MACROS = {
+    "class_label": _class_label,
     "strip": _strip,
     "parse_number": _parse_number,
     "clean_numeric": _clean_numeric,
@@ -190,6 +196,8 @@ REFERENCE_SQL_FILES = {
     "ingest_audit": "ingest_audit",
     "yearly_city_stats": "yearly_city_stats",
     "city_year_range": "city_year_range",
+    "monthly_price_index": "monthly_price_index",
+    "district_activity": "district_activity",
     "stream_seasonal_patterns": "seasonal_patterns",
     "check_not_null": "check_not_null",
     "check_accepted_values": "check_accepted_values",

@@ -1,6 +1,4 @@
 -- Each distinct class text of the clean sales with its labels.
-SELECT property_classification,
-       CASE property_classification WHEN 'سكني' THEN 'Residential' WHEN 'تجاري' THEN 'Commercial'
-            WHEN 'زراعي' THEN 'Agricultural' WHEN 'صناعي' THEN 'Industrial' ELSE 'Other' END AS classification_en,
+SELECT DISTINCT property_classification, {class_label:property_classification} AS classification_en,
        property_classification AS classification_ar
-FROM (SELECT DISTINCT property_classification FROM clean_sales) AS classes
+FROM clean_sales

@@ -1,8 +1,7 @@
 -- Deal-size measures per quarter, region and known property class, rounded half away from zero;
 -- sums and means are exact (decimal sums, whole-number quotients).
 SELECT year_quarter, year, quarter, region_en, region_ar, classification_ar,
-       CASE classification_ar WHEN 'سكني' THEN 'Residential' WHEN 'تجاري' THEN 'Commercial'
-            WHEN 'زراعي' THEN 'Agricultural' WHEN 'صناعي' THEN 'Industrial' END AS classification_en,
+       {class_label:classification_ar} AS classification_en,
        count(*) AS transaction_count,
        round(median(price), 0) + 0.0 AS median_price,
        round(median(area) * 10, 0) / 10 + 0.0 AS median_area,
@@ -11,5 +10,5 @@ SELECT year_quarter, year, quarter, region_en, region_ar, classification_ar,
        {exact_mean_1:area} AS avg_area,
        {exact_total_0:price} AS total_value
 FROM staged_sales
-WHERE property_classification IN ('سكني', 'تجاري', 'زراعي', 'صناعي')
+WHERE classification_en <> 'Other'
 GROUP BY year_quarter, year, quarter, region_en, region_ar, classification_ar

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from deedlake.functions.measures import exact_sum
+from deedlake.functions.measures import total
 from deedlake.operators.marts import SEASONAL_KEYS, stage_sales
 from deedlake.schemas import CLEAN_SCHEMA, SEASONAL_SCHEMA
 
@@ -35,7 +35,7 @@ def seasonal_aggregate(clean_stream: DataFrame) -> DataFrame:
     staged = stage_sales(clean_stream)
     agg = staged.groupBy(*SEASONAL_KEYS).agg(
         F.count(F.lit(1)).alias("transaction_count"),
-        exact_sum(F.col("price")).cast("double").alias("total_value"),
+        total(F.col("price")).alias("total_value"),
         F.median("price").alias("median_price"),
         F.median("price_per_m2").alias("median_price_per_m2"),
     ).withColumn("avg_deal_value", F.col("total_value") / F.col("transaction_count"))

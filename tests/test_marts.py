@@ -112,3 +112,14 @@ def test_top_emerging_cities_keeps_ranks(spark):
     assert top[0].cagr_pct == pytest.approx(48.0)
     with pytest.raises(ValueError):
         reports.top_emerging_cities(growth, labels, n=31)
+
+
+def test_sums_take_values_of_any_size(spark):
+    from deedlake.functions import measures
+
+    rows = [("huge", 1e30), ("huge", 5.0), ("tiny", 4e-11), ("tiny", 4e-11), ("half", 1.0), ("half", 2.0), ("null", None)]
+    out = spark.createDataFrame(rows, "g string, x double").groupBy("g").agg(
+        measures.total(F.col("x")).alias("total"), F.count("*").alias("n"),
+        measures.exact_sum(F.col("x")).alias("e"), measures.sum_beyond_exact(F.col("x")).alias("b"))
+    got = {r.g: (r.total, r.mean) for r in out.withColumn("mean", measures.round_mean(F.col("e"), F.col("b"), F.col("n"), 0)).collect()}
+    assert got["huge"] == (1e30, 5e29) and got["tiny"] == (8e-11, 0.0) and got["half"] == (3.0, 2.0)

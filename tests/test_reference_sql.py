@@ -24,6 +24,7 @@ JOBS = {
     "quality_report": jobs.quality_report, "export_marts_csv": jobs.export_marts_csv,
     "ingest_profile": jobs.ingest_profile, "ingest_audit": jobs.ingest_audit,
     "yearly_city_stats": jobs.yearly_city_stats, "city_year_range": jobs.city_year_range,
+    "monthly_price_index": jobs.monthly_price_index, "district_activity": jobs.district_activity,
     "check_not_null": jobs.check_not_null, "check_accepted_values": jobs.check_accepted_values,
     "read_marts_csv": jobs.read_marts_csv, "rejected_sales": jobs.rejected_sales,
     "seasonal_heatmap": jobs.seasonal_heatmap, "seasonal_average": jobs.seasonal_average,

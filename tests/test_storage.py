@@ -62,3 +62,14 @@ def test_csv_roundtrip(spark, ingested):
     lines = spark.read.text(marts_csv.mart_csv_path(out, "seasonal_patterns")).collect()
     regions = [l.value.split(",")[2] for l in lines[1:]]
     assert regions == sorted(regions)
+
+
+def test_csv_export_keeps_spaces_around_names(spark, tmp_path):
+    rows = [(2021, q, r, r, 1, 5.0, 5.0, 1.0, 5.0) for q, r in enumerate([" X ", "X", "X\t"], 1)]
+    schema = marts_csv.MART_SCHEMAS["seasonal_patterns"]
+    df = spark.createDataFrame(rows, ["year", "quarter", "region_en", "region_ar", "transaction_count", "total_value",
+                                                   "median_price", "median_price_per_m2", "avg_deal_value"])
+    df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    marts_csv.write_mart_csv(df, marts_csv.mart_csv_path(str(tmp_path), "seasonal_patterns"))
+    back = marts_csv.read_mart_csv(spark, str(tmp_path), "seasonal_patterns")
+    assert sorted(r.region_en for r in back.collect()) == sorted([" X ", "X", "X\t"])
