@@ -17,24 +17,19 @@ class RegionMappingConflict(ValueError):
 def load_region_mapping(region_variants: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """One row per distinct variant: variant, canonical_ar, canonical_en.
 
-    Identical repeated lines collapse. A variant listed with two different canonical pairs, or a
-    canonical Arabic name listed with two English names, fails the job and is named in the error.
-    Values are used exactly as stored. Both checks and the size check run in one job; a lookup
-    proven to hold at most ``max_rows`` rows is returned as a small local table, which every
-    join then broadcasts without further checks.
+    Identical repeated lines collapse. A variant listed with two different canonical pairs fails the
+    job and is named in the error. Values are used exactly as stored. The check and the size check
+    run in one job; a lookup proven to hold at most ``max_rows`` rows is returned as a small local
+    table.
     """
     mapping = region_variants.select("variant", "canonical_ar", "canonical_en").distinct()
     none = F.lit(None).cast("string")
     by_variant = (mapping.groupBy("variant").agg(F.count("*").alias("n")).where(F.col("n") > 1)
                   .select(F.lit("variant").alias("kind"), F.col("variant").alias("name"),
                           none.alias("ar"), none.alias("en")))
-    by_name = (mapping.select("canonical_ar", "canonical_en").distinct().groupBy("canonical_ar")
-               .agg(F.count("*").alias("n")).where(F.col("n") > 1)
-               .select(F.lit("canonical_ar").alias("kind"), F.col("canonical_ar").alias("name"),
-                       none.alias("ar"), none.alias("en")))
     rows = mapping.select(F.lit("row").alias("kind"), F.col("variant").alias("name"),
                           F.col("canonical_ar").alias("ar"), F.col("canonical_en").alias("en")).limit(max_rows + 1)
-    found = by_variant.unionByName(by_name).unionByName(rows).collect()
+    found = by_variant.unionByName(rows).collect()
     bad = [(r.kind, r.name) for r in found if r.kind != "row"]
     if bad:
         raise RegionMappingConflict(f"conflicting region mapping: {bad}")
@@ -48,15 +43,17 @@ def canonicalize_region(df: DataFrame, mapping: DataFrame, region_col: str = "re
     """Replace ``region_col`` by its canonical Arabic name and add region_en.
 
     The stripped text is looked up as a variant; a miss keeps the original unstripped text and
-    null stays null. region_en is the English name of the canonical Arabic name, else 'Unknown'.
-    Both lookups are broadcast hash joins; the mapping's size is checked first.
+    null stays null. region_en is the English name of the canonical Arabic name, else 'Unknown'; an
+    Arabic name with several English ones fails the job and is named in the error. Both
+    lookups are broadcast after a check of the mapping's size.
     """
-    n = mapping.limit(MAX_BROADCAST_ROWS + 1).count()
-    small = n <= MAX_BROADCAST_ROWS
     variants = mapping.select(F.col("variant").alias("_rm_variant"), F.col("canonical_ar").alias("_rm_ar"))
     pairs = mapping.select(F.col("canonical_ar").alias("_rm_pair_ar"),
                            F.col("canonical_en").alias("_rm_pair_en")).distinct()
-    if small:
+    unclear = [r[0] for r in pairs.groupBy("_rm_pair_ar").count().where(F.col("count") > 1).collect()]
+    if unclear:
+        raise RegionMappingConflict(f"Arabic region names with several English names: {unclear}")
+    if mapping.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
         variants, pairs = F.broadcast(variants), F.broadcast(pairs)
     out = (
         df.withColumn("_rm_key", strip_text(F.col(region_col)))

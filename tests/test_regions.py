@@ -24,6 +24,14 @@ def test_conflict_fails_and_names_variant(spark):
         load_region_mapping(df)
 
 
+def test_two_english_names_load_but_do_not_translate(spark):
+    rows = MAPPING + [("منطقة مكة المكرمة", "Mecca", "مكه")]
+    mapping = load_region_mapping(spark.createDataFrame(rows, "canonical_ar string, canonical_en string, variant string"))
+    assert mapping.count() == 3
+    with pytest.raises(RegionMappingConflict, match="منطقة مكة المكرمة"):
+        region_lookup_table(spark.createDataFrame([("x",)], "region_text string"), mapping)
+
+
 def test_odd_tables_conflict(spark, odd_dir):
     from deedlake.sources.tables import ExtractTables
     with pytest.raises(RegionMappingConflict):
