@@ -288,9 +288,11 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_marts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three marts written as headed CSV files; one row per file as read back."""
+    """The three marts written as headed CSV files once the data checks pass; one row per file as read back."""
     staged = staged_from_lake(spark, data_dir)
-    return marts_csv.export_marts_csv(spark, _marts_from(staged), f"{new_run_dir(spark)}/export")
+    built = _marts_from(staged)
+    quality.enforce(quality.quality_report({"stage_sales": staged, **built}))
+    return marts_csv.export_marts_csv(spark, built, f"{new_run_dir(spark)}/export")
 
 
 def read_marts_csv(spark: SparkSession, data_dir: str, mart: str = "seasonal_patterns") -> DataFrame:
