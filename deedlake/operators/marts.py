@@ -15,7 +15,7 @@ from deedlake.functions.measures import (
     sum_beyond_exact,
     total,
 )
-from deedlake.operators.median import METHOD_AUTO, aggregate_with_medians
+from deedlake.operators.median import aggregate_with_medians
 from deedlake.schemas import (
     CLASS_LABELS,
     CLEAN_COLUMNS,
@@ -51,7 +51,7 @@ def stage_sales(clean: DataFrame) -> DataFrame:
     )
 
 
-def seasonal_patterns(staged: DataFrame, method: str = METHOD_AUTO) -> DataFrame:
+def seasonal_patterns(staged: DataFrame) -> DataFrame:
     """Per (year, quarter, region_en, region_ar): count, value, median price and price per m².
 
     All classes count; a null region_ar is its own group. Ordered by region_en, year, quarter.
@@ -61,20 +61,18 @@ def seasonal_patterns(staged: DataFrame, method: str = METHOD_AUTO) -> DataFrame
         [F.count(F.lit(1)).alias("transaction_count"),
          total(F.col("price")).alias("total_value")],
         {"median_price": F.col("price"), "median_price_per_m2": F.col("price_per_m2")},
-        method,
     ).withColumn("avg_deal_value", F.col("total_value") / F.col("transaction_count"))
     return _typed(agg, SEASONAL_SCHEMA).orderBy(
         "region_en", "year", "quarter", F.col("region_ar").asc_nulls_last())
 
 
-def yearly_city_stats(staged: DataFrame, method: str = METHOD_AUTO) -> DataFrame:
+def yearly_city_stats(staged: DataFrame) -> DataFrame:
     """Per (city, region_en, region_ar, year): sales count, value and median price and price per m²."""
     return aggregate_with_medians(
         staged, CITY_KEYS + ["year"],
         [F.count(F.lit(1)).alias("annual_transactions"),
          total(F.col("price")).alias("annual_value")],
         {"median_price": F.col("price"), "median_price_per_m2": F.col("price_per_m2")},
-        method,
     ).select(
         *CITY_KEYS, F.col("year").cast("int").alias("year"),
         F.col("annual_transactions").cast("bigint").alias("annual_transactions"),
@@ -82,22 +80,22 @@ def yearly_city_stats(staged: DataFrame, method: str = METHOD_AUTO) -> DataFrame
     )
 
 
-def monthly_price_index(staged: DataFrame, method: str = METHOD_AUTO) -> DataFrame:
+def monthly_price_index(staged: DataFrame) -> DataFrame:
     """Per (year, month, region_en, region_ar): sales count and median price per m²."""
     months = staged.withColumn("month", F.month("date_gregorian"))
     return aggregate_with_medians(
         months, ["year", "month", "region_en", "region_ar"], [F.count(F.lit(1)).alias("transaction_count")],
-        {"median_price_per_m2": F.col("price_per_m2")}, method)
+        {"median_price_per_m2": F.col("price_per_m2")})
 
 
-def district_activity(staged: DataFrame, method: str = METHOD_AUTO) -> DataFrame:
+def district_activity(staged: DataFrame) -> DataFrame:
     """Per (city, district, region_en, region_ar, year): sales count and median price.
 
     Names count as written; a null or empty district is a district of its own.
     """
     return aggregate_with_medians(
         staged, ["city", "district", "region_en", "region_ar", "year"], [F.count(F.lit(1)).alias("transaction_count")],
-        {"median_price": F.col("price")}, method)
+        {"median_price": F.col("price")})
 
 
 def city_year_range(yearly: DataFrame) -> DataFrame:
@@ -107,8 +105,7 @@ def city_year_range(yearly: DataFrame) -> DataFrame:
     ).withColumn("year_span", (F.col("latest_year") - F.col("base_year")).cast("int"))
 
 
-def emerging_cities(staged: DataFrame, min_span: int = MIN_SPAN, min_base: int = MIN_BASE,
-                    method: str = METHOD_AUTO) -> DataFrame:
+def emerging_cities(staged: DataFrame, min_span: int = MIN_SPAN, min_base: int = MIN_BASE) -> DataFrame:
     """Cities ranked by compound annual growth of sales between their first and last year.
 
     The first- and last-year figures are taken with min_by / max_by over the yearly rows, so the
@@ -116,7 +113,7 @@ def emerging_cities(staged: DataFrame, min_span: int = MIN_SPAN, min_base: int =
     than ``min_base`` sales is excluded, not re-based. The global rank runs over one row per
     eligible city.
     """
-    yearly = yearly_city_stats(staged.where(F.col("city").isNotNull()), method)
+    yearly = yearly_city_stats(staged.where(F.col("city").isNotNull()))
     ends = yearly.groupBy(*CITY_KEYS).agg(
         F.min("year").alias("base_year"),
         F.max("year").alias("latest_year"),
@@ -143,7 +140,7 @@ def emerging_cities(staged: DataFrame, min_span: int = MIN_SPAN, min_base: int =
     return _typed(ranked, GROWTH_SCHEMA).orderBy(F.col("transaction_cagr").desc_nulls_last(), "growth_rank")
 
 
-def deal_size_trends(staged: DataFrame, method: str = METHOD_AUTO) -> DataFrame:
+def deal_size_trends(staged: DataFrame) -> DataFrame:
     """Per quarter, region and known class: count, medians and means of price, area and price per m².
 
     Only the four known classes (exact text) count. Price measures are rounded to 0 places and
@@ -158,7 +155,6 @@ def deal_size_trends(staged: DataFrame, method: str = METHOD_AUTO) -> DataFrame:
          sum_beyond_exact(F.col("price")).alias("_more_price"), sum_beyond_exact(F.col("area")).alias("_more_area")],
         {"_median_price": F.col("price"), "_median_area": F.col("area"),
          "_median_ppm2": F.col("price_per_m2")},
-        method,
     )
     out = agg.select(
         *DEAL_SIZE_KEYS,

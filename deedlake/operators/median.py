@@ -1,26 +1,15 @@
-"""Exact group medians that do not hold a whole group in one buffer.
-
-``F.median`` keeps every distinct value of a group in one aggregation buffer, which cannot spill;
-with one region holding about a third of all sales, that buffer grows with the data. The
-distributed method here works in a few passes over the input:
-
-1. Per group and measure: the non-null count ``n``, computed in the same hash aggregate as the
-   group's other measures.
-2. Groups of at most ``SMALL_GROUP`` values take ``F.median`` over their values: the buffer is
-   bounded by that count. Larger groups get an approximate bracket ``[lo, hi]`` around the
-   middle rank (``percentile_approx`` at 0.5 -/+ a half-width of several times its rank error and
-   at least four ranks), from sketches of bounded size that merge across tasks. Each value is
-   then compared with its bracket: values below ``lo`` are only counted, values inside are
-   pre-aggregated as (value, count) pairs, values above are dropped. A window over the few
-   candidate pairs of a group gives their ranks, offset by the count below ``lo``, and the values
-   at ranks ``(n+1) div 2`` and ``(n+2) div 2`` are averaged. Only a small fraction of a large
-   group is ever sorted in one task.
-
-``aggregate_with_medians`` measures the largest group first and, when every group is small,
-computes the medians in the same single aggregate as the other measures.
-
-The result is exact: the bracket only limits which values are sorted. Should a bracket ever miss
-the middle ranks, the job fails instead of returning a wrong median.
+"""Exact group medians that never hold a group's values in one buffer.
+
+``F.median`` keeps every distinct value of a group in one aggregation buffer, which cannot spill, and
+one region holds about a third of all sales. Here every group, of any size, takes two passes:
+
+1. One aggregate computes the group's other measures, the number of values, and from a mergeable
+   sketch of bounded size two values that enclose the middle ranks (``percentile_approx``).
+2. Each row meets the bounds of its group. Values below them are only counted and values above them
+   are ignored; the few values inside are ranked, and those at the middle ranks averaged.
+
+The bounds only limit which values are ranked, so the result is exact. Should they ever miss the
+middle ranks, the job fails instead of returning a wrong median.
 """
 
 from __future__ import annotations
@@ -30,141 +19,71 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedlake.operators.lookups import MAX_BROADCAST_ROWS
+from deedlake.sources.steps import written
 
-# Relative rank accuracy of the bracket sketch (rank error <= n / ACCURACY).
+# Relative rank error of the sketch is at most 1 / ACCURACY; the bounds lie MARGIN such errors from the middle.
 ACCURACY = 10_000
-# Bracket half-width in units of the sketch's rank error.
 MARGIN = 4
-# Groups with at most this many values take their median from a buffer of their values (a hash
-# map of at most this many entries, tens of MB); larger groups go through the bracket.
-SMALL_GROUP = 1_000_000
-
-METHOD_AUTO = "auto"
-METHOD_DISTRIBUTED = "distributed"
-METHOD_INLINE = "inline"
-
-
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner",
-                    broadcast_right: bool = False) -> DataFrame:
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                     *[c for c in right.columns if c not in keys])
-    if broadcast_right:
-        r = F.broadcast(r)
-    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys])
-    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
-
+# Parts that each group's rows are dealt to when the bounds are too large to broadcast.
+PARTS = 32
 
-def _stack(df: DataFrame, keys: list[str], measures: dict[str, Column]) -> DataFrame:
-    """Long form: one row per (group, measure index, non-null value)."""
-    return df.select(
-        *keys,
-        F.explode(F.array(*[
-            F.struct(F.lit(i).alias("_m"), c.cast("double").alias("_v"))
-            for i, c in enumerate(measures.values())
-        ])).alias("_mv"),
-    ).select(*keys, "_mv._m", "_mv._v").where(F.col("_v").isNotNull())
 
+def _renamed(df: DataFrame, keys: list[str]) -> DataFrame:
+    return df.withColumnsRenamed({k: f"_of_{k}" for k in keys})
 
-def _count_aggs(measures: dict[str, Column]) -> list[Column]:
-    return [F.count(c).alias(f"_n{i}") for i, c in enumerate(measures.values())]
 
+def _same_group(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
+    """Equal keys, where null equals null; the keys of ``right`` have been renamed."""
+    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[f"_of_{k}"]) for k in keys])
 
-def _counts_long(stats: DataFrame, keys: list[str], n_measures: int) -> DataFrame:
-    """One row per (group, measure) with its non-null count n."""
-    rows = [F.struct(F.lit(i).alias("_m"), F.col(f"_n{i}").alias("_n")) for i in range(n_measures)]
-    return (stats.select(*keys, F.explode(F.array(*rows)).alias("_b"))
-            .select(*keys, "_b.*").where(F.col("_n") > 0))
 
+def _at_rank(measure: int, rank: Column) -> Column:
+    """Aggregate: the value of ``measure`` at ``rank``, among ranked values that may repeat."""
+    hit = (F.col("_m") == measure) & (F.col("_last") >= rank) & (F.col("_last") - F.col("_rows") < rank)
+    return F.max(F.when(hit, F.col("_value")))
 
-def _medians(df: DataFrame, keys: list[str], measures: dict[str, Column], counts: DataFrame,
-             accuracy: int, small_lookup: bool = False) -> DataFrame:
-    """Medians from per-(group, measure) counts.
 
-    ``small_lookup`` says the number of groups is proven small: the per-group counts and
-    brackets are then broadcast to the value rows, so no value row is shuffled by group key
-    (which would send a dominant group's values to one task).
-    """
-    names = list(measures)
-    joined = _null_safe_join(_stack(df, keys, measures), counts, keys + ["_m"], broadcast_right=small_lookup)
-
-    # Small groups: an exact median over a buffer holding at most SMALL_GROUP values.
-    small = joined.where(F.col("_n") <= SMALL_GROUP).groupBy(*keys, "_m").agg(F.median("_v").alias("_med"))
-
-    # Large groups: a bracket around the middle ranks from a bounded sketch ...
-    big = joined.where(F.col("_n") > SMALL_GROUP)
-    half = max(MARGIN / accuracy, 4 / SMALL_GROUP)
-    brackets = big.groupBy(*keys, "_m").agg(
-        F.percentile_approx("_v", [max(0.0, 0.5 - half), min(1.0, 0.5 + half)], accuracy).alias("_q"),
-    ).select(*keys, "_m", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
-    # ... then values below it are counted, values inside pre-aggregated, values above dropped.
-    tagged = _null_safe_join(big, brackets, keys + ["_m"], broadcast_right=small_lookup).where(
-        F.col("_v") <= F.col("_hi"))
-    inside = F.col("_v") >= F.col("_lo")
-    pairs = tagged.groupBy(*keys, "_m", "_n", F.when(inside, F.col("_v")).alias("_cv")).agg(
-        F.count(F.lit(1)).alias("_c"))
-    w_rank = (Window.partitionBy(*keys, "_m").orderBy(F.col("_cv").asc_nulls_first())
-              .rowsBetween(Window.unboundedPreceding, 0))
-    ranked = pairs.withColumn("_end", F.sum("_c").over(w_rank)).withColumn(
-        "_start", F.col("_end") - F.col("_c") + 1)
-    k1 = F.floor((F.col("_n") + 1) / 2)
-    k2 = F.floor((F.col("_n") + 2) / 2)
-    cand = F.col("_cv").isNotNull()
-    picked = ranked.groupBy(*keys, "_m").agg(
-        F.max(F.when(cand & (F.col("_start") <= k1) & (k1 <= F.col("_end")), F.col("_cv"))).alias("_v1"),
-        F.max(F.when(cand & (F.col("_start") <= k2) & (k2 <= F.col("_end")), F.col("_cv"))).alias("_v2"),
-    )
-    missed = F.col("_v1").isNull() | F.col("_v2").isNull()
-    large = picked.select(*keys, "_m", F.when(
-        missed, F.raise_error(F.lit("median bracket missed the middle ranks"))
-    ).otherwise((F.col("_v1") + F.col("_v2")) / 2).cast("double").alias("_med"))
-
-    return small.unionByName(large).groupBy(*keys).agg(*[
-        F.max(F.when(F.col("_m") == i, F.col("_med"))).alias(n) for i, n in enumerate(names)
-    ])
-
-
-def group_medians(df: DataFrame, keys: list[str], measures: dict[str, Column],
-                  accuracy: int = ACCURACY) -> DataFrame:
-    """keys + one exact median column per measure (nulls ignored; even counts average the middle two).
-
-    Groups are compared null-safely, so a null key forms its own group.
-    """
-    stats = df.groupBy(*keys).agg(*_count_aggs(measures))
-    return _medians(df, keys, measures, _counts_long(stats, keys, len(measures)), accuracy)
-
-
-def group_sizes(df: DataFrame, keys: list[str], measures: dict[str, Column]) -> tuple[int, int]:
-    """(largest non-null count of any measure in any group, number of groups), in one small job."""
-    counts = df.groupBy(*keys).agg(*_count_aggs(measures))
-    row = counts.agg(
-        F.greatest(*[F.max(f"_n{i}") for i in range(len(measures))], F.lit(0)).alias("top"),
-        F.count(F.lit(1)).alias("groups"),
-    ).first()
-    return int(row.top or 0), int(row.groups or 0)
-
-
-def aggregate_with_medians(df: DataFrame, keys: list[str], aggs: list[Column],
-                           medians: dict[str, Column], method: str = METHOD_AUTO,
+def aggregate_with_medians(df: DataFrame, keys: list[str], aggs: list[Column], medians: dict[str, Column],
                            accuracy: int = ACCURACY) -> DataFrame:
-    """``groupBy(keys).agg(*aggs)`` plus exact median columns.
-
-    ``auto`` (the default) first measures the groups: when no group holds more than
-    ``SMALL_GROUP`` values, every median buffer is proven small and the medians are computed in
-    the same one-pass aggregate as the other measures; otherwise the distributed plan is used,
-    broadcasting the per-group lookups when the number of groups is within the broadcast bound.
-    ``distributed`` computes the other aggregates and the per-measure counts in one hash
-    aggregate, the medians as in :func:`group_medians`, and joins them on the group keys.
-    ``inline`` always uses ``F.median`` in the one aggregate (each group's values in one buffer).
+    """``groupBy(keys).agg(*aggs)`` plus an exact median column for each of ``medians``.
+
+    Nulls are ignored, an even number of values averages the middle two, and a group without values
+    has a null median. A null key is a group of its own.
     """
-    small_lookup = False
-    if method == METHOD_AUTO:
-        top, groups = group_sizes(df, keys, medians)
-        method = METHOD_INLINE if top <= SMALL_GROUP else METHOD_DISTRIBUTED
-        small_lookup = groups * len(medians) <= MAX_BROADCAST_ROWS
-    if method == METHOD_INLINE:
-        return df.groupBy(*keys).agg(*aggs, *[F.median(c).alias(n) for n, c in medians.items()])
-    stats = df.groupBy(*keys).agg(*aggs, *_count_aggs(medians))
-    meds = _medians(df, keys, medians, _counts_long(stats, keys, len(medians)), accuracy, small_lookup)
-    helper = [f"_n{i}" for i in range(len(medians))]
-    return _null_safe_join(stats.drop(*helper), meds, keys, "left")
+    measures = range(len(medians))
+    values = df.withColumns({f"_v{i}": c.cast("double") for i, c in enumerate(medians.values())})
+    around = [max(0.0, 0.5 - MARGIN / accuracy), min(1.0, 0.5 + MARGIN / accuracy)]
+    stats = written(values.groupBy(*keys).agg(
+        *aggs, *[F.count(f"_v{i}").alias(f"_n{i}") for i in measures],
+        *[F.percentile_approx(f"_v{i}", around, accuracy).alias(f"_q{i}") for i in measures]), "group-statistics")
+
+    # The planner broadcasts the bounds if they are small. If not, rows are dealt by group and part, so
+    # that a group with a large share of all rows does not land in one task.
+    bounds = _renamed(stats, keys).select(
+        *[f"_of_{k}" for k in keys], *[f"_n{i}" for i in measures], *[f"_q{i}" for i in measures],
+        F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("_of_part"))
+    columns = [f"_v{i}" for i in measures]
+    dealt = values.select(*keys, *columns, F.pmod(F.xxhash64(*columns), F.lit(PARTS)).cast("int").alias("_part"))
+    met = dealt.join(bounds, _same_group(dealt, bounds, keys) & (F.col("_part") == F.col("_of_part")))
+    counted = met.select(
+        *keys, *[f"_n{i}" for i in measures],
+        *[F.when(F.col(f"_v{i}").between(F.col(f"_q{i}")[0], F.col(f"_q{i}")[1]), F.col(f"_v{i}")).alias(f"_c{i}") for i in measures],
+        *[(F.col(f"_v{i}") < F.col(f"_q{i}")[0]).alias(f"_below{i}") for i in measures],
+    ).groupBy(*keys, *[f"_c{i}" for i in measures]).agg(
+        F.count("*").alias("_rows"), *[F.max(f"_n{i}").alias(f"_n{i}") for i in measures],
+        *[F.count_if(f"_below{i}").alias(f"_below{i}") for i in measures])
+
+    # A row for each measure and value inside; the count of those below comes first, without a value.
+    ranked = counted.select(*keys, F.inline(F.array(*[F.struct(
+        F.lit(i).alias("_m"), F.col(f"_n{i}").alias("_n"), F.col(f"_c{i}").alias("_value"),
+        F.when(F.col(f"_c{i}").isNull(), F.col(f"_below{i}")).otherwise(F.col("_rows")).alias("_rows")) for i in measures])))
+    rising = Window.partitionBy(*keys, "_m").orderBy(F.asc_nulls_first("_value")).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = ranked.withColumn("_last", F.sum("_rows").over(rising)).where("_value is not null")
+    middle = _renamed(ranked.groupBy(*keys).agg(*[
+        ((_at_rank(i, F.floor((F.col("_n") + 1) / 2)) + _at_rank(i, F.floor((F.col("_n") + 2) / 2))) / 2).alias(f"_median{i}")
+        for i in measures]), keys)
+    missed = F.raise_error(F.lit("the sketch's bounds missed the middle ranks of a group")).cast("double")
+    return stats.join(middle, _same_group(stats, middle, keys), "left").select(
+        *[c for c in stats.columns if c not in {f"_{x}{i}" for x in "nq" for i in measures}],
+        *[F.when((F.col(f"_n{i}") > 0) & F.col(f"_median{i}").isNull(), missed).otherwise(F.col(f"_median{i}")).alias(name)
+          for i, name in enumerate(medians)])

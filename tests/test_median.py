@@ -1,4 +1,4 @@
-"""Exact medians against a brute-force computation, on both the bounded-buffer and bracket paths."""
+"""Exact medians against a brute-force computation, with exact and with coarse sketches."""
 
 import random
 import statistics
@@ -34,13 +34,14 @@ def _brute(rows):
     return {k: tuple(statistics.median(v) if v else None for v in vs) for k, vs in groups.items()}
 
 
-@pytest.mark.parametrize("small_group", [2_000, 10])
-def test_group_medians_exact(spark, monkeypatch, small_group):
-    monkeypatch.setattr(M, "SMALL_GROUP", small_group)
+@pytest.mark.parametrize("accuracy, broadcast", [(M.ACCURACY, "10m"), (50, "10m"), (M.ACCURACY, "-1")])
+def test_group_medians_exact(spark, request, accuracy, broadcast):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.autoBroadcastJoinThreshold"))
     rows = _rows()
     df = spark.createDataFrame(rows, "k1 string, k2 string, a double, b double").repartition(5)
     out = M.aggregate_with_medians(df, ["k1", "k2"], [F.count(F.lit(1)).alias("n")],
-                                   {"ma": F.col("a"), "mb": F.col("b")})
+                                   {"ma": F.col("a"), "mb": F.col("b")}, accuracy)
     got = {(r.k1, r.k2): (r.ma, r.mb) for r in out.collect()}
     expected = _brute(rows)
     assert got.keys() == expected.keys()
@@ -51,11 +52,20 @@ def test_group_medians_exact(spark, monkeypatch, small_group):
     assert got[("evens", "z")] == (2.5, 1.0)
 
 
-def test_inline_matches_distributed(spark):
+def test_matches_built_in_median(spark):
     df = spark.createDataFrame(_rows(3), "k1 string, k2 string, a double, b double")
-    args = (["k1", "k2"], [F.sum("a").alias("s")], {"ma": F.col("a")})
-    a = sorted(map(tuple, M.aggregate_with_medians(df, *args, method=M.METHOD_INLINE).collect()), key=str)
-    b = sorted(map(tuple, M.aggregate_with_medians(df, *args).select("k1", "k2", "s", "ma").collect()), key=str)
+    keys, total = ["k1", "k2"], F.sum("a").alias("s")
+    a = sorted(map(tuple, df.groupBy(*keys).agg(total, F.median("a")).collect()), key=str)
+    b = sorted(map(tuple, M.aggregate_with_medians(df, keys, [total], {"ma": F.col("a")}).collect()), key=str)
     assert [x[:2] for x in a] == [x[:2] for x in b]
     for x, y in zip(a, b):
         assert x[3] == y[3]
+
+
+def test_large_groups_and_ties(spark):
+    df = spark.range(400_000).select(
+        F.when(F.col("id") % 3 == 0, "ties").otherwise("distinct").alias("k"),
+        F.when(F.col("id") % 3 == 0, F.col("id") % 2).otherwise(F.xxhash64("id") / 1e9).cast("double").alias("x"))
+    expected = {r.k: r.m for r in df.groupBy("k").agg(F.median("x").alias("m")).collect()}
+    got = M.aggregate_with_medians(df, ["k"], [F.count("*").alias("n")], {"m": F.col("x")})
+    assert {r.k: r.m for r in got.collect()} == expected

@@ -24,14 +24,10 @@ def test_mart_reads_only_needed_columns(spark, sf_small):
     assert read_schemas and all("district" not in s and "source_file" not in s for s in read_schemas)
 
 
-def test_median_lookups_are_broadcast(spark, sf_small, monkeypatch):
-    from deedlake.operators import median
-
-    monkeypatch.setattr(median, "SMALL_GROUP", 5)
+def test_median_bounds_are_broadcast(spark, sf_small):
     staged = marts.stage_sales(jobs.ingest(spark, sf_small).clean)
     df = marts.seasonal_patterns(staged)
     df.collect()
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    # value rows meet the per-group counts and brackets only through broadcast joins
-    assert plan.count("BroadcastHashJoin") >= 2
-    assert "Window" in plan
+    # sales meet their group's bounds without a shuffle; only one row per group is sorted and merged
+    joins = [line for line in _plan(df).split("== Initial Plan ==")[0].splitlines() if "_of_part" in line and "Join" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
