@@ -1,18 +1,19 @@
 """Runnable jobs: each reads an extract folder and returns a DataFrame.
 
 Every job takes ``(spark, data_dir)``; ``data_dir`` holds the raw-row tables, the file catalog and
-the lookups as Parquet. Jobs that write put their output under the session's shared checkpoint
-folder, in a fresh run folder, so concurrent or repeated runs never overwrite each other's input.
+the lookups as Parquet. The ingest writes the clean table under the session's shared folder.
 
-Each mart or report job runs the whole chain from the raw tables, its own ingest included. To
-compute marts over a lake that is already written, apply the operators to it directly, e.g.
-``marts.seasonal_patterns(marts.stage_sales(lake.read_sales_lake(spark, path)))``, as the full
-refresh does.
+Mart and report jobs also take ``lake_path``, a clean table that an ingest has written. Without one they
+start from the raw tables: jobs for a single mart clean just the columns they need and write no
+table, jobs that build all marts ingest first. Reports take the reader's selections; ``None`` selects all.
 """
 
 from __future__ import annotations
 
+import hashlib
+import logging
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +23,15 @@ from deedlake.operators import ingest as ing
 from deedlake.operators import layout, marts, quality, reports
 from deedlake.operators.regions import load_region_mapping, region_lookup_table
 from deedlake.plans import refresh
-from deedlake.schemas import ALTERNATE_TABLE_RENAMES
+from deedlake.schemas import ALTERNATE_TABLE_RENAMES, RELATION_NAMES
 from deedlake.session import shared_path
-from deedlake.sources import lake, marts_csv, warehouse
+from deedlake.sources import lake, marts_csv, steps, warehouse
 from deedlake.sources.tables import ExtractTables
 
 
+logger = logging.getLogger(__name__)
+
+
 def new_run_dir(spark: SparkSession) -> str:
     """A fresh folder under the shared checkpoint folder for one run's outputs."""
     return shared_path(spark, "deedlake-runs", uuid.uuid4().hex)
@@ -61,20 +65,48 @@ class IngestRun:
         return {"rows_read": read, "rows_rejected": rejected, "rows_kept": read - rejected}
 
 
+def clean_table_root(spark: SparkSession, data_dir: str) -> str:
+    """Where the versions of the clean table of ``data_dir`` are kept."""
+    return shared_path(spark, "clean-sales", hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16])
+
+
 def ingest(spark: SparkSession, data_dir: str, lake_path: str | None = None) -> IngestRun:
-    """Clean both layouts and write the clean table to the lake in one pass.
+    """Clean both layouts and write the clean table in one pass; log the rows read, rejected and kept.
 
-    Rows read and rejected are observed during the write, so the audit costs no extra scan.
+    Without ``lake_path`` this becomes the current version of the folder's clean table, in place of
+    the previous run's. Rows are counted during the write, so the audit costs no extra scan.
     """
-    lake_path = lake_path or f"{new_run_dir(spark)}/lake/moj_sales"
-    conformed = cleaning_inputs(spark, data_dir).conformed()
-    kept, obs = ing.observe_audit(conformed)
-    lake.write_sales_lake(kept, lake_path)
-    return IngestRun(spark, lake_path, obs)
+    root = None if lake_path else clean_table_root(spark, data_dir)
+    path = lake_path or steps.new_version(root)
+    kept, obs = ing.observe_audit(cleaning_inputs(spark, data_dir).conformed())
+    lake.write_sales_lake(kept, path)
+    if root:
+        steps.publish_version(spark, root, path)
+    run = IngestRun(spark, path, obs)
+    logger.info("clean sales of %s written to %s: %s", data_dir, path, run.audit())
+    return run
+
+
+def clean_sales(spark: SparkSession, data_dir: str, lake_path: str | None = None) -> DataFrame:
+    """The clean table at ``lake_path``, or clean sales straight from the raw tables."""
+    if lake_path:
+        return lake.read_sales_lake(spark, lake_path)
+    return ing.clean_sales(cleaning_inputs(spark, data_dir).conformed())
+
 
+def staged_sales(spark: SparkSession, data_dir: str, lake_path: str | None = None) -> DataFrame:
+    return marts.stage_sales(clean_sales(spark, data_dir, lake_path))
 
-def staged_from_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.stage_sales(ingest(spark, data_dir).clean)
+
+def _models(spark: SparkSession, data_dir: str, lake_path: str | None) -> dict[str, DataFrame]:
+    """The staged table and the three marts, over one clean table."""
+    staged = staged_sales(spark, data_dir, lake_path or ingest(spark, data_dir).lake_path)
+    return {"stage_sales": staged, **refresh.build_marts(staged)}
+
+
+def _published(model: str, df: DataFrame) -> DataFrame:
+    df.createOrReplaceTempView(RELATION_NAMES[model])
+    return df
 
 
 # ---- cleaning rules, one row per distinct input text -------------------------------------
@@ -95,58 +127,65 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean sales written to a fresh lake folder and read back."""
+    """Clean sales written as the folder's clean table, in place of the previous run's, and read back."""
     return ingest(spark, data_dir).clean
 
 
-def stage_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebuild_marts(spark: SparkSession, data_dir: str, lake_path: str | None = None) -> DataFrame:
+    """Marts built anew from the clean table an earlier ingest wrote, then checked, published and exported.
+
+    Takes the table at ``lake_path``, else the current version of the folder's clean table, and ingests
+    only if there is none. A failing check fails the job before anything is exported.
+    """
+    path = lake_path or steps.current_version(spark, clean_table_root(spark, data_dir)) or ingest(spark, data_dir).lake_path
+    return refresh.rebuild_summary(spark, *refresh.rebuild(spark, lake.read_sales_lake(spark, path), new_run_dir(spark)))
+
+
+def stage_sales(spark: SparkSession, data_dir: str, lake_path: str | None = None) -> DataFrame:
     """Valid dated sales with class labels and price per m²."""
-    return staged_from_lake(spark, data_dir)
+    return staged_sales(spark, data_dir, lake_path)
 
 
-def seasonal_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seasonal mart."""
-    return marts.seasonal_patterns(staged_from_lake(spark, data_dir))
+def seasonal_patterns(spark: SparkSession, data_dir: str, lake_path: str | None = None) -> DataFrame:
+    """The seasonal mart, published under its relation name."""
+    return _published("seasonal_patterns", marts.seasonal_patterns(staged_sales(spark, data_dir, lake_path)))
 
 
-def emerging_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The growth mart."""
-    return marts.emerging_cities(staged_from_lake(spark, data_dir))
+def emerging_cities(spark: SparkSession, data_dir: str, lake_path: str | None = None,
+                    min_span: int = marts.MIN_SPAN, min_base: int = marts.MIN_BASE) -> DataFrame:
+    """The growth mart, published under its relation name."""
+    staged = staged_sales(spark, data_dir, lake_path)
+    return _published("emerging_cities", marts.emerging_cities(staged, min_span, min_base))
 
 
-def deal_size_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deal-size mart."""
-    return marts.deal_size_trends(staged_from_lake(spark, data_dir))
+def deal_size_trends(spark: SparkSession, data_dir: str, lake_path: str | None = None) -> DataFrame:
+    """The deal-size mart, published under its relation name."""
+    return _published("deal_size_trends", marts.deal_size_trends(staged_sales(spark, data_dir, lake_path)))
 
 
-def yearly_city_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_city_stats(spark: SparkSession, data_dir: str, lake_path: str | None = None) -> DataFrame:
     """Yearly sales per city and region."""
-    return marts.yearly_city_stats(staged_from_lake(spark, data_dir))
+    return marts.yearly_city_stats(staged_sales(spark, data_dir, lake_path))
 
 
-def monthly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_price_index(spark: SparkSession, data_dir: str, lake_path: str | None = None) -> DataFrame:
     """Sales count and median price per m² of each region and month."""
-    return marts.monthly_price_index(staged_from_lake(spark, data_dir))
+    return marts.monthly_price_index(staged_sales(spark, data_dir, lake_path))
 
 
-def district_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_activity(spark: SparkSession, data_dir: str, lake_path: str | None = None) -> DataFrame:
     """Yearly sales count and median price of each district."""
-    return marts.district_activity(staged_from_lake(spark, data_dir))
+    return marts.district_activity(staged_sales(spark, data_dir, lake_path))
 
 
-def city_year_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_year_range(spark: SparkSession, data_dir: str, lake_path: str | None = None) -> DataFrame:
     """First and last sales year per city and region."""
-    return marts.city_year_range(marts.yearly_city_stats(staged_from_lake(spark, data_dir)))
-
-
+    return marts.city_year_range(staged_sales(spark, data_dir, lake_path))
 
 
-def _marts_from(staged: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "seasonal_patterns": marts.seasonal_patterns(staged),
-        "emerging_cities": marts.emerging_cities(staged),
-        "deal_size_trends": marts.deal_size_trends(staged),
-    }
+def deal_size_changes(spark: SparkSession, data_dir: str, lake_path: str | None = None) -> DataFrame:
+    """National yearly medians of each property class and their change from the year before."""
+    return marts.deal_size_changes(staged_sales(spark, data_dir, lake_path))
 
 
 def clean_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,13 +229,13 @@ def canonicalize_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct clean sale date with its year, quarter and quarter key."""
-    dates = ingest(spark, data_dir).clean.select("date_gregorian").distinct()
+    dates = clean_sales(spark, data_dir).select("date_gregorian").distinct()
     return dates.withColumns(fn.calendar_keys(F.col("date_gregorian")))
 
 
 def classify_property(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct class text of the clean sales with its English and Arabic labels."""
-    classes = ingest(spark, data_dir).clean.select("property_classification").distinct()
+    classes = clean_sales(spark, data_dir).select("property_classification").distinct()
     return classes.select(
         "property_classification",
         fn.classify_property(F.col("property_classification")).alias("classification_en"),
@@ -240,6 +279,17 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ing.ingest_audit(cleaning_inputs(spark, data_dir).conformed())
 
 
+def audit_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sales file's row counts, and how its sales fit the quarter it is named for."""
+    inputs = cleaning_inputs(spark, data_dir)
+    return ing.audit_deliveries(inputs.conformed(), inputs.source_files)
+
+
+def duplicate_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction references that several clean sales share."""
+    return ing.duplicate_references(ing.clean_sales(cleaning_inputs(spark, data_dir).conformed(["transaction_ref"])))
+
+
 def ingest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, regions, cities and year range of the loaded clean table."""
     return ing.ingest_profile(ingest(spark, data_dir).clean)
@@ -267,46 +317,45 @@ def load_sales_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_seasonal_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonal group counts with approximate medians (rank error at most 1% of the group)."""
-    return marts.approx_seasonal_medians(staged_from_lake(spark, data_dir))
+    return marts.approx_seasonal_medians(staged_sales(spark, data_dir))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null counts of every clean column."""
-    return quality.check_not_null(ingest(spark, data_dir).clean)
+    return quality.check_not_null(clean_sales(spark, data_dir))
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class texts of the clean sales outside the four known classes, with their row counts."""
-    return quality.check_accepted_values(ingest(spark, data_dir).clean)
+    return quality.check_accepted_values(clean_sales(spark, data_dir))
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_report(spark: SparkSession, data_dir: str, lake_path: str | None = None) -> DataFrame:
     """The declared checks on the staged table and the three marts; a failing check fails the job."""
-    staged = staged_from_lake(spark, data_dir)
-    report = quality.quality_report({"stage_sales": staged, **_marts_from(staged)})
+    report = quality.quality_report(_models(spark, data_dir, lake_path))
     return spark.createDataFrame(quality.enforce(report), report.schema)
 
 
-def export_marts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_marts_csv(spark: SparkSession, data_dir: str, lake_path: str | None = None) -> DataFrame:
     """The three marts written as headed CSV files once the data checks pass; one row per file as read back."""
-    staged = staged_from_lake(spark, data_dir)
-    built = _marts_from(staged)
-    quality.enforce(quality.quality_report({"stage_sales": staged, **built}))
-    return marts_csv.export_marts_csv(spark, built, f"{new_run_dir(spark)}/export")
+    models = _models(spark, data_dir, lake_path)
+    quality.enforce(quality.quality_report(models))
+    del models["stage_sales"]
+    return marts_csv.export_marts_csv(spark, models, f"{new_run_dir(spark)}/export")
 
 
-def read_marts_csv(spark: SparkSession, data_dir: str, mart: str = "seasonal_patterns") -> DataFrame:
+def read_marts_csv(spark: SparkSession, data_dir: str, mart: str = "seasonal_patterns", lake_path: str | None = None) -> DataFrame:
     """A mart exported as CSV and loaded back with its types."""
-    staged = staged_from_lake(spark, data_dir)
+    build = {"seasonal_patterns": marts.seasonal_patterns, "emerging_cities": marts.emerging_cities,
+             "deal_size_trends": marts.deal_size_trends}[mart]
     out_dir = f"{new_run_dir(spark)}/export"
-    marts_csv.write_mart_csv(_marts_from(staged)[mart], marts_csv.mart_csv_path(out_dir, mart))
+    marts_csv.write_mart_csv(build(staged_sales(spark, data_dir, lake_path)), marts_csv.mart_csv_path(out_dir, mart), mart)
     return marts_csv.read_mart_csv(spark, out_dir, mart)
 
 
-def publish_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_models(spark: SparkSession, data_dir: str, lake_path: str | None = None) -> DataFrame:
     """The staged table and marts registered under their relation names, with row counts."""
-    staged = staged_from_lake(spark, data_dir)
-    return refresh.publish_models(spark, {"stage_sales": staged, **_marts_from(staged)})
+    return refresh.publish_models(spark, _models(spark, data_dir, lake_path))
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,38 +364,54 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_summary(spark, result)
 
 
-def seasonal_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean quarterly sales per region, all regions and years, English labels."""
-    return reports.seasonal_heatmap(marts.seasonal_patterns(staged_from_lake(spark, data_dir)))
+def seasonal_heatmap(spark: SparkSession, data_dir: str, regions: Sequence[str] | None = None,
+                     years: Sequence[int] | None = None, lang: str = "en", lake_path: str | None = None) -> DataFrame:
+    """Mean quarterly sales per region, a column for each quarter."""
+    return reports.seasonal_heatmap(seasonal_patterns(spark, data_dir, lake_path), regions, years, lang)
+
+
+def seasonal_average(spark: SparkSession, data_dir: str, regions: Sequence[str] | None = None,
+                     years: Sequence[int] | None = None, lang: str = "en", lake_path: str | None = None) -> DataFrame:
+    """Mean quarterly sales per region and quarter in long form."""
+    return reports.seasonal_average(seasonal_patterns(spark, data_dir, lake_path), regions, years, lang)
+
+
+def outperforming_quarters(spark: SparkSession, data_dir: str, lake_path: str | None = None) -> DataFrame:
+    """How often and how far each quarter beats the year's average, per region."""
+    return reports.outperforming_quarters(seasonal_patterns(spark, data_dir, lake_path))
 
 
-def seasonal_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean quarterly sales per region and quarter in long form, English labels."""
-    return reports.seasonal_average(marts.seasonal_patterns(staged_from_lake(spark, data_dir)))
+def top_emerging_cities(spark: SparkSession, data_dir: str, regions: Sequence[str] | None = None,
+                        n: int = reports.TOP_N_DEFAULT, lang: str = "en", lake_path: str | None = None) -> DataFrame:
+    """The ``n`` best-ranked cities of the selected regions with their display names."""
+    growth = emerging_cities(spark, data_dir, lake_path)
+    return reports.top_emerging_cities(growth, ExtractTables(spark, data_dir).city_labels, regions, n, lang)
 
 
-def top_emerging_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 15 best-ranked cities over all regions, English display names."""
-    growth = marts.emerging_cities(staged_from_lake(spark, data_dir))
-    return reports.top_emerging_cities(growth, ExtractTables(spark, data_dir).city_labels)
+def deal_size_series(spark: SparkSession, data_dir: str, regions: Sequence[str] | None = None,
+                     lang: str = "en", lake_path: str | None = None) -> DataFrame:
+    """Quarterly deal-size series per class over the selected regions."""
+    return reports.deal_size_series(deal_size_trends(spark, data_dir, lake_path), regions, lang)
 
 
-def deal_size_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """National quarterly deal-size series per class over all regions."""
-    return reports.deal_size_series(marts.deal_size_trends(staged_from_lake(spark, data_dir)))
+def region_decision_brief(spark: SparkSession, data_dir: str, classification: str = "Residential",
+                          lake_path: str | None = None) -> DataFrame:
+    """When, where and what to buy in each region."""
+    m = _models(spark, data_dir, lake_path)
+    return reports.region_decision_brief(m["seasonal_patterns"], m["emerging_cities"], m["deal_size_trends"], classification)
 
 
-def market_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_kpis(spark: SparkSession, data_dir: str, lake_path: str | None = None) -> DataFrame:
     """Headline figures of the market report."""
-    m = _marts_from(staged_from_lake(spark, data_dir))
+    m = _models(spark, data_dir, lake_path)
     return reports.market_kpis(m["seasonal_patterns"], m["deal_size_trends"], m["emerging_cities"])
 
 
-def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_domains(spark: SparkSession, data_dir: str, lake_path: str | None = None) -> DataFrame:
     """Region and year choices for the report filters."""
-    return reports.filter_domains(marts.seasonal_patterns(staged_from_lake(spark, data_dir)))
+    return reports.filter_domains(seasonal_patterns(spark, data_dir, lake_path))
 
 
-def translate_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def translate_region(spark: SparkSession, data_dir: str, lake_path: str | None = None) -> DataFrame:
     """English -> Arabic region names of the seasonal mart."""
-    return reports.translate_region(marts.seasonal_patterns(staged_from_lake(spark, data_dir)))
+    return reports.translate_region(seasonal_patterns(spark, data_dir, lake_path))

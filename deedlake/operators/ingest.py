@@ -7,6 +7,7 @@ mapping (both bounded by a size check). There is no shuffle until the data is wr
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -25,6 +26,7 @@ from deedlake.schemas import (
     RAW_COLUMNS,
     SCAN_COLUMNS,
     STANDARD_TABLE_RENAMES,
+    UNKNOWN_REGION,
 )
 
 # Separators between city and district in the combined standard-layout column.
@@ -133,20 +135,22 @@ def city_district_columns(layout: Column) -> tuple[Column, Column]:
     return city, district
 
 
-def conform_schema(scan: DataFrame, source_files: DataFrame, mapping: DataFrame) -> DataFrame:
+def conform_schema(scan: DataFrame, source_files: DataFrame, mapping: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """All sales-file rows in the 14 clean columns, before invalid prices and areas are removed."""
-    return clean_bound_rows(_with_file_columns(scan, source_files), mapping)
+    return clean_bound_rows(_with_file_columns(scan, source_files), mapping, carried)
 
 
-def clean_bound_rows(bound: DataFrame, mapping: DataFrame) -> DataFrame:
+def clean_bound_rows(bound: DataFrame, mapping: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Apply every cleaning rule to scanned rows that carry their file's header columns.
 
+    The scan columns named in ``carried`` follow the clean ones as they are.
+
     The rules run as successive projections (bind, normalise text, parse, validate), so each
     parsed value is computed once even where a rule reads it several times.
     """
     standard = F.col("layout") == LAYOUT_STANDARD
     texts = bound.select(
-        "source_file", standard.alias("_std"), _has("city_district").alias("_has_cd"),
+        *carried, "source_file", standard.alias("_std"), _has("city_district").alias("_has_cd"),
         _bound("region_ar").alias("region_ar"),
         _bound("city_raw").alias("_city_raw"),
         _bound("city_district").alias("_city_district"),
@@ -159,6 +163,7 @@ def clean_bound_rows(bound: DataFrame, mapping: DataFrame) -> DataFrame:
         _bound("area").alias("_area"),
     )
     normal = texts.select(
+        *carried,
         "source_file", "_std", "_has_cd", "region_ar", "property_classification", "property_type",
         "_city_raw", "_district",
         F.split(F.col("_city_district"), CITY_DISTRICT_SEPARATOR, 2).alias("_parts"),
@@ -169,6 +174,7 @@ def clean_bound_rows(bound: DataFrame, mapping: DataFrame) -> DataFrame:
     )
     std, has_cd = F.col("_std"), F.col("_has_cd")
     parsed = normal.select(
+        *carried,
         "source_file", "region_ar", "property_classification", "property_type",
         F.when(std & has_cd, strip_text(F.get(F.col("_parts"), 0)))
          .when(std, F.col("_city_raw"))
@@ -182,6 +188,7 @@ def clean_bound_rows(bound: DataFrame, mapping: DataFrame) -> DataFrame:
         read_number(F.col("_area")).alias("_area"),
     )
     valid = parsed.select(
+        *carried,
         "source_file", "region_ar", "property_classification", "property_type", "city", "district",
         in_year_range(F.col("_date")).alias("date_gregorian"),
         count_or_default(F.col("_count")).alias("property_count"),
@@ -189,7 +196,7 @@ def clean_bound_rows(bound: DataFrame, mapping: DataFrame) -> DataFrame:
         finite(F.col("_area")).alias("area"),
     ).withColumns(calendar_keys(F.col("date_gregorian")))
     regions = canonicalize_region(valid, mapping)
-    return regions.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CLEAN_SCHEMA.fields])
+    return regions.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CLEAN_SCHEMA.fields], *carried)
 
 
 def is_valid_sale(price: Column | None = None, area: Column | None = None) -> Column:
@@ -239,6 +246,48 @@ def ingest_profile(clean: DataFrame) -> DataFrame:
     )
 
 
+def audit_deliveries(conformed: DataFrame, source_files: DataFrame) -> DataFrame:
+    """Per sales file: its rows read, rejected and kept, and how its kept rows fit the quarter it is named for.
+
+    A catalogued file without rows counts 0. Rows are counted by file and quarter first, so a large
+    file never gathers in one task.
+    """
+    kept = is_valid_sale()
+    counts = conformed.groupBy("source_file", "year_quarter").agg(
+        F.count("*").alias("rows"), F.count_if(kept).alias("kept"),
+        F.count_if(kept & (F.col("region_en") == UNKNOWN_REGION)).alias("unmapped"))
+    none = F.lit(0).cast("long")
+    listed = source_files.where(is_sales_file(F.col("file_name"))).select(
+        F.col("file_name").alias("source_file"), F.lit(None).cast("int").alias("year_quarter"),
+        none.alias("rows"), none.alias("kept"), none.alias("unmapped"))
+    named = F.regexp_replace(F.regexp_extract("source_file", "[0-9]{4}-Q[1-4]", 0), "-Q", "0").try_cast("int")
+    quarter = F.col("year_quarter")
+    dated = quarter.isNotNull() & (F.col("kept") > 0)
+    return counts.unionByName(listed).withColumn("named_year_quarter", named).groupBy("source_file", "named_year_quarter").agg(
+        F.sum("rows").alias("rows_read"), F.sum(F.col("rows") - F.col("kept")).alias("rows_rejected"),
+        F.sum("kept").alias("rows_kept"),
+        F.sum(F.when(quarter.isNull(), F.col("kept")).otherwise(0)).alias("undated_rows"),
+        F.sum("unmapped").alias("unmapped_rows"),
+        F.sum(F.when(quarter == F.col("named_year_quarter"), F.col("kept")).otherwise(0)).alias("matching_rows"),
+        F.max_by(quarter, F.when(dated, F.struct("kept", -quarter))).alias("main_year_quarter"))
+
+
+def duplicate_references(referenced: DataFrame) -> DataFrame:
+    """Transaction references that several clean sales share, with the files and values they span.
+
+    ``referenced`` holds clean sales with their transaction_ref. A sale's values are compared through
+    a digest of all clean columns but the file, which keeps the shuffled rows narrow.
+    """
+    values = F.struct(*[f.name for f in CLEAN_SCHEMA.fields if f.name != "source_file"])
+    digest = F.unhex(F.sha2(F.to_json(values, {"ignoreNullFields": "false"}), 256))
+    lines = referenced.where("transaction_ref is not null").groupBy(
+        "transaction_ref", "source_file", digest.alias("sale")).agg(F.count("*").alias("rows"))
+    return lines.groupBy("transaction_ref").agg(
+        F.sum("rows").alias("row_count"), F.count_distinct("source_file").alias("file_count"),
+        F.count_distinct("sale").alias("value_count"), F.sum(F.col("rows") - 1).alias("repeated_rows"),
+    ).where("row_count > 1")
+
+
 @dataclass
 class CleaningInputs:
     """The raw rows of both layouts, the file catalog and the validated region mapping."""
@@ -251,8 +300,8 @@ class CleaningInputs:
     def scan(self) -> DataFrame:
         return scan_sales_files(self.deed_rows, self.deed_rows_alt)
 
-    def conformed(self) -> DataFrame:
-        return conform_schema(self.scan(), self.source_files, self.mapping)
+    def conformed(self, carried: Sequence[str] = ()) -> DataFrame:
+        return conform_schema(self.scan(), self.source_files, self.mapping, carried)
 
 
 def split_city_district(scan: DataFrame, source_files: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedlake.functions.measures import (
@@ -37,6 +37,15 @@ def _typed(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def mart_order(mart: str) -> list[Column]:
+    """Sort order of a mart's rows."""
+    return {
+        "seasonal_patterns": [F.col("region_en"), F.col("year"), F.col("quarter"), F.asc_nulls_last("region_ar")],
+        "emerging_cities": [F.desc_nulls_last("transaction_cagr"), F.col("growth_rank")],
+        "deal_size_trends": [F.col("year_quarter"), F.col("classification_ar"), F.col("region_en"), F.asc_nulls_last("region_ar")],
+    }[mart]
+
+
 def stage_sales(clean: DataFrame) -> DataFrame:
     """Valid dated sales with class labels and price per m².
 
@@ -62,8 +71,7 @@ def seasonal_patterns(staged: DataFrame) -> DataFrame:
          total(F.col("price")).alias("total_value")],
         {"median_price": F.col("price"), "median_price_per_m2": F.col("price_per_m2")},
     ).withColumn("avg_deal_value", F.col("total_value") / F.col("transaction_count"))
-    return _typed(agg, SEASONAL_SCHEMA).orderBy(
-        "region_en", "year", "quarter", F.col("region_ar").asc_nulls_last())
+    return _typed(agg, SEASONAL_SCHEMA).orderBy(*mart_order("seasonal_patterns"))
 
 
 def yearly_city_stats(staged: DataFrame) -> DataFrame:
@@ -98,9 +106,9 @@ def district_activity(staged: DataFrame) -> DataFrame:
         {"median_price": F.col("price")})
 
 
-def city_year_range(yearly: DataFrame) -> DataFrame:
+def city_year_range(staged: DataFrame) -> DataFrame:
     """Per (city, region_en, region_ar): first and last year with sales and their distance."""
-    return yearly.groupBy(*CITY_KEYS).agg(
+    return staged.groupBy(*CITY_KEYS).agg(
         F.min("year").alias("base_year"), F.max("year").alias("latest_year"),
     ).withColumn("year_span", (F.col("latest_year") - F.col("base_year")).cast("int"))
 
@@ -137,7 +145,7 @@ def emerging_cities(staged: DataFrame, min_span: int = MIN_SPAN, min_base: int =
         "transaction_cagr": round_half_away(F.col("_tc"), 4),
         "value_cagr": round_half_away(F.col("_vc"), 4),
     })
-    return _typed(ranked, GROWTH_SCHEMA).orderBy(F.col("transaction_cagr").desc_nulls_last(), "growth_rank")
+    return _typed(ranked, GROWTH_SCHEMA).orderBy(*mart_order("emerging_cities"))
 
 
 def deal_size_trends(staged: DataFrame) -> DataFrame:
@@ -167,8 +175,24 @@ def deal_size_trends(staged: DataFrame) -> DataFrame:
         round_mean(F.col("_sum_area"), F.col("_more_area"), F.col("transaction_count"), 1).alias("avg_area"),
         round_mean(F.col("_sum_price"), F.col("_more_price"), F.lit(1), 0).alias("total_value"),
     )
-    return _typed(out, DEAL_SIZE_SCHEMA).orderBy(
-        "year_quarter", "classification_ar", "region_en", F.col("region_ar").asc_nulls_last())
+    return _typed(out, DEAL_SIZE_SCHEMA).orderBy(*mart_order("deal_size_trends"))
+
+
+def deal_size_changes(staged: DataFrame) -> DataFrame:
+    """Per known class and year: sales count, national medians, and their change from the year before.
+
+    The medians weigh every sale alike. A change is null if the class has no sales in the year before.
+    """
+    known = staged.where(F.col("property_classification").isin(list(CLASS_LABELS)))
+    measures = ["price", "area", "price_per_m2"]
+    yearly = aggregate_with_medians(
+        known, ["classification_en", "year"], [F.count(F.lit(1)).alias("transaction_count")],
+        {f"median_{m}": F.col(m) for m in measures})
+    by_year = Window.partitionBy("classification_en").orderBy("year")
+    follows = F.lag("year").over(by_year) == F.col("year") - 1
+    return yearly.select("*", *[
+        F.when(follows, F.try_divide(F.col(f"median_{m}"), F.lag(f"median_{m}").over(by_year)) - 1).alias(f"{m}_change")
+        for m in measures])
 
 
 # Rank accuracy of the approximate medians: rank error at most n / APPROX_ACCURACY.

@@ -110,6 +110,47 @@ def deal_size_series(deal_size: DataFrame, regions: Sequence[str] | None = None,
     ).orderBy("year_quarter", "classification_ar")
 
 
+def outperforming_quarters(seasonal: DataFrame) -> DataFrame:
+    """Per region and quarter: in how many years it beat the year's average quarter, and by how much on average.
+
+    Only quarters with sales enter a year's average, and every year weighs the same.
+    """
+    counts = seasonal.groupBy("region_en", "year", "quarter").agg(F.sum("transaction_count").alias("sales"))
+    year = Window.partitionBy("region_en", "year")
+    counts = counts.withColumns({"year_sales": F.sum("sales").over(year), "quarters": F.count("*").over(year)})
+    return counts.groupBy("region_en", "quarter").agg(
+        F.count("*").cast("int").alias("years_observed"),
+        F.count_if(F.col("sales") * F.col("quarters") > F.col("year_sales")).cast("int").alias("years_above"),
+        F.avg(F.col("sales") * F.col("quarters") / F.col("year_sales")).alias("seasonal_index"))
+
+
+def region_decision_brief(seasonal: DataFrame, growth: DataFrame, deal_size: DataFrame,
+                          classification: str = "Residential") -> DataFrame:
+    """Per region: its quiet and busy quarter, its fastest-growing city, and the latest deal sizes of a class.
+
+    Changes compare the latest quarter with the same quarter a year earlier.
+    """
+    average, quarter = F.col("avg_quarterly_transactions"), F.col("quarter")
+    brief = seasonal_average(seasonal).groupBy(F.col("region").alias("region_en")).agg(
+        F.min_by(quarter, F.struct(average, quarter)).alias("quiet_quarter"),
+        F.max_by(quarter, F.struct(average, -quarter)).alias("busy_quarter"))
+    cities = growth.groupBy("region_en").agg(
+        F.min_by("city", "growth_rank").alias("top_city"), F.min_by("transaction_cagr", "growth_rank").alias("top_city_cagr"))
+    series = deal_size.where(F.col("classification_en") == classification).groupBy("region_en", "year_quarter").agg(
+        F.median("median_price").alias("price"), F.median("median_area").alias("area"))
+    series = series.withColumn("latest", F.max("year_quarter").over(Window.partitionBy("region_en")))
+
+    def years_ago(measure: str, years: int) -> Column:
+        return F.max(F.when(F.col("year_quarter") == F.col("latest") - 100 * years, F.col(measure)))
+
+    sizes = series.groupBy("region_en").agg(
+        F.max("latest").alias("latest_year_quarter"),
+        years_ago("price", 0).alias("median_price"), years_ago("area", 0).alias("median_area"),
+        (F.try_divide(years_ago("price", 0), years_ago("price", 1)) - 1).alias("price_change"),
+        (F.try_divide(years_ago("area", 0), years_ago("area", 1)) - 1).alias("area_change"))
+    return brief.join(cities, "region_en", "left").join(sizes, "region_en", "left")
+
+
 def market_kpis(seasonal: DataFrame, deal_size: DataFrame, growth: DataFrame) -> DataFrame:
     """One row: transactions, total_value_bn (four known classes), regions and ranked cities.
 

@@ -48,6 +48,30 @@ def publish_models(spark: SparkSession, models: dict[str, DataFrame]) -> DataFra
     return out
 
 
+def rebuild(spark: SparkSession, clean: DataFrame, run_dir: str) -> tuple[list[dict], list[dict], list[dict]]:
+    """Build the marts from clean sales, check, publish and export them; returns checks, exports and relations.
+
+    Each mart is computed once and written under ``run_dir``. A failing check stops the run before
+    anything is published or exported.
+    """
+    staged = M.stage_sales(clean)
+    built = {name: materialize(spark, df, f"{run_dir}/marts/{name}") for name, df in build_marts(staged).items()}
+    models = {"stage_sales": staged, **built}
+    checks = enforce(quality_report(models))
+    relations = publish_models(spark, models).collect()
+    exports = export_marts_csv(spark, built, f"{run_dir}/export").collect()
+    return [r.asDict() for r in checks], [r.asDict() for r in exports], [r.asDict() for r in relations]
+
+
+def rebuild_summary(spark: SparkSession, checks: list[dict], exports: list[dict], relations: list[dict]) -> DataFrame:
+    """One row per published relation: its rows, passed checks and exported rows (null if not exported)."""
+    exported = {r["mart"]: r["data_rows"] for r in exports}
+    counts = {r["relation"]: r["row_count"] for r in relations}
+    rows = [(relation, counts[relation], sum(c["passed"] for c in checks if c["model"] == model), exported.get(model))
+            for model, relation in RELATION_NAMES.items()]
+    return spark.createDataFrame(rows, "relation string, row_count bigint, checks_passed int, exported_rows bigint")
+
+
 @dataclass
 class RefreshResult:
     lake_path: str
@@ -67,19 +91,8 @@ def full_refresh(spark: SparkSession, data_dir: str, run_dir: str) -> RefreshRes
     audit = run.audit()
     table = load_sales_warehouse(spark, run.lake_path, f"{run_dir}/warehouse")
     profile = ingest_profile(table).first().asDict()
-    staged = M.stage_sales(table)
-    built = {name: materialize(spark, df, f"{run_dir}/marts/{name}") for name, df in build_marts(staged).items()}
-    models = {"stage_sales": staged, **built}
-    checks = [r.asDict() for r in enforce(quality_report(models))]
-    relations = [r.asDict() for r in publish_models(spark, models).collect()]
-    ordered = {
-        "seasonal_patterns": built["seasonal_patterns"].orderBy("region_en", "year", "quarter", F.col("region_ar").asc_nulls_last()),
-        "emerging_cities": built["emerging_cities"].orderBy(F.col("transaction_cagr").desc_nulls_last(), "growth_rank"),
-        "deal_size_trends": built["deal_size_trends"].orderBy("year_quarter", "classification_ar", "region_en",
-                                                              F.col("region_ar").asc_nulls_last()),
-    }
-    exports = [r.asDict() for r in export_marts_csv(spark, ordered, f"{run_dir}/export").collect()]
-    return RefreshResult(run.lake_path, audit, profile, checks, exports, relations)
+    built = rebuild(spark, table, run_dir)
+    return RefreshResult(run.lake_path, audit, profile, *built)
 
 
 def refresh_summary(spark: SparkSession, result: RefreshResult) -> DataFrame:

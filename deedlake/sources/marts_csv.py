@@ -7,6 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedlake.operators.marts import mart_order
 from deedlake.schemas import MART_SCHEMAS
 
 # White space around values is kept: region names are compared exactly.
@@ -18,13 +19,12 @@ def mart_csv_path(out_dir: str, mart: str) -> str:
     return posixpath.join(out_dir, mart)
 
 
-def write_mart_csv(mart_df: DataFrame, path: str) -> None:
-    """Write one ordered mart as a single headed CSV file.
+def write_mart_csv(mart_df: DataFrame, path: str, mart: str) -> None:
+    """Write one mart as a single headed CSV file in mart order.
 
-    The mart is already sorted; ``coalesce(1)`` concatenates its sorted partitions in order
-    without another shuffle. Marts hold one row per group, so one file is bounded.
+    Marts hold one row per group, so one file is bounded.
     """
-    mart_df.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    mart_df.coalesce(1).sortWithinPartitions(*mart_order(mart)).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_mart_csv(spark: SparkSession, out_dir: str, mart: str = "seasonal_patterns") -> DataFrame:
@@ -38,7 +38,7 @@ def export_marts_csv(spark: SparkSession, marts: dict[str, DataFrame], out_dir:
     parts = []
     for name, df in marts.items():
         path = mart_csv_path(out_dir, name)
-        write_mart_csv(df, path)
+        write_mart_csv(df, path, name)
         back = spark.read.options(**CSV_OPTIONS).csv(path)
         header = F.array(*[F.lit(c) for c in back.columns])
         parts.append(back.agg(F.count(F.lit(1)).alias("data_rows"))

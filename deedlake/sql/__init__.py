@@ -211,6 +211,12 @@ REFERENCE_SQL_FILES = {
     "filter_domains": "filter_domains",
     "translate_region": "translate_region",
     "publish_models": "publish_models",
+    "audit_deliveries": "audit_deliveries",
+    "deal_size_changes": "deal_size_changes",
+    "outperforming_quarters": "outperforming_quarters",
+    "region_decision_brief": "region_decision_brief",
+    "rebuild_marts": "rebuild_marts",
+    "duplicate_references": "duplicate_references",
 }
 
 # Parameters the jobs use by default.

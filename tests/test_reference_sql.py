@@ -31,6 +31,12 @@ JOBS = {
     "top_emerging_cities": jobs.top_emerging_cities, "deal_size_series": jobs.deal_size_series,
     "market_kpis": jobs.market_kpis, "filter_domains": jobs.filter_domains,
     "translate_region": jobs.translate_region, "publish_models": jobs.publish_models,
+    "audit_deliveries": jobs.audit_deliveries,
+    "deal_size_changes": jobs.deal_size_changes,
+    "outperforming_quarters": jobs.outperforming_quarters,
+    "region_decision_brief": jobs.region_decision_brief,
+    "rebuild_marts": jobs.rebuild_marts,
+    "duplicate_references": jobs.duplicate_references,
 }
 
 

@@ -70,6 +70,6 @@ def test_csv_export_keeps_spaces_around_names(spark, tmp_path):
     df = spark.createDataFrame(rows, ["year", "quarter", "region_en", "region_ar", "transaction_count", "total_value",
                                                    "median_price", "median_price_per_m2", "avg_deal_value"])
     df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    marts_csv.write_mart_csv(df, marts_csv.mart_csv_path(str(tmp_path), "seasonal_patterns"))
+    marts_csv.write_mart_csv(df, marts_csv.mart_csv_path(str(tmp_path), "seasonal_patterns"), "seasonal_patterns")
     back = marts_csv.read_mart_csv(spark, str(tmp_path), "seasonal_patterns")
     assert sorted(r.region_en for r in back.collect()) == sorted([" X ", "X", "X\t"])
