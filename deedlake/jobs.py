@@ -4,8 +4,7 @@ Every job takes ``(spark, data_dir)``; ``data_dir`` holds the raw-row tables, th
 the lookups as Parquet. The ingest writes the clean table under the session's shared folder.
 
 Mart and report jobs also take ``lake_path``, a clean table that an ingest has written. Without one they
-start from the raw tables: jobs for a single mart clean just the columns they need and write no
-table, jobs that build all marts ingest first. Reports take the reader's selections; ``None`` selects all.
+ingest first. Reports take the reader's selections; ``None`` selects all.
 """
 
 from __future__ import annotations
@@ -87,20 +86,23 @@ def ingest(spark: SparkSession, data_dir: str, lake_path: str | None = None) ->
     return run
 
 
-def clean_sales(spark: SparkSession, data_dir: str, lake_path: str | None = None) -> DataFrame:
-    """The clean table at ``lake_path``, or clean sales straight from the raw tables."""
-    if lake_path:
-        return lake.read_sales_lake(spark, lake_path)
+def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean sales straight from the raw tables, for jobs that read them once."""
     return ing.clean_sales(cleaning_inputs(spark, data_dir).conformed())
 
 
 def staged_sales(spark: SparkSession, data_dir: str, lake_path: str | None = None) -> DataFrame:
-    return marts.stage_sales(clean_sales(spark, data_dir, lake_path))
+    """Staged sales of the clean table at ``lake_path``, or of one ingested now.
+
+    Marts read their input more than once, so writing the cleaned sales first is much faster than
+    cleaning them in every pass.
+    """
+    return marts.stage_sales(lake.read_sales_lake(spark, lake_path or ingest(spark, data_dir).lake_path))
 
 
 def _models(spark: SparkSession, data_dir: str, lake_path: str | None) -> dict[str, DataFrame]:
     """The staged table and the three marts, over one clean table."""
-    staged = staged_sales(spark, data_dir, lake_path or ingest(spark, data_dir).lake_path)
+    staged = staged_sales(spark, data_dir, lake_path)
     return {"stage_sales": staged, **refresh.build_marts(staged)}
 
 
