@@ -94,7 +94,7 @@ def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_sales(spark: SparkSession, data_dir: str, lake_path: str | None = None) -> DataFrame:
     """Staged sales of the clean table at ``lake_path``, or of one ingested now.
 
-    Marts read their input more than once, so writing the cleaned sales first is much faster than
+    Marts read their input more than once, so writing the cleaned sales first is faster than
     cleaning them in every pass.
     """
     return marts.stage_sales(lake.read_sales_lake(spark, lake_path or ingest(spark, data_dir).lake_path))
