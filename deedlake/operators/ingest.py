@@ -1,8 +1,8 @@
 """Cleaning the raw extract rows into the 14-column clean sales table.
 
 The whole chain is narrow: the raw rows are scanned once, every cleaning rule is a native column
-expression, and the only joins are broadcast lookups against the file catalog and the region
-mapping (both bounded by a size check). There is no shuffle until the data is written.
+expression, and the only joins are lookups in the file catalog and the region mapping, which the
+planner broadcasts as long as they are small. There is no shuffle until the data is written.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from deedlake.functions.dates import calendar_keys, in_year_range, read_date
 from deedlake.functions.numbers import count_or_default, finite, numeric_text, read_number
 from deedlake.functions.text import null_tokens, strip_text
 from deedlake.operators.layout import file_columns, is_sales_file, layout_of
-from deedlake.operators.lookups import bounded_broadcast
 from deedlake.operators.regions import canonicalize_region
 from deedlake.schemas import (
     ALTERNATE_TABLE_RENAMES,
@@ -99,7 +98,7 @@ def bind_to_headers(scan: DataFrame, catalog_columns: DataFrame) -> DataFrame:
 
 
 def _with_file_columns(scan: DataFrame, source_files: DataFrame) -> DataFrame:
-    return bind_to_headers(scan, bounded_broadcast(header_columns(source_files)))
+    return bind_to_headers(scan, header_columns(source_files))
 
 
 def _has(name: str) -> Column:

@@ -6,37 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedlake.functions.text import strip_text
-from deedlake.operators.lookups import MAX_BROADCAST_ROWS
 from deedlake.schemas import UNKNOWN_REGION
+from deedlake.sources.steps import written
 
 
 class RegionMappingConflict(ValueError):
     """A region spelling or canonical name maps to more than one canonical pair."""
 
 
-def load_region_mapping(region_variants: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def load_region_mapping(region_variants: DataFrame) -> DataFrame:
     """One row per distinct variant: variant, canonical_ar, canonical_en.
 
     Identical repeated lines collapse. A variant listed with two different canonical pairs fails the
-    job and is named in the error. Values are used exactly as stored. The check and the size check
-    run in one job; a lookup proven to hold at most ``max_rows`` rows is returned as a small local
-    table.
+    job; the error names every such variant. Values are used exactly as stored. The mapping is written
+    once, so the planner knows its size when it chooses a join.
     """
-    mapping = region_variants.select("variant", "canonical_ar", "canonical_en").distinct()
-    none = F.lit(None).cast("string")
-    by_variant = (mapping.groupBy("variant").agg(F.count("*").alias("n")).where(F.col("n") > 1)
-                  .select(F.lit("variant").alias("kind"), F.col("variant").alias("name"),
-                          none.alias("ar"), none.alias("en")))
-    rows = mapping.select(F.lit("row").alias("kind"), F.col("variant").alias("name"),
-                          F.col("canonical_ar").alias("ar"), F.col("canonical_en").alias("en")).limit(max_rows + 1)
-    found = by_variant.unionByName(rows).collect()
-    bad = [(r.kind, r.name) for r in found if r.kind != "row"]
-    if bad:
-        raise RegionMappingConflict(f"conflicting region mapping: {bad}")
-    kept = [(r.name, r.ar, r.en) for r in found if r.kind == "row"]
-    if len(kept) > max_rows:
-        return mapping
-    return region_variants.sparkSession.createDataFrame(kept, mapping.schema)
+    mapping = written(region_variants.select("variant", "canonical_ar", "canonical_en").distinct().coalesce(1), "region-mapping")
+    _check_unique(mapping, "variant", "region spellings with several canonical names")
+    return mapping
+
+
+def _check_unique(df: DataFrame, column: str, problem: str) -> None:
+    repeated = [r[0] for r in df.groupBy(column).count().where("count > 1").orderBy(column).collect()]
+    if repeated:
+        raise RegionMappingConflict(f"{problem}: {repeated}")
 
 
 def canonicalize_region(df: DataFrame, mapping: DataFrame, region_col: str = "region_ar") -> DataFrame:
@@ -44,17 +37,12 @@ def canonicalize_region(df: DataFrame, mapping: DataFrame, region_col: str = "re
 
     The stripped text is looked up as a variant; a miss keeps the original unstripped text and
     null stays null. region_en is the English name of the canonical Arabic name, else 'Unknown'; an
-    Arabic name with several English ones fails the job and is named in the error. Both
-    lookups are broadcast after a check of the mapping's size.
+    Arabic name with several English ones fails the job and is named in the error.
     """
     variants = mapping.select(F.col("variant").alias("_rm_variant"), F.col("canonical_ar").alias("_rm_ar"))
     pairs = mapping.select(F.col("canonical_ar").alias("_rm_pair_ar"),
                            F.col("canonical_en").alias("_rm_pair_en")).distinct()
-    unclear = [r[0] for r in pairs.groupBy("_rm_pair_ar").count().where(F.col("count") > 1).collect()]
-    if unclear:
-        raise RegionMappingConflict(f"Arabic region names with several English names: {unclear}")
-    if mapping.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
-        variants, pairs = F.broadcast(variants), F.broadcast(pairs)
+    _check_unique(pairs, "_rm_pair_ar", "Arabic region names with several English names")
     out = (
         df.withColumn("_rm_key", strip_text(F.col(region_col)))
         .join(variants, F.col("_rm_key") == F.col("_rm_variant"), "left")

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedlake.functions.dates import quarter_label
-from deedlake.operators.lookups import bounded_broadcast
 
 LANGS = ("en", "ar")
 TOP_N_DEFAULT = 15
@@ -76,7 +75,7 @@ def top_emerging_cities(growth: DataFrame, city_labels: DataFrame, regions: Sequ
         raise ValueError(f"n must be between {lo} and {hi}, got {n}")
     _check_lang(lang)
     top = select_rows(growth, "region_en", regions).orderBy("growth_rank").limit(n)
-    labels = bounded_broadcast(city_labels.select(F.col("city_ar").alias("_cl_city"), F.col("city_en").alias("_cl_en")))
+    labels = city_labels.select(F.col("city_ar").alias("_cl_city"), F.col("city_en").alias("_cl_en"))
     joined = top.join(labels, F.col("city") == F.col("_cl_city"), "left")
     display = F.coalesce(F.col("_cl_en"), F.col("city")) if lang == "en" else F.col("city")
     return joined.select(
@@ -201,7 +200,7 @@ def translate_labels(df: DataFrame, column: str, pairs: DataFrame, to: str = "ar
     """
     src, dst = ("region_en", "region_ar") if to == "ar" else ("region_ar", "region_en")
     lookup = pairs.where(F.col(src).isNotNull()).groupBy(src).agg(F.min(dst).alias("_tl_dst"))
-    lookup = bounded_broadcast(lookup.withColumnRenamed(src, "_tl_src"))
+    lookup = lookup.withColumnRenamed(src, "_tl_src")
     return (df.join(lookup, F.col(column) == F.col("_tl_src"), "left")
             .withColumn(column, F.coalesce(F.col("_tl_dst"), F.col(column)))
             .drop("_tl_src", "_tl_dst"))

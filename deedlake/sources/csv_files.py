@@ -77,27 +77,28 @@ def _schema_for(layout: str, header: tuple[str, ...]) -> tuple[T.StructType, dic
     return T.StructType(fields), names
 
 
-def _delivered_name(names: list[str]) -> F.Column:
+def _delivered_name(names: list[str], prefix: str) -> F.Column:
     """The delivered file a row came from: the file itself, or the folder holding its parts."""
     path = F.col("_metadata.file_path")
     parts = F.split(path, "/")
     own, parent = F.element_at(parts, -1), F.element_at(parts, -2)
-    return F.when(own.isin(names), own).otherwise(parent)
+    name = F.when(own.isin([prefix + n for n in names]), own).otherwise(parent)
+    return F.substring(name, len(prefix) + 1, 1 << 30)
 
 
-def read_sales_csv(spark: SparkSession, catalog: DataFrame, base_dir: str) -> DataFrame:
+def read_sales_csv(spark: SparkSession, catalog: DataFrame, base_dir: str, prefix: str = "") -> DataFrame:
     """Every row of the catalogued sales files under ``base_dir`` in the scan shape.
 
-    A delivered file is ``<base_dir>/<file_name>``: either the CSV file itself or a folder of
-    CSV part files (as Spark writes them).
+    A delivered file is ``<base_dir>/<prefix><file_name>``: either the CSV file itself or a folder of
+    CSV part files, as Spark writes them (with a prefix like ``file=`` if it partitioned them by file).
     """
     parts = []
     for (layout, header), files in sorted(header_groups(catalog).items()):
         schema, names = _schema_for(layout, header)
-        paths = [posixpath.join(base_dir, f) for f in sorted(files)]
+        paths = [posixpath.join(base_dir, prefix + f) for f in sorted(files)]
         df = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(paths)
         present = {v: k for k, v in names.items()}
-        cols = [_delivered_name(sorted(files)).alias("source_file"), F.lit(layout).alias("layout")]
+        cols = [_delivered_name(sorted(files), prefix).alias("source_file"), F.lit(layout).alias("layout")]
         cols += [null_tokens(F.col(present[c])).alias(c) if c in present else F.lit(None).cast("string").alias(c)
                  for c in RAW_COLUMNS]
         parts.append(df.select(*cols))

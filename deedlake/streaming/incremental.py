@@ -1,74 +1,60 @@
-"""Incremental ingest: clean the rows of each delivered file as its catalog entry lands.
+"""Incremental ingest: clean the rows of each delivered file as they land.
 
-The stream source is the file catalog: each landed catalog row announces one delivered file with
-its header. Every micro-batch joins the newly announced sales files with the stored raw rows
-(a stream-static join), binds them to their own headers, cleans them with exactly the batch
-rules and appends them to the lake, partitioned by year_quarter, through the Parquet file sink.
+Delivered rows land as Parquet files, one folder per layout. The stream reads every landed file once,
+cleans its rows with exactly the batch rules and appends them to the lake, partitioned by
+year_quarter, so a run's work follows what is new and not what was ingested before.
 
-Progress lives in the checkpoint folder: the source remembers which catalog files it has read and
-the sink commits each batch's files in its metadata log, so a stop and restart neither loses nor
-repeats a delivered file. A file that lands late is simply cleaned when it lands; its rows go to
-the quarter partitions of their own deal dates. Index files are not sales files and add nothing.
-
-When the raw rows are stored partitioned by their delivered file (one folder per file, as files
-land), the join's file filter prunes the scan to the newly announced files.
+Progress lives in the checkpoint folder: the source remembers which files it has read and the sink
+commits each batch's files in its metadata log, so a stop and restart neither loses nor repeats a
+file. A file that lands late is cleaned when it lands; its rows go to the quarters of their own deal
+dates. Rows of index files add nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from deedlake.operators import ingest as ing
-from deedlake.operators.layout import is_sales_file
-from deedlake.schemas import ALTERNATE_TABLE_RENAMES, SOURCE_FILES_SCHEMA, STANDARD_TABLE_RENAMES
+from deedlake.schemas import ALTERNATE_TABLE_RENAMES, STANDARD_TABLE_RENAMES
 from deedlake.sources.lake import PARTITION_COLUMN
 
-# Catalog files read per micro-batch.
-MAX_CATALOG_FILES_PER_TRIGGER = 8
+# The source remembers a read file this long after newer ones: for as long as the stream lives.
+REMEMBERED = "36500d"
+
 
+def landed_rows(spark: SparkSession, landing_dir: str, schema: StructType, max_files_per_trigger: int = 1000) -> DataFrame:
+    """The rows landing under ``landing_dir`` as a stream, oldest file first.
 
-def catalog_stream(spark: SparkSession, landing_dir: str,
-                   max_files_per_trigger: int = MAX_CATALOG_FILES_PER_TRIGGER) -> DataFrame:
-    """The landed file-catalog rows as a stream, oldest landing first."""
-    return (spark.readStream.schema(SOURCE_FILES_SCHEMA)
+    A path is read once: a file delivered again under its old path adds nothing.
+    """
+    return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("latestFirst", "false")
+            .option("maxFileAge", REMEMBERED)
             .parquet(landing_dir))
 
 
-def clean_sales_stream(catalog: DataFrame, deed_rows: DataFrame, deed_rows_alt: DataFrame,
+def clean_sales_stream(deed_rows: DataFrame, deed_rows_alt: DataFrame, source_files: DataFrame,
                        mapping: DataFrame) -> DataFrame:
-    """Clean sales of the sales files announced on ``catalog`` (a streaming DataFrame).
+    """Clean sales of the landing rows of both layouts.
 
-    The header columns are derived on the stream side from each announced file's own header, so
-    the rows are bound exactly as in the batch ingest; only valid prices and areas are kept.
+    ``source_files`` is the catalog of delivered files as it is when the stream starts; it must list a
+    file by the time its rows land.
     """
-    # A file announced twice is cleaned once: the stream remembers announced names (one small
-    # state row per delivered file).
-    first_time = catalog.where(is_sales_file(F.col("file_name"))).dropDuplicates(["file_name"])
-    announced = ing.header_columns(first_time)
-    # The raw rows are joined as stored: each micro-batch keeps only the announced files' rows,
-    # so nothing is redistributed before the join.
-    raw = ing.scan_raw_table(deed_rows, STANDARD_TABLE_RENAMES, spread_input=False).unionByName(
+    scan = ing.scan_raw_table(deed_rows, STANDARD_TABLE_RENAMES, spread_input=False).unionByName(
         ing.scan_raw_table(deed_rows_alt, ALTERNATE_TABLE_RENAMES, spread_input=False))
-    bound = raw.join(announced, F.col("source_file") == F.col("_fc_file"), "inner").drop("_fc_file")
-    return ing.clean_sales(ing.clean_bound_rows(bound, mapping))
+    return ing.clean_sales(ing.conform_schema(scan, source_files, mapping))
 
 
-def start_incremental_ingest(clean_stream: DataFrame, lake_path: str, checkpoint_dir: str,
-                             available_now: bool = True, query_name: str | None = None) -> StreamingQuery:
-    """Append the cleaned stream to the lake (Parquet, partitioned by year_quarter).
+def start_incremental_ingest(clean_stream: DataFrame, lake_path: str, checkpoint_dir: str) -> StreamingQuery:
+    """Append everything that has landed since the last run to the lake, then stop.
 
-    ``available_now`` processes everything landed so far and stops; otherwise the query keeps
-    running and picks up new landings as they come.
+    Start it again, with the catalog read anew, whenever files have landed.
     """
-    writer = (clean_stream.writeStream.format("parquet")
-              .partitionBy(PARTITION_COLUMN)
-              .option("checkpointLocation", checkpoint_dir)
-              .outputMode("append"))
-    if query_name:
-        writer = writer.queryName(query_name)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(lake_path)
+    return (clean_stream.writeStream.format("parquet")
+            .partitionBy(PARTITION_COLUMN)
+            .option("checkpointLocation", checkpoint_dir)
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start(lake_path))

@@ -1,17 +1,14 @@
 """The seasonal mart kept current while clean sales arrive.
 
-The stream source is the lake written by the incremental ingest: the Parquet file source reads
-the sink's metadata log, so it sees each committed file exactly once. Rows are staged as in the
-batch job and aggregated per (year, quarter, region_en, region_ar) with Spark's stateful
-streaming aggregation. No watermark is set: every group's state is kept, so a row dated in a
-quarter reported long ago, such as one from a file delivered a year late, still updates its
-group. The state store is checkpointed, so a restart resumes without losing or double-counting.
-
-Each trigger publishes the complete mart through ``foreachBatch``, overwriting the mart table, so
-readers always see a whole, current mart.
-
-The exact medians are part of the aggregation state: each group's state holds the distinct
-values seen so far, which is what an exact median over all rows requires.
+The stream source is the lake that the incremental ingest writes; its metadata log shows each
+committed file exactly once. A batch only tells which quarters have new rows. Those quarters are read
+from the lake and computed as in the batch job, exact medians included; the others are taken over
+from the mart's current version. So no group's values are held in streaming state, and a row of a
+file delivered a year late updates its group like any other.
+
+Each batch writes a new version of the mart and then makes it current, so readers always find a whole
+mart. A batch that is repeated after a failure computes the same quarters again and counts nothing
+twice.
 """
 
 from __future__ import annotations
@@ -20,41 +17,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from deedlake.functions.measures import total
-from deedlake.operators.marts import SEASONAL_KEYS, stage_sales
+from deedlake.operators.marts import mart_order, seasonal_patterns, stage_sales
 from deedlake.schemas import CLEAN_SCHEMA, SEASONAL_SCHEMA
+from deedlake.sources.lake import PARTITION_COLUMN, read_sales_lake
+from deedlake.sources.steps import current_version, new_version, publish_version
 
 
-def clean_rows_stream(spark: SparkSession, lake_path: str) -> DataFrame:
-    """The lake's committed clean rows as a stream."""
-    return spark.readStream.schema(CLEAN_SCHEMA).parquet(lake_path)
+def read_seasonal_mart(spark: SparkSession, mart_path: str) -> DataFrame:
+    """The current version of the mart at ``mart_path``; empty before the first one."""
+    version = current_version(spark, mart_path)
+    if version is None:
+        return spark.createDataFrame([], SEASONAL_SCHEMA)
+    return spark.read.schema(SEASONAL_SCHEMA).parquet(version).orderBy(*mart_order("seasonal_patterns"))
 
 
-def seasonal_aggregate(clean_stream: DataFrame) -> DataFrame:
-    """Streaming seasonal mart over a stream of clean rows (no watermark: late rows always count)."""
-    staged = stage_sales(clean_stream)
-    agg = staged.groupBy(*SEASONAL_KEYS).agg(
-        F.count(F.lit(1)).alias("transaction_count"),
-        total(F.col("price")).alias("total_value"),
-        F.median("price").alias("median_price"),
-        F.median("price_per_m2").alias("median_price_per_m2"),
-    ).withColumn("avg_deal_value", F.col("total_value") / F.col("transaction_count"))
-    return agg.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SEASONAL_SCHEMA.fields])
+def refresh_quarters(spark: SparkSession, lake_path: str, mart_path: str, year_quarters: list[int]) -> None:
+    """Compute the groups of ``year_quarters`` from the lake and publish the mart with them."""
+    touched = read_sales_lake(spark, lake_path).where(F.col(PARTITION_COLUMN).isin(year_quarters))
+    kept = read_seasonal_mart(spark, mart_path).where(~(F.col("year") * 100 + F.col("quarter")).isin(year_quarters))
+    version = new_version(mart_path)
+    kept.unionByName(seasonal_patterns(stage_sales(touched))).write.parquet(version)
+    publish_version(spark, mart_path, version)
 
 
-def start_seasonal_stream(mart_stream: DataFrame, mart_path: str, checkpoint_dir: str,
+def start_seasonal_stream(spark: SparkSession, lake_path: str, mart_path: str, checkpoint_dir: str,
                           available_now: bool = True) -> StreamingQuery:
-    """Publish the complete mart on every trigger by overwriting ``mart_path``."""
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(mart_path)
-
-    writer = (mart_stream.writeStream.outputMode("complete")
+    """Bring the mart at ``mart_path`` up to date with the lake; unless ``available_now``, keep doing so."""
+    def refresh(batch: DataFrame, _batch_id: int) -> None:
+        dated = batch.where(F.col(PARTITION_COLUMN).isNotNull())
+        year_quarters = [row[0] for row in dated.select(PARTITION_COLUMN).distinct().collect()]
+        if year_quarters:
+            refresh_quarters(spark, lake_path, mart_path, year_quarters)
+
+    writer = (spark.readStream.schema(CLEAN_SCHEMA).parquet(lake_path).writeStream
               .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(publish))
+              .foreachBatch(refresh))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-
-
-def read_seasonal_mart(spark: SparkSession, mart_path: str) -> DataFrame:
-    return spark.read.schema(SEASONAL_SCHEMA).parquet(mart_path).orderBy(
-        "region_en", "year", "quarter", F.col("region_ar").asc_nulls_last())
