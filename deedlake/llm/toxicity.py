@@ -18,6 +18,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ CHAIN_DOCUMENTS = 1_000
 # clear a majority less likely than exp(-MIN_EVIDENCE).
 MIN_SHARE = 0.6
 MIN_EVIDENCE = 12.0
+# Hashes by which near copies among the training texts are told.
+COPY_HASHES = 16
 # Smaller feature weights are dropped from the trained chain.
 MIN_WEIGHT = 0.1
 # Words whose weight a task remembers, and words whose chains are worked through at once.
@@ -122,6 +125,27 @@ def document_evidence(p: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return rows
 
 
+def _without_copies(texts: list[str]) -> list[int]:
+    """Indexes of ``texts`` without near copies of earlier ones.
+
+    A near copy shares at least half of its smallest shingle hashes, under several orders of the
+    hashes, with one earlier text. Words that only a much copied text has would pass for evidence.
+    """
+    orders = np.random.default_rng(COPY_HASHES).integers(1 << 63, size=COPY_HASHES, dtype=np.uint64) | np.uint64(1)
+    kept, first = [], {}
+    for i, text in enumerate(texts):
+        words = text.split()
+        shingles = {" ".join(words[j:j + 3]) for j in range(max(1, len(words) - 2))}
+        hashes = np.array([xxhash.xxh64_intdigest(s.encode("utf-8", "replace")) for s in shingles], dtype=np.uint64)
+        least = list(enumerate(int((hashes * order).min()) for order in orders))
+        shared = Counter(first[key] for key in least if key in first)
+        if not shared or max(shared.values()) < COPY_HASHES / 2:
+            kept.append(i)
+            for key in least:
+                first.setdefault(key, i)
+    return kept
+
+
 def _label_features(words: list[set[str]], toxic: np.ndarray) -> set[str]:
     """Features that mark toxic words."""
     known = {w: word_features(w) for w in set().union(*words)}
@@ -178,8 +202,9 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, rounds: int = 30) -> np.ndarray:
 
 
 def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
-    """Fit chain and document model to ``texts`` with labels 0 or 1; repeated texts count once."""
-    rows = sorted(dict(zip(texts, toxic)).items(), key=lambda row: -row[1])
+    """Fit chain and document model to ``texts`` with labels 0 or 1; near copies count once."""
+    rows = [(texts[i], toxic[i]) for i in _without_copies(texts)]
+    rows.sort(key=lambda row: -row[1])
     texts, labels = [t for t, _ in rows], np.array([bool(label) for _, label in rows])
     markers = _label_features([set(t.split()) for t in texts], labels)
     chosen = texts[:CHAIN_DOCUMENTS // 2] + texts[CHAIN_DOCUMENTS // 2:][-(CHAIN_DOCUMENTS // 2):]
