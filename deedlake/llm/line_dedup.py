@@ -4,6 +4,10 @@ Every line is reduced to a hash. HyperLogLog sketches of the sites that show a l
 lines are aggregated, so no line's sites gather in one place. Lines whose estimate is near the
 threshold get an exact distinct count. A line shown by enough sites is boilerplate: it stays in the
 document with the smallest id and goes everywhere else.
+
+Short lines meet by chance, long ones do not: a long line on two sites is a repeated passage and goes
+in the same way. Only a document that repeats the rest of the passage's first document as well keeps
+it. That is a copy of the whole document, of which nothing but scraps would be left.
 """
 
 from __future__ import annotations
@@ -11,9 +15,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedlake.llm.text import stage
+from deedlake.llm.text import stage, word_count
 
 MIN_SITES = 8
+# Lines of at least this many words are passages, shared once two sites show them.
+PASSAGE_WORDS = 50
+# Words at either end of a line by which an edited copy of it is known.
+END_WORDS = 3
 # Relative standard error of the sketches; estimates within three of them are counted exactly.
 SKETCH_ERROR = 0.1
 
@@ -35,8 +43,37 @@ def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
         spread.join(counted, "line").select("line", "first_doc"))
 
 
+def _ends(line: Column) -> Column:
+    """Hashes of the first and the last words of ``line``."""
+    return F.array(F.hash(F.lit("first"), F.substring_index(line, " ", END_WORDS)),
+                   F.hash(F.lit("last"), F.substring_index(line, " ", -END_WORDS)))
+
+
+def repeated_passages(lines: DataFrame, common: DataFrame) -> DataFrame:
+    """Places (doc_id, text_hash, at) of ``lines`` where a passage goes that two sites or more show.
+
+    ``common`` has the lines that go everywhere (common_line). A passage stays in the document with
+    the smallest id, and in those of which at least half of the other text is known from that one.
+    """
+    common = common.select(F.col("common_line").alias("line"))
+    passages = lines.where("passage").groupBy("line").agg(
+        F.min("site").alias("site"), F.max("site").alias("other_site"), F.min("doc_id").alias("first_doc"))
+    passages = stage(passages.where("site != other_site").select("line", "first_doc").join(common, "line", "left_anti"), "passages")
+    repeats = stage(lines.where("passage").join(passages, "line").where(~F.col("doc_id").eqNullSafe(F.col("first_doc"))).select(
+        "doc_id", "text_hash", "at", "line", "first_doc"), "repeated-passages")
+    pairs = repeats.select("text_hash", "first_doc").distinct()
+    held = repeats.select("text_hash", "first_doc", "line").distinct()
+    rest = lines.select("text_hash", "line", "chars", "ends").join(pairs, "text_hash").join(common, "line", "left_anti").join(
+        held, ["text_hash", "first_doc", "line"], "left_anti").select("text_hash", "first_doc", "chars", F.explode("ends").alias("end"))
+    known = lines.join(repeats.select(F.col("first_doc").alias("doc_id")).distinct(), "doc_id").select(
+        F.col("doc_id").alias("first_doc"), F.explode("ends").alias("end")).distinct().withColumn("known", F.lit(1))
+    copies = rest.join(known, ["first_doc", "end"], "left").groupBy("text_hash", "first_doc").agg(
+        F.sum(F.col("chars") * F.coalesce("known", F.lit(0))).alias("known"), F.sum("chars").alias("all")).where("2 * known >= all")
+    return repeats.join(copies, ["text_hash", "first_doc"], "left_anti").select("doc_id", "text_hash", "at")
+
+
 def dedup_lines(docs: DataFrame, site_column: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
-    """``docs`` (doc_id, text and more) without the boilerplate lines that another document keeps.
+    """``docs`` (doc_id, text and more) without the boilerplate lines and repeated passages that another document keeps.
 
     Lines end at line feeds and are compared without the spaces around them; blank lines always stay.
     A null site counts as none. Adds ``removed_lines`` (0 for untouched and null texts); a text of
@@ -46,10 +83,13 @@ def dedup_lines(docs: DataFrame, site_column: str = "source", min_sites: int = M
     text_hash = F.xxhash64("text")
     split = docs.select("doc_id", F.col(site_column).alias("site"), text_hash.alias("text_hash"),
                         F.posexplode(_lines(F.col("text"))).alias("at", "content"))
-    lines = stage(split.where(F.trim("content") != "").select(
-        "doc_id", "site", "text_hash", "at", F.xxhash64(F.trim("content")).alias("line")), "lines")
+    content = F.trim("content")
+    lines = stage(split.where(content != "").select(
+        "doc_id", "site", "text_hash", "at", F.xxhash64(content).alias("line"), F.length(content).alias("chars"),
+        (word_count(content) >= PASSAGE_WORDS).alias("passage"), _ends(content).alias("ends")), "lines")
     common = stage(boilerplate_lines(lines, min_sites).withColumnRenamed("line", "common_line"), "boilerplate")
     gone = lines.join(common, F.col("line") == F.col("common_line")).where(~F.col("doc_id").eqNullSafe(F.col("first_doc")))
+    gone = gone.select("doc_id", "text_hash", "at").unionByName(repeated_passages(lines, common))
     gone = gone.groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("gone")).alias("g")
     rows = docs.select(F.struct("*").alias("document"), text_hash.alias("text_hash")).alias("d")
     rows = rows.join(gone, F.col("document.doc_id").eqNullSafe(F.col("g.doc_id")) & (F.col("d.text_hash") == F.col("g.text_hash")), "left")
