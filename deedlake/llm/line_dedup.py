@@ -1,8 +1,8 @@
 """Line deduplication by distinct-site spread: find lines that many sites share and keep one copy.
 
 Every line is reduced to a hash. HyperLogLog sketches of the sites that show a line merge while the
-lines are aggregated, so no line's sites gather in one place. Lines whose estimate is near the
-threshold get an exact distinct count. A line shown by enough sites is boilerplate: it stays in the
+lines are aggregated, so no line's sites gather in one place. Lines whose estimate is not clearly
+above the threshold get an exact distinct count. A line shown by enough sites is boilerplate: it stays in the
 document with the smallest id and goes everywhere else.
 
 Short lines meet by chance, long ones do not: a long line on two sites is a repeated passage and goes
@@ -22,7 +22,7 @@ MIN_SITES = 8
 PASSAGE_WORDS = 50
 # Words at either end of a line by which an edited copy of it is known.
 END_WORDS = 3
-# Relative standard error of the sketches; estimates within three of them are counted exactly.
+# Relative standard error of the sketches; only estimates over three of them above the threshold do without an exact count.
 SKETCH_ERROR = 0.1
 
 
@@ -34,7 +34,7 @@ def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
     """Hashes of ``lines`` (line, site, doc_id) on at least ``min_sites`` sites, with the smallest doc_id that shows each."""
     spread = stage(lines.groupBy("line").agg(
         F.approx_count_distinct("site", SKETCH_ERROR).alias("sites"), F.min("doc_id").alias("first_doc"),
-        F.count("*").alias("rows")).where((F.col("rows") >= min_sites) & (F.col("sites") >= min_sites * (1 - 3 * SKETCH_ERROR))), "spread-lines")
+        F.count("*").alias("rows")).where(F.col("rows") >= min_sites), "spread-lines")
     surely = F.col("sites") > min_sites * (1 + 3 * SKETCH_ERROR)
     near = spread.where(~surely).select(F.col("line").alias("near_line"))
     counted = lines.join(near, F.col("line") == F.col("near_line")).select("line", "site").distinct()
