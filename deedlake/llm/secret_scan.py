@@ -3,8 +3,9 @@
 Long unbroken strings are read in the smallest encoding that holds all their characters. Three tests
 measure how far a string is from uniform noise in that encoding: chi-squared over the alphabet, runs
 above and below its middle, and correlation of neighbours. Ordinary writing of the same encoding and
-length is simulated to learn how often it comes that close to noise. The cut-off for each encoding
-and length band is then set over the whole corpus, so that ordinary strings make up at most a given
+length is simulated to learn how often it comes that close to noise; a tail fitted to the closest
+ones gives chances too small to simulate. The cut-off for each encoding and length band is then set
+over the whole corpus, so that ordinary strings make up at most a given
 share of the strings reported.
 """
 
@@ -41,8 +42,10 @@ ENCODINGS = {
 LETTER_PERCENT = [8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.15, 0.77, 4.0, 2.4, 6.7, 7.5, 1.9, 0.095, 6.0, 6.3, 9.1, 2.8, 0.98, 2.4, 0.15, 2.0, 0.074]
 LENGTHS = (20, 24, 32, 48, 64, 96, 128)
 SIMULATED = 2_000
+# Share of the simulated strings, those closest to noise, to which the tail is fitted.
+TAIL = 0.1
 # Chances at which cut-offs are considered, and the accepted share of ordinary strings among those reported.
-LEVELS = (0.0005, 0.001, 0.002, 0.005, 0.01, 0.02, 0.05)
+LEVELS = (1e-9, 1e-8, 1e-7, 1e-6, 1e-5, 1e-4, 0.0005, 0.001, 0.002, 0.005, 0.01, 0.02, 0.05)
 FALSE_SHARE = 0.05
 SPAN_TYPE = "array<struct<start:int,kind:int,end:int,family:int,level:int>>"
 
@@ -63,6 +66,7 @@ def distance_from_noise(symbols: np.ndarray, size: int) -> np.ndarray:
 
 
 _simulated: dict[tuple[str, int], np.ndarray] = {}
+_tails: dict[tuple[str, int], tuple[float, float]] = {}
 
 
 def ordinary_distances(encoding: str, length: int) -> np.ndarray:
@@ -91,6 +95,18 @@ def _simulate(encoding: str, length: int) -> np.ndarray:
     return np.sort(distance_from_noise(np.vectorize(position.__getitem__)(text), len(alphabet)))
 
 
+def ordinary_chance(encoding: str, length: int, distance: float) -> float:
+    """Chance that an ordinary string is within ``distance`` of noise; 1 if that is over ``TAIL``.
+
+    Near noise the chance falls with a power of the distance, which Hill's estimator finds.
+    """
+    if (encoding, length) not in _tails:
+        closest = ordinary_distances(encoding, length)[:int(SIMULATED * TAIL) + 1]
+        _tails[encoding, length] = closest[-1], 1 / np.log(closest[-1] / np.maximum(closest[:-1], 1e-9)).mean()
+    limit, power = _tails[encoding, length]
+    return TAIL * (distance / limit) ** power if distance <= limit else 1.0
+
+
 def judge_string(string: str) -> tuple[int, int] | None:
     """Family (encoding and length band) of ``string`` and the index in ``LEVELS`` of its chance among ordinary strings."""
     characters = set(string)
@@ -101,8 +117,7 @@ def judge_string(string: str) -> tuple[int, int] | None:
             band = max(i for i, n in enumerate(LENGTHS) if n <= len(string))
             distance = distance_from_noise(np.array([[alphabet.index(c) for c in string]]), len(alphabet))[0]
             # Longer strings differ more from noise if they are ordinary, so the band's shortest length errs to caution.
-            below = np.searchsorted(ordinary_distances(encoding, LENGTHS[band]), distance, side="right")
-            level = int(np.searchsorted(LEVELS, (below + 1) / (SIMULATED + 1) - 1e-12))
+            level = int(np.searchsorted(LEVELS, ordinary_chance(encoding, LENGTHS[band], distance)))
             return (number * len(LENGTHS) + band, level) if level < len(LEVELS) else None
     return None
 
