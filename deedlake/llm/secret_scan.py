@@ -29,6 +29,8 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 # A run of hexadecimal digits is matched whole, so its least length can stand in the pattern.
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _STRING = re.compile(r"[A-Za-z0-9+/_-]{20,}")
+# Parts of strings that mix the signs of two encodings, as paths do.
+_PARTS = [re.compile(p) for p in (r"[^/]{20,}", r"[^/+]{20,}", r"[^_-]{20,}")]
 MIN_ASSIGNED = 12
 MIN_ACCESS = 18
 
@@ -122,6 +124,21 @@ def judge_string(string: str) -> tuple[int, int] | None:
     return None
 
 
+def judge_parts(string: str) -> list[tuple[int, int, int, int]]:
+    """Start, end, family and level of ``string``, or of its parts if no encoding holds all its characters.
+
+    Of parts that overlap, the one least likely to be ordinary counts, then the one cut at slashes.
+    """
+    mixed = not set("+/").isdisjoint(string) and not set("_-").isdisjoint(string)
+    spans = dict.fromkeys(m.span() for p in _PARTS for m in p.finditer(string)) if mixed else [(0, len(string))]
+    judged = [(a, b, *found) for a, b in spans if (found := judge_string(string[a:b]))]
+    chosen = []
+    for part in sorted(judged, key=lambda p: p[3]):
+        if all(part[1] <= a or b <= part[0] for a, b, _, _ in chosen):
+            chosen.append(part)
+    return chosen
+
+
 def text_spans(text: str) -> list[tuple[int, int, int, int, int]]:
     """Spans of ``text``: start, kind, end, and for random strings family and level (else -1), in order."""
     found = []
@@ -133,9 +150,7 @@ def text_spans(text: str) -> list[tuple[int, int, int, int, int]]:
     known = list(found)
     for m in _STRING.finditer(text):
         if not any(a < m.end() and m.start() < b for a, _, b, _, _ in known):
-            judged = judge_string(m[0])
-            if judged:
-                found.append((m.start(), 3, m.end(), *judged))
+            found += [(m.start() + a, 3, m.start() + b, *judged) for a, b, *judged in judge_parts(m[0])]
     return sorted(found)
 
 
