@@ -2,8 +2,8 @@
 
 Every line is reduced to a hash. HyperLogLog sketches of the sites that show a line merge while the
 lines are aggregated, so no line's sites gather in one place. Lines whose estimate is not clearly
-above the threshold get an exact distinct count. A line shown by enough sites is boilerplate: it stays in the
-document with the smallest id and goes everywhere else.
+above the threshold get an exact distinct count. A line shown by enough sites is boilerplate: it
+stays in the document with the smallest id and goes everywhere else.
 
 Short lines meet by chance, long ones do not: a long line on two sites is a repeated passage and goes
 in the same way. Only a document that repeats the rest of the passage's first document as well keeps
