@@ -6,12 +6,16 @@ Every job takes ``(spark, data_dir)``; ``data_dir`` holds ``documents``, ``label
 
 from __future__ import annotations
 
+import hashlib
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedlake.llm import decontaminate, language_id, line_dedup, mixing, secret_scan, simhash, toxicity, url_filter, vector_search, warc
+from deedlake.llm import (decontaminate, importance, language_id, line_dedup, mixing, secret_scan, simhash, token_files, toxicity,
+                          url_filter, vector_codes, vector_search, warc)
+from deedlake.llm.text import stage
 from deedlake.session import shared_path
 
 # Verdict, host and path of the rules that pages are judged by.
@@ -104,9 +108,38 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def _whole_vectors(spark: SparkSession, data_dir: str, scale: int) -> DataFrame:
+    """The stored vectors without null or non-finite components, rounded down to whole multiples of 1 / ``scale``."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    return _table(spark, data_dir, "embeddings").where(F.col("embedding").isNotNull() & finite).select(
+        "vec_id", "label", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("v"))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five vectors with the highest inner product for every fiftieth vector, on a grid of 1/256."""
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    vectors = _table(spark, data_dir, "embeddings").where(F.col("embedding").isNotNull() & finite).select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("v"))
+    vectors = _whole_vectors(spark, data_dir, 256).drop("label")
     return vector_search.top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def compress_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte code of every vector on a grid of 1/1024, its error, its label's error and a digest of the codebooks."""
+    coded, books = vector_codes.learn_and_encode(_whole_vectors(spark, data_dir, 1024))
+    coded = stage(coded, "vector-codes")
+    labels = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def resample_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight, score and rank of every document in a draw of those that resemble the benchmark."""
+    drawn = importance.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def tokenize_documents(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from freshly written token files."""
+    folder = shared_path(spark, "token-files", uuid.uuid4().hex)
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_tokens(_table(spark, data_dir, "documents"), folder, tokenizer_file)
+    return token_files.read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 import uuid
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,3 +50,16 @@ def drawn(df: DataFrame, rows: int, *key: str) -> DataFrame:
     if total <= rows:
         return df
     return df.where(F.shiftrightunsigned(F.xxhash64(*key), 33) < int((1 << 31) * rows / total)).limit(2 * rows)
+
+
+def in_parts(texts: Iterable[str | None], chars: int) -> Iterator[list[str | None]]:
+    """``texts`` in order, in lists that end once they hold ``chars`` characters."""
+    part, size = [], 0
+    for text in texts:
+        part.append(text)
+        size += len(text or "")
+        if size >= chars:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
