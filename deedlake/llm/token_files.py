@@ -12,6 +12,7 @@ open only what it lists.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import math
 import os
@@ -27,18 +28,23 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from deedlake.llm.text import in_parts
+
 # Ids in a word and bits of each, by selector. Selector 0 marks an id that is kept apart.
 PACKINGS = [(1, 0), (120, 0), (60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15), (3, 20), (2, 30), (1, 60)]
 BLOCK_IDS = 1 << 16
+# The least id too wide for each selector, from selector 1 on.
+_LIMITS = np.array([1 << bits for _, bits in PACKINGS[1:]], np.uint64)
 MAGIC = b"TOKENS1\n"
 END_ID = 0
 # Text in a file; larger tables get larger files instead of more than MAX_FILES.
 FILE_BYTES = 32 << 20
 MAX_FILES = 50_000
-# Length beyond which a text is tokenised in pieces.
-PIECE_CHARS = 1 << 20
+# Characters of text tokenised together, and of pieces whose token ids a Python process remembers.
+BATCH_CHARS = 1 << 20
+KNOWN_CHARS = 16 << 20
 # A space between visible characters: byte-level vocabularies always start a new token there.
-_BREAK = re.compile(r"(?<=\S) (?=\S)")
+_BREAK = re.compile(r" (?<=\S )(?=\S)")
 MANIFEST_TYPE = "number int, file string, documents long, ids long, bytes long, sha256 string"
 TOKENS_TYPE = "doc_id long, start long, n_tokens long, ids binary"
 
@@ -46,23 +52,25 @@ TOKENS_TYPE = "doc_id long, start long, n_tokens long, ids binary"
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The words that hold ``ids`` (64-bit unsigned), and the ids kept apart."""
     n = len(ids)
-    at = np.arange(n)
-    selector, following = np.zeros(n, np.uint64), at + 1
+    at = np.arange(n, dtype=np.int32)
+    width = np.searchsorted(_LIMITS, ids, side="right").astype(np.uint8)
+    selector, following = np.zeros(n, np.uint8), at + 1
     for number in range(len(PACKINGS) - 1, 0, -1):  # from one wide id to many narrow ones
-        count, bits = PACKINGS[number]
-        next_wider = np.minimum.accumulate(np.where(ids >> np.uint64(bits) > 0, at, n)[::-1])[::-1]
-        end = np.minimum(at + count, n)
-        fits = next_wider >= end
-        selector[fits], following[fits] = number, end[fits]
+        wider = np.where(width >= number, at, np.int32(n))
+        end = np.minimum(at + PACKINGS[number][0], np.int32(n))
+        fits = np.minimum.accumulate(wider[::-1])[::-1] >= end
+        np.copyto(selector, np.uint8(number), where=fits)
+        np.copyto(following, end, where=fits)
     starts, jump, i = [], following.tolist(), 0
     while i < n:
         starts.append(i)
         i = jump[i]
     starts = np.array(starts, np.int64)
     chosen = selector[starts]
-    words, padded = chosen << np.uint64(60), np.concatenate([ids, np.zeros(PACKINGS[1][0], np.uint64)])
+    words = chosen.astype(np.uint64) << np.uint64(60)
+    padded = np.concatenate([ids, np.zeros(PACKINGS[1][0], ids.dtype)]).astype(np.uint64)
     for number in np.unique(chosen):
-        count, bits = PACKINGS[int(number)]
+        count, bits = PACKINGS[number]
         if bits:
             held = np.arange(count)
             mine = chosen == number
@@ -126,7 +134,7 @@ class _File:
 
     def _blocks(self, least: int) -> None:
         """Write whole blocks as long as at least ``least`` ids wait."""
-        ids = np.concatenate(self.waiting) if self.waiting else np.zeros(0, np.uint64)
+        ids = np.concatenate(self.waiting) if self.waiting else np.zeros(0, "<u4")
         while len(ids) >= least and len(ids):
             words, apart = pack(ids[:BLOCK_IDS])
             self.blocks.append((self.size, min(len(ids), BLOCK_IDS), len(words), len(apart)))
@@ -147,15 +155,6 @@ class _File:
                 "bytes": self.size, "sha256": self.hash.hexdigest()}
 
 
-def pieces(text: str, chars: int = PIECE_CHARS) -> Iterator[str]:
-    """``text`` cut at breaks between tokens into pieces of at least ``chars`` characters, but for the last."""
-    start = 0
-    while found := _BREAK.search(text, start + chars):
-        yield text[start:found.start()]
-        start = found.start()
-    yield text[start:]
-
-
 def load_tokenizer(path: str):
     """The tokenizer of a file. Names of special tokens that stand in a text are ordinary text."""
     from tokenizers import Tokenizer
@@ -166,9 +165,30 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
-def _token_ids(tokenizer, text: str, end_id: int) -> np.ndarray:
-    ids = [np.array(tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0].ids, np.uint64) for piece in pieces(text)]
-    return np.concatenate([*ids, [np.uint64(end_id)]])
+class PieceTokenizer:
+    """Tokenises texts piece by piece, cut where a token always starts, and remembers the ids of pieces seen before."""
+
+    def __init__(self, path: str):
+        self.tokenizer, self.known, self.chars = load_tokenizer(path), {}, 0
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of each text."""
+        if self.chars > KNOWN_CHARS:
+            self.known, self.chars = {}, 0
+        pieces = [_BREAK.split(text) for text in texts]
+        new = list({piece for _, *rest in pieces for piece in rest} - self.known.keys())
+        self.known.update(zip(new, self._encode([f" {piece}" for piece in new])))
+        self.chars += sum(map(len, new))
+        starts = self._encode([first for first, *_ in pieces])
+        return [np.frombuffer(start + b"".join(map(self.known.__getitem__, rest)), "<u4") for start, (_, *rest) in zip(starts, pieces)]
+
+
+@functools.cache
+def _piece_tokenizer(path: str) -> PieceTokenizer:
+    return PieceTokenizer(path)
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = END_ID, file_bytes: int = FILE_BYTES) -> DataFrame:
@@ -187,11 +207,12 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
     _open_folder(folder)[0].create_dir(_open_folder(folder)[1], recursive=True)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, out = load_tokenizer(tokenizer_file), None
+        tokenizer, out, end = _piece_tokenizer(tokenizer_file), None, np.array([end_id], "<u4")
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            texts = in_parts(batch["text"], BATCH_CHARS)
+            for doc_id, ids in zip(batch["doc_id"], (ids for part in texts for ids in tokenizer.ids(part))):
                 out = out or _File(folder, TaskContext.get().partitionId())
-                out.add(doc_id and int(doc_id), _token_ids(tokenizer, text, end_id))
+                out.add(doc_id and int(doc_id), np.concatenate([ids, end]))
         if out:
             yield pd.DataFrame([out.close()])
 

@@ -123,12 +123,15 @@ def test_packed_ids_come_back(top):
     assert len(token_files.pack(np.zeros(240, np.uint64))[0]) == 2
 
 
-def test_long_texts_tokenise_alike_in_pieces():
-    tokenizer = token_files.load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    text = "Some words,  two  spaces\n\n new line \t tab it's 1 234 éü   <|endoftext|> end. " * 20
-    assert len(list(token_files.pieces(text, 50))) > 10 and "".join(token_files.pieces(text, 50)) == text
-    whole = tokenizer.encode(text, add_special_tokens=False).ids
-    assert [i for p in token_files.pieces(text, 50) for i in tokenizer.encode(p, add_special_tokens=False).ids] == whole
+def test_texts_tokenise_alike_in_pieces(monkeypatch):
+    monkeypatch.setattr(token_files, "KNOWN_CHARS", 100)
+    tokenizer = token_files.PieceTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    signs = ["word", "it's", "'s", " ", "  ", "\n", "\n\n", "\t", "12", "²3", "é", "ü", "...", "<|endoftext|>", "\u00a0", "\x1c", "\u0301", "_", "日本", "😀"]
+    rng = np.random.default_rng(3)
+    texts = ["", " ", *("".join(rng.choice(signs + [" "] * 10, 40)) for _ in range(2_000))]
+    whole = tokenizer.tokenizer.encode_batch(texts, add_special_tokens=False)
+    got = [ids.tolist() for start in range(0, len(texts), 500) for ids in tokenizer.ids(texts[start:start + 500])]
+    assert got == [e.ids for e in whole]
 
 
 def test_token_files_hold_every_document_in_order(spark):
