@@ -14,17 +14,17 @@ import logging
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from deedlake import functions as fn
 from deedlake.operators import ingest as ing
 from deedlake.operators import layout, marts, quality, reports
-from deedlake.operators.regions import load_region_mapping, region_lookup_table
+from deedlake.operators.regions import load_region_mapping, read_region_variants, region_lookup_table
 from deedlake.plans import refresh
 from deedlake.schemas import ALTERNATE_TABLE_RENAMES, RELATION_NAMES
 from deedlake.session import shared_path
-from deedlake.sources import lake, marts_csv, steps, warehouse
+from deedlake.sources import csv_files, lake, marts_csv, steps, warehouse
 from deedlake.sources.tables import ExtractTables
 
 
@@ -64,28 +64,70 @@ class IngestRun:
         return {"rows_read": read, "rows_rejected": rejected, "rows_kept": read - rejected}
 
 
+class FolderIngestRun(IngestRun):
+    """Result of ingesting a folder of CSV files, with the records that differ from their headers."""
+
+    def __init__(self, spark: SparkSession, lake_path: str, observation, malformed: DataFrame):
+        super().__init__(spark, lake_path, observation)
+        self.malformed = malformed
+
+    def audit(self) -> dict[str, int]:
+        """Rows read, rejected and kept; and records that were left out, as they have too many cells, or lack some."""
+        cells = F.col("record_cells") - F.col("header_cells")
+        apart = self.malformed.agg(F.count_if(cells > 0).alias("records_left_out"), F.count_if(cells < 0).alias("records_cut_short"))
+        return super().audit() | apart.first().asDict()
+
+
 def clean_table_root(spark: SparkSession, data_dir: str) -> str:
     """Where the versions of the clean table of ``data_dir`` are kept."""
     return shared_path(spark, "clean-sales", hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16])
 
 
-def ingest(spark: SparkSession, data_dir: str, lake_path: str | None = None) -> IngestRun:
-    """Clean both layouts and write the clean table in one pass; log the rows read, rejected and kept.
+def _write_clean(spark: SparkSession, conformed: DataFrame, data_dir: str, lake_path: str | None) -> tuple[str, Observation]:
+    """Write the valid rows to ``lake_path``, or as the current version of the clean table of ``data_dir``.
 
-    Without ``lake_path`` this becomes the current version of the folder's clean table, in place of
-    the previous run's. Rows are counted during the write, so the audit costs no extra scan.
+    Rows are counted during the write, so the audit costs no extra scan.
     """
     root = None if lake_path else clean_table_root(spark, data_dir)
     path = lake_path or steps.new_version(root)
-    kept, obs = ing.observe_audit(cleaning_inputs(spark, data_dir).conformed())
+    kept, observation = ing.observe_audit(conformed)
     lake.write_sales_lake(kept, path)
     if root:
         steps.publish_version(spark, root, path)
-    run = IngestRun(spark, path, obs)
-    logger.info("clean sales of %s written to %s: %s", data_dir, path, run.audit())
+    return path, observation
+
+
+def ingest(spark: SparkSession, data_dir: str, lake_path: str | None = None) -> IngestRun:
+    """Clean both layouts and write the clean table in one pass; log the rows read, rejected and kept.
+
+    Without ``lake_path`` this becomes the current version of the folder's clean table, in place of
+    the previous run's.
+    """
+    run = IngestRun(spark, *_write_clean(spark, cleaning_inputs(spark, data_dir).conformed(), data_dir, lake_path))
+    logger.info("clean sales of %s written to %s: %s", data_dir, run.lake_path, run.audit())
     return run
 
 
+def ingest_csv_folder(spark: SparkSession, folder: str, mapping_file: str, lake_path: str | None = None) -> FolderIngestRun:
+    """Clean the sales files of a plain folder and write them as a clean table; log what was read and set aside.
+
+    Every file's own header names its columns. ``mapping_file`` is the region spelling lookup as a headed CSV file.
+    Without ``lake_path`` the table becomes the current version of the folder's clean table.
+    """
+    texts = csv_files.read_file_texts(spark, folder)
+    malformed = steps.written(csv_files.malformed_records(texts), "malformed-records")
+    mapping = load_region_mapping(read_region_variants(spark, mapping_file))
+    path, observation = _write_clean(spark, ing.clean_bound_rows(csv_files.scan_file_texts(texts), mapping), folder, lake_path)
+    run = FolderIngestRun(spark, path, observation, malformed)
+    logger.info("clean sales of %s written to %s: %s", folder, path, run.audit())
+    return run
+
+
+def malformed_csv_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of a folder's sales files that have more or fewer cells than their header."""
+    return csv_files.malformed_records(csv_files.read_file_texts(spark, folder))
+
+
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean sales straight from the raw tables, for jobs that read them once."""
     return ing.clean_sales(cleaning_inputs(spark, data_dir).conformed())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedlake.functions.text import strip_text
@@ -14,6 +14,14 @@ class RegionMappingConflict(ValueError):
     """A region spelling or canonical name maps to more than one canonical pair."""
 
 
+REGION_COLUMNS = ["canonical_ar", "canonical_en", "variant"]
+
+
+def read_region_variants(spark: SparkSession, path: str) -> DataFrame:
+    """The region spellings of a headed CSV file as three text columns, bound by name; repeats are kept."""
+    return spark.read.csv(path, header=True, escape='"', multiLine=True, inferSchema=False).select(*REGION_COLUMNS)
+
+
 def load_region_mapping(region_variants: DataFrame) -> DataFrame:
     """One row per distinct variant: variant, canonical_ar, canonical_en.
 

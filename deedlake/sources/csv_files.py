@@ -1,110 +1,93 @@
-"""Reading delivered CSV extracts as text.
+"""Reading delivered CSV files as text, each by its own header.
 
-A CSV reader binds columns by position, and the extracts' headers drift (columns are added,
-dropped and reordered between quarters). Files are therefore grouped by their distinct header
-and each group is read with its own all-string schema, named from the group's cleaned header
-cells. The groups are then unioned by name. The header list comes from the file catalog (one
-row per delivered file), which is metadata: collecting its distinct headers on the driver is
-bounded by the number of deliveries, not by rows.
+The extracts' headers drift: columns are added, dropped and reordered between quarters. Every file is read
+whole, and its first record names its columns, so no list of files or headers is needed beforehand and
+files of all headers go through one plan. A delivered file holds one quarter's extract; many files are read
+in parallel, one file by one task.
 
-The result has the shape of the scan (source_file, layout and the raw text columns, null tokens
-turned to null), so the cleaning that follows is the same for stored tables and CSV files.
+Files are split into records here, not by the line: a cell in double quotes may hold commas, line
+breaks and doubled quotes. Empty lines are no records. A record with fewer cells than its header lacks the
+last columns; one with more cannot be read safely and is left out. :func:`malformed_records` lists both.
+
+The result has the shape of the scan (source_file, layout and the raw text columns, null tokens turned to
+null) with the columns of the file's header, so the cleaning that follows is the same as for stored tables.
 """
 
 from __future__ import annotations
 
-import posixpath
-import re
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from deedlake.functions.text import BOM, null_tokens
-from deedlake.operators.layout import is_sales_file, layout_of
-from deedlake.schemas import (
-    ALTERNATE_LAYOUT_MARKER,
-    LAYOUT_ALTERNATE,
-    LAYOUT_HEADERS,
-    LAYOUT_STANDARD,
-    RAW_COLUMNS,
-    SALES_FILE_PREFIX,
-    SALES_FILE_SUFFIX,
-    SCAN_COLUMNS,
-)
-
-# Unicode white space as in WHITESPACE_CLASS, for Python's ``re`` (which spells NEL as \x85 and has
-# no \p{Z}: the space, line and paragraph separators are listed).
-_WS = "[\t\n\x0b\f\r\x85\u0020\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
-_EDGE_SPACE = re.compile(f"^{_WS}+|{_WS}+$")
-
-CSV_READ_OPTIONS = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"',
-                    "multiLine": "false", "mode": "PERMISSIVE", "enforceSchema": "true",
-                    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-
-
-def clean_header_text(cell: str) -> str:
-    """The driver-side twin of ``normalize_header``: strip Unicode white space, then drop BOMs."""
-    return _EDGE_SPACE.sub("", cell).replace(BOM, "")
-
-
-def layout_of_name(name: str) -> str | None:
-    """'standard' or 'alternate' for a sales-file name, None for any other file."""
-    if not (name.startswith(SALES_FILE_PREFIX) and name.endswith(SALES_FILE_SUFFIX)):
-        return None
-    return LAYOUT_ALTERNATE if ALTERNATE_LAYOUT_MARKER in name else LAYOUT_STANDARD
-
-
-def header_groups(catalog: DataFrame) -> dict[tuple[str, tuple[str, ...]], list[str]]:
-    """(layout, raw header) -> file names, for the sales files of a catalog."""
-    groups: dict[tuple[str, tuple[str, ...]], list[str]] = {}
-    rows = catalog.where(is_sales_file(F.col("file_name"))).select("file_name", "header").collect()
-    for r in rows:
-        layout = layout_of_name(r.file_name)
-        groups.setdefault((layout, tuple(r.header)), []).append(r.file_name)
-    return groups
-
-
-def _schema_for(layout: str, header: tuple[str, ...]) -> tuple[T.StructType, dict[str, str]]:
-    mapping = LAYOUT_HEADERS[layout]
-    fields, names = [], {}
-    for i, cell in enumerate(header):
-        field = f"_c{i}"
-        fields.append(T.StructField(field, T.StringType()))
-        name = mapping.get(clean_header_text(cell))
-        if name and name not in names.values():
-            names[field] = name
-    return T.StructType(fields), names
-
-
-def _delivered_name(names: list[str], prefix: str) -> F.Column:
-    """The delivered file a row came from: the file itself, or the folder holding its parts."""
-    path = F.col("_metadata.file_path")
-    parts = F.split(path, "/")
-    own, parent = F.element_at(parts, -1), F.element_at(parts, -2)
-    name = F.when(own.isin([prefix + n for n in names]), own).otherwise(parent)
-    return F.substring(name, len(prefix) + 1, 1 << 30)
-
-
-def read_sales_csv(spark: SparkSession, catalog: DataFrame, base_dir: str, prefix: str = "") -> DataFrame:
-    """Every row of the catalogued sales files under ``base_dir`` in the scan shape.
-
-    A delivered file is ``<base_dir>/<prefix><file_name>``: either the CSV file itself or a folder of
-    CSV part files, as Spark writes them (with a prefix like ``file=`` if it partitioned them by file).
+
+from deedlake.functions.text import normalize_header, null_tokens
+from deedlake.operators.layout import header_column_name, is_sales_file, layout_of
+from deedlake.schemas import RAW_COLUMNS, SALES_FILE_PREFIX, SALES_FILE_SUFFIX, SCAN_COLUMNS
+
+# A cell: in quotes up to the quote that closes it, or up to the next comma or line end.
+CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"?+[^,\n]*+|[^,\n]*+)'
+RECORD = rf"(?!\r?(?:\n|\z)){CELL}(?:,{CELL})*+"
+
+
+def read_file_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """file_name and content of every sales file in ``folder``; other files are not opened."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter=f"{SALES_FILE_PREFIX}*{SALES_FILE_SUFFIX}")
+    return files.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
+
+
+def _without_line_end(record: Column) -> Column:
+    """A record without the carriage return of the line end that closes it."""
+    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+
+
+def _unquoted(cell: Column) -> Column:
+    """The value of a cell: quotes around it dropped, doubled ones inside it single."""
+    return F.when(cell.startswith('"'), F.regexp_replace(F.substr(cell, F.lit(2)), '"("?)', "$1")).otherwise(cell)
+
+
+def split_cells(record: Column) -> Column:
+    """The values of a record's cells; empty cells are empty texts."""
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({CELL})"), 1), _unquoted)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+
+
+def _records(texts: DataFrame) -> DataFrame:
+    """Every record after the header of the sales files among ``texts`` (file_name, content).
+
+    Columns: file_name, header (column name of each header cell, null for an unknown one), pos (from 0 for the
+    header), record and cells.
+    """
+    files = texts.where(is_sales_file(F.col("file_name"))).select(
+        "file_name", F.regexp_extract_all("content", F.lit(RECORD), 0).alias("records"))
+    layout = layout_of(F.col("file_name"))
+    header = F.transform(split_cells(_without_line_end(F.get("records", F.lit(0)))),
+                         lambda cell: header_column_name(layout, normalize_header(cell)))
+    # The header comes before the rows in a step of its own, so that no row carries the records of its file. An outer
+    # explode keeps the planner from splitting each file again to see whether it has records.
+    files = files.withColumn("header", header)
+    rows = files.select("file_name", "header", F.posexplode_outer("records").alias("pos", "record")).where("pos > 0")
+    rows = rows.withColumn("record", _without_line_end(F.col("record")))
+    return rows.withColumn("cells", split_cells(F.col("record")))
+
+
+def scan_file_texts(texts: DataFrame) -> DataFrame:
+    """Every readable record of the sales files among ``texts`` (file_name, content) in the scan shape.
+
+    ``_fc_columns`` has the columns that the file's header provides. If a header names a column
+    twice, the first counts.
+    """
+    rows = _records(texts).where(F.size("cells") <= F.size("header"))
+    value = {c: F.get("cells", F.array_position("header", c).cast("int") - 1) for c in RAW_COLUMNS}
+    return rows.select(
+        F.col("file_name").alias("source_file"), layout_of(F.col("file_name")).alias("layout"),
+        *[null_tokens(v).alias(c) for c, v in value.items()], F.array_compact("header").alias("_fc_columns"),
+    ).select(*SCAN_COLUMNS, "_fc_columns")
+
+
+def malformed_records(texts: DataFrame) -> DataFrame:
+    """Records of the sales files among ``texts`` that have more or fewer cells than their header.
+
+    Columns: source_file, record_number (the header is record 1; empty lines don't count), header_cells,
+    record_cells, and record_text as it stands in the file, without the line end that closes it.
     """
-    parts = []
-    for (layout, header), files in sorted(header_groups(catalog).items()):
-        schema, names = _schema_for(layout, header)
-        paths = [posixpath.join(base_dir, prefix + f) for f in sorted(files)]
-        df = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(paths)
-        present = {v: k for k, v in names.items()}
-        cols = [_delivered_name(sorted(files), prefix).alias("source_file"), F.lit(layout).alias("layout")]
-        cols += [null_tokens(F.col(present[c])).alias(c) if c in present else F.lit(None).cast("string").alias(c)
-                 for c in RAW_COLUMNS]
-        parts.append(df.select(*cols))
-    if not parts:
-        return spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in SCAN_COLUMNS]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*SCAN_COLUMNS).withColumn("layout", layout_of(F.col("source_file")))
+    return _records(texts).where(F.size("cells") != F.size("header")).select(
+        F.col("file_name").alias("source_file"), (F.col("pos") + 1).cast("long").alias("record_number"),
+        F.size("header").alias("header_cells"), F.size("cells").alias("record_cells"), F.col("record").alias("record_text"))

@@ -64,12 +64,13 @@ def test_csv_roundtrip(spark, ingested):
     assert regions == sorted(regions)
 
 
-def test_csv_export_keeps_spaces_around_names(spark, tmp_path):
-    rows = [(2021, q, r, r, 1, 5.0, 5.0, 1.0, 5.0) for q, r in enumerate([" X ", "X", "X\t"], 1)]
+def test_csv_export_keeps_names_as_they_are(spark, tmp_path):
+    names = [" X ", "X", "X\t", "a\nb", "a\r\nb", "a\rb", 'say "X"', '"', "a,b", "\\", "\n"]
+    rows = [(2021, q, r, r, 1, 5.0, 5.0, 1.0, 5.0) for q, r in enumerate(names, 1)]
     schema = marts_csv.MART_SCHEMAS["seasonal_patterns"]
     df = spark.createDataFrame(rows, ["year", "quarter", "region_en", "region_ar", "transaction_count", "total_value",
                                                    "median_price", "median_price_per_m2", "avg_deal_value"])
     df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    marts_csv.write_mart_csv(df, marts_csv.mart_csv_path(str(tmp_path), "seasonal_patterns"), "seasonal_patterns")
+    assert marts_csv.export_marts_csv(spark, {"seasonal_patterns": df}, str(tmp_path)).first().data_rows == len(names)
     back = marts_csv.read_mart_csv(spark, str(tmp_path), "seasonal_patterns")
-    assert sorted(r.region_en for r in back.collect()) == sorted([" X ", "X", "X\t"])
+    assert sorted(r.region_en for r in back.collect()) == sorted(names)
