@@ -123,6 +123,18 @@ def ingest_csv_folder(spark: SparkSession, folder: str, mapping_file: str, lake_
     return run
 
 
+def replace_deliveries(spark: SparkSession, folder: str, mapping_file: str, lake_path: str) -> DataFrame:
+    """Take a folder of new downloads into the clean table at ``lake_path``, and return the whole table.
+
+    A file that the table already has replaces its earlier rows, in whatever quarters they are dated; other files are added.
+    """
+    texts = csv_files.read_file_texts(spark, folder)
+    mapping = load_region_mapping(read_region_variants(spark, mapping_file))
+    arriving = ing.clean_sales(ing.clean_bound_rows(csv_files.scan_file_texts(texts), mapping))
+    lake.replace_deliveries(spark, lake_path, arriving, texts.select(F.col("file_name").alias("source_file")))
+    return lake.read_sales_lake(spark, lake_path)
+
+
 def malformed_csv_records(spark: SparkSession, folder: str) -> DataFrame:
     """Records of a folder's sales files that have more or fewer cells than their header."""
     return csv_files.malformed_records(csv_files.read_file_texts(spark, folder))
@@ -144,8 +156,7 @@ def staged_sales(spark: SparkSession, data_dir: str, lake_path: str | None = Non
 
 def _models(spark: SparkSession, data_dir: str, lake_path: str | None) -> dict[str, DataFrame]:
     """The staged table and the three marts, over one clean table."""
-    staged = staged_sales(spark, data_dir, lake_path)
-    return {"stage_sales": staged, **refresh.build_marts(staged)}
+    return refresh.write_models(lake.read_sales_lake(spark, lake_path or ingest(spark, data_dir).lake_path))
 
 
 def _published(model: str, df: DataFrame) -> DataFrame:
@@ -359,6 +370,13 @@ def load_sales_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.load_sales_warehouse(spark, run.lake_path, f"{run_dir}/warehouse")
 
 
+def build_warehouse(spark: SparkSession, data_dir: str, lake_path: str | None = None) -> DataFrame:
+    """The mapping, the clean sales, the staged table and the marts as relations that later sessions read by name."""
+    path = lake_path or ingest(spark, data_dir).lake_path
+    variants = ExtractTables(spark, data_dir).region_variants
+    return refresh.build_warehouse(spark, variants, path, shared_path(spark, "warehouse"))
+
+
 def approx_seasonal_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonal group counts with approximate medians (rank error at most 1% of the group)."""
     return marts.approx_seasonal_medians(staged_sales(spark, data_dir))

@@ -1,12 +1,13 @@
 """The full refresh: mapping, ingest, audit, lake, warehouse table, profile, staging, marts,
 publication, data checks and CSV export, as one Spark application.
 
-Each mart is computed once and written to Parquet under the run folder; the checks, the
+Each mart is computed once and written to Parquet in the shared folder; the checks, the
 publication and the export then read the written marts instead of recomputing them.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,24 +16,23 @@ from pyspark.sql import functions as F
 from deedlake.operators import marts as M
 from deedlake.operators.ingest import ingest_profile
 from deedlake.operators.quality import enforce, quality_report
-from deedlake.schemas import RELATION_NAMES
+from deedlake.operators.regions import REGION_COLUMNS
+from deedlake.schemas import REGION_TABLE, RELATION_NAMES, WAREHOUSE_SCHEMA, WAREHOUSE_TABLE
 from deedlake.sources.marts_csv import export_marts_csv
-from deedlake.sources.warehouse import load_sales_warehouse
+from deedlake.sources.steps import written
+from deedlake.sources.warehouse import load_sales_warehouse, publish_relations, replace_table
 
 
-def build_marts(staged: DataFrame) -> dict[str, DataFrame]:
-    """The three marts of a staged table."""
-    return {
-        "seasonal_patterns": M.seasonal_patterns(staged),
-        "emerging_cities": M.emerging_cities(staged),
-        "deal_size_trends": M.deal_size_trends(staged),
-    }
+def write_models(clean: DataFrame) -> dict[str, DataFrame]:
+    """The staged table of ``clean`` and its three marts, each mart computed and written once.
 
-
-def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet and return it read back, cutting its lineage."""
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    The marts are built side by side: each leaves cores idle while its last tasks run.
+    """
+    staged = M.stage_sales(clean)
+    builders = {"seasonal_patterns": M.seasonal_patterns, "emerging_cities": M.emerging_cities, "deal_size_trends": M.deal_size_trends}
+    with ThreadPoolExecutor(len(builders)) as pool:
+        built = {name: pool.submit(lambda name, build: written(build(staged), name), name, build) for name, build in builders.items()}
+    return {"stage_sales": staged, **{name: mart.result() for name, mart in built.items()}}
 
 
 def publish_models(spark: SparkSession, models: dict[str, DataFrame]) -> DataFrame:
@@ -51,15 +51,13 @@ def publish_models(spark: SparkSession, models: dict[str, DataFrame]) -> DataFra
 def rebuild(spark: SparkSession, clean: DataFrame, run_dir: str) -> tuple[list[dict], list[dict], list[dict]]:
     """Build the marts from clean sales, check, publish and export them; returns checks, exports and relations.
 
-    Each mart is computed once and written under ``run_dir``. A failing check stops the run before
+    Each mart is computed once. A failing check stops the run before
     anything is published or exported.
     """
-    staged = M.stage_sales(clean)
-    built = {name: materialize(spark, df, f"{run_dir}/marts/{name}") for name, df in build_marts(staged).items()}
-    models = {"stage_sales": staged, **built}
+    models = write_models(clean)
     checks = enforce(quality_report(models))
     relations = publish_models(spark, models).collect()
-    exports = export_marts_csv(spark, built, f"{run_dir}/export").collect()
+    exports = export_marts_csv(spark, {m: df for m, df in models.items() if m != "stage_sales"}, f"{run_dir}/export").collect()
     return [r.asDict() for r in checks], [r.asDict() for r in exports], [r.asDict() for r in relations]
 
 
@@ -72,6 +70,23 @@ def rebuild_summary(spark: SparkSession, checks: list[dict], exports: list[dict]
     return spark.createDataFrame(rows, "relation string, row_count bigint, checks_passed int, exported_rows bigint")
 
 
+def build_warehouse(spark: SparkSession, region_variants: DataFrame, lake_path: str, warehouse_dir: str) -> DataFrame:
+    """Lasting relations for the region spellings, the clean sales, the staged table and the marts.
+
+    They are entries of the session's catalog, so every later session that uses the catalog reads them by name. The
+    staged table and the marts switch to their new rows only after the data checks pass. Returns relation, row_count
+    and column_count as a new session finds them.
+    """
+    replace_table(region_variants.select(*REGION_COLUMNS), REGION_TABLE)
+    clean = load_sales_warehouse(spark, lake_path, warehouse_dir)
+    models = write_models(clean)
+    enforce(quality_report(models))
+    publish_relations(lake_path, {RELATION_NAMES[m]: df for m, df in models.items() if m != "stage_sales"})
+    later = spark.newSession()
+    found = [(name, later.table(name)) for name in (REGION_TABLE, f"{WAREHOUSE_SCHEMA}.{WAREHOUSE_TABLE}", *RELATION_NAMES.values())]
+    return spark.createDataFrame([(name, df.count(), len(df.columns)) for name, df in found], "relation string, row_count bigint, column_count int")
+
+
 @dataclass
 class RefreshResult:
     lake_path: str

@@ -177,6 +177,9 @@ RELATION_NAMES = {
     "deal_size_trends": "fct_deal_size_trends",
 }
 
+# Lasting table of the region spellings.
+REGION_TABLE = "region_mapping"
+
 # Warehouse location of the clean sales table.
 WAREHOUSE_SCHEMA = "raw"
 WAREHOUSE_TABLE = "moj_sales"

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedlake.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA
+from deedlake.sources.steps import written
 
 PARTITION_COLUMN = "year_quarter"
 
@@ -39,3 +40,27 @@ def sales_for_quarter(spark: SparkSession, path: str, year_quarter: int | None)
     lake = read_sales_lake(spark, path)
     pc = F.col(PARTITION_COLUMN)
     return lake.where(pc.isNull() if year_quarter is None else pc == F.lit(int(year_quarter)))
+
+
+def replace_deliveries(spark: SparkSession, path: str, arriving: DataFrame, files: DataFrame) -> list[int | None]:
+    """Put the clean sales ``arriving`` in place of all rows of ``files`` (source_file) in the lake at ``path``.
+
+    Only the quarters that lose or gain rows are written anew, and returned; the files of the others stay as they are.
+    The new quarters are complete in the shared folder before the first one is replaced, and running the
+    replacement again gives the same table.
+    """
+    arriving = written(arriving.select(*CLEAN_COLUMNS), "arriving-sales")
+    files = written(files.select("source_file").distinct(), "arriving-files")
+    stored, quarter = read_sales_lake(spark, path), F.col(PARTITION_COLUMN)
+    leaving = stored.join(files, "source_file", "left_semi")
+    touched = [r[0] for r in leaving.select(quarter).union(arriving.select(quarter)).distinct().collect()]
+    in_touched = quarter.isin([q for q in touched if q is not None]) | (quarter.isNull() if None in touched else F.lit(False))
+    kept = stored.where(F.coalesce(in_touched, F.lit(False))).join(files, "source_file", "left_anti")
+    renewed = written(kept.unionByName(arriving), "renewed-quarters")
+    (renewed.select(*CLEAN_COLUMNS).hint("rebalance", PARTITION_COLUMN).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION_COLUMN).parquet(path))
+    filled = {r[0] for r in renewed.select(quarter).distinct().collect()}
+    for emptied in set(touched) - filled:
+        folder = f"{PARTITION_COLUMN}={'__HIVE_DEFAULT_PARTITION__' if emptied is None else emptied}"
+        renewed.limit(0).drop(PARTITION_COLUMN).write.mode("overwrite").parquet(f"{path}/{folder}")
+    return touched
