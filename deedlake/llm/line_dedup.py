@@ -6,8 +6,8 @@ above the threshold get an exact distinct count. A line shown by enough sites is
 stays in the document with the smallest id and goes everywhere else.
 
 Short lines meet by chance, long ones do not: a long line on two sites is a repeated passage and goes
-in the same way. Only a document that repeats the rest of the passage's first document as well keeps
-it. That is a copy of the whole document, of which nothing but scraps would be left.
+in the same way. Only a document whose other text is known from the line's first document as well keeps
+it. That is an edited copy of the whole document, of which nothing but scraps would be left.
 """
 
 from __future__ import annotations
@@ -49,25 +49,27 @@ def _ends(line: Column) -> Column:
                    F.hash(F.lit("last"), F.substring_index(line, " ", -END_WORDS)))
 
 
-def repeated_passages(lines: DataFrame, common: DataFrame) -> DataFrame:
-    """Places (doc_id, text_hash, at) of ``lines`` where a passage goes that two sites or more show.
+def repeated_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
+    """Places (doc_id, text_hash, at) of ``lines`` where a shared line goes.
 
-    ``common`` has the lines that go everywhere (common_line). A passage stays in the document with
-    the smallest id, and in those of which at least half of the other text is known from that one.
+    Shared are boilerplate and passages that two sites or more show. A line stays in the document with the
+    smallest id, and in those of which at least half of the text that is not shared is known from that one.
     """
-    common = common.select(F.col("common_line").alias("line"))
+    common = stage(boilerplate_lines(lines, min_sites), "boilerplate")
     passages = lines.where("passage").groupBy("line").agg(
         F.min("site").alias("site"), F.max("site").alias("other_site"), F.min("doc_id").alias("first_doc"))
-    passages = stage(passages.where("site != other_site").select("line", "first_doc").join(common, "line", "left_anti"), "passages")
-    repeats = stage(lines.where("passage").join(passages, "line").where(~F.col("doc_id").eqNullSafe(F.col("first_doc"))).select(
-        "doc_id", "text_hash", "at", "line", "first_doc"), "repeated-passages")
-    pairs = repeats.select("text_hash", "first_doc").distinct()
-    held = repeats.select("text_hash", "first_doc", "line").distinct()
-    rest = lines.select("text_hash", "line", "chars", "ends").join(pairs, "text_hash").join(common, "line", "left_anti").join(
-        held, ["text_hash", "first_doc", "line"], "left_anti").select("text_hash", "first_doc", "chars", F.explode("ends").alias("end"))
+    passages = passages.where("site != other_site").select("line", "first_doc").join(common, "line", "left_anti")
+    shared = stage(common.unionByName(passages), "shared-lines")
+    repeats = stage(lines.join(shared, "line").where(~F.col("doc_id").eqNullSafe(F.col("first_doc"))).select(
+        "doc_id", "text_hash", "at", "first_doc"), "repeated-lines")
+    # One document stands for all with the same text, so that their lines don't meet in one task.
+    pairs = repeats.groupBy("text_hash", "first_doc").agg(F.min("doc_id").alias("of_doc")).withColumnRenamed("text_hash", "of_text")
+    own = lines.join(shared, "line", "left_anti").select("doc_id", "text_hash", "chars", "ends")
+    own = own.join(pairs, own["doc_id"].eqNullSafe(pairs["of_doc"]) & (own["text_hash"] == pairs["of_text"])).select(
+        "text_hash", "first_doc", "chars", F.explode("ends").alias("end"))
     known = lines.join(repeats.select(F.col("first_doc").alias("doc_id")).distinct(), "doc_id").select(
         F.col("doc_id").alias("first_doc"), F.explode("ends").alias("end")).distinct().withColumn("known", F.lit(1))
-    copies = rest.join(known, ["first_doc", "end"], "left").groupBy("text_hash", "first_doc").agg(
+    copies = own.join(known, ["first_doc", "end"], "left").groupBy("text_hash", "first_doc").agg(
         F.sum(F.col("chars") * F.coalesce("known", F.lit(0))).alias("known"), F.sum("chars").alias("all")).where("2 * known >= all")
     return repeats.join(copies, ["text_hash", "first_doc"], "left_anti").select("doc_id", "text_hash", "at")
 
@@ -87,9 +89,7 @@ def dedup_lines(docs: DataFrame, site_column: str = "source", min_sites: int = M
     lines = stage(split.where(content != "").select(
         "doc_id", "site", "text_hash", "at", F.xxhash64(content).alias("line"), F.length(content).alias("chars"),
         (word_count(content) >= PASSAGE_WORDS).alias("passage"), _ends(content).alias("ends")), "lines")
-    common = stage(boilerplate_lines(lines, min_sites).withColumnRenamed("line", "common_line"), "boilerplate")
-    gone = lines.join(common, F.col("line") == F.col("common_line")).where(~F.col("doc_id").eqNullSafe(F.col("first_doc")))
-    gone = gone.select("doc_id", "text_hash", "at").unionByName(repeated_passages(lines, common))
+    gone = repeated_lines(lines, min_sites)
     gone = gone.groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("gone")).alias("g")
     rows = docs.select(F.struct("*").alias("document"), text_hash.alias("text_hash")).alias("d")
     rows = rows.join(gone, F.col("document.doc_id").eqNullSafe(F.col("g.doc_id")) & (F.col("d.text_hash") == F.col("g.text_hash")), "left")

@@ -147,9 +147,13 @@ def text_spans(text: str) -> list[tuple[int, int, int, int, int]]:
         found += [(m.start(), 0, m.end(), -1, -1) for m in _ASSIGN.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
     found += [(m.start(), 1, m.end(), -1, -1) for m in _ACCESS.finditer(text) if len(m[0]) >= MIN_ACCESS]
     found += [(m.start(), 2, m.end(), -1, -1) for m in _HEX.finditer(text)]
-    known = list(found)
+    known, following, reached = sorted(found), 0, 0
     for m in _STRING.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, _, b, _, _ in known):
+        # Both come in order, so the known spans that start before this string ends have been met or come next.
+        while following < len(known) and known[following][0] < m.end():
+            reached = max(reached, known[following][2])
+            following += 1
+        if reached <= m.start():
             found += [(m.start() + a, 3, m.start() + b, *judged) for a, b, *judged in judge_parts(m[0])]
     return sorted(found)
 
