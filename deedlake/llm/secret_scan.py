@@ -1,11 +1,11 @@
 """Find secrets in texts: known credential patterns, and strings that a battery of tests finds random.
 
 Long unbroken strings are read in the smallest encoding that holds all their characters. Three tests
-measure how far a string is from uniform noise in that encoding: chi-squared over the alphabet, runs
-above and below its middle, and correlation of neighbours. Ordinary writing of the same encoding and
-length is simulated to learn how often it comes that close to noise; a tail fitted to the closest
-ones gives chances too small to simulate. The cut-off for each encoding and length band is then set
-over the whole corpus, so that ordinary strings make up at most a given
+measure how a string deviates from uniform noise in that encoding: chi-squared over the alphabet, runs
+above and below its middle, and correlation of neighbours. Ordinary writing and noise of the same encoding
+and length are simulated to weigh the tests by how well they tell the two apart, and to learn how often
+ordinary writing scores as high; a normal tail gives chances too small to simulate. The cut-off for each
+encoding and length band is then set over the whole corpus, so that ordinary strings make up at most a given
 share of the strings reported.
 """
 
@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -42,71 +44,71 @@ ENCODINGS = {
 }
 # Frequencies of the letters a to z in English text, in percent.
 LETTER_PERCENT = [8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.15, 0.77, 4.0, 2.4, 6.7, 7.5, 1.9, 0.095, 6.0, 6.3, 9.1, 2.8, 0.98, 2.4, 0.15, 2.0, 0.074]
-LENGTHS = (20, 24, 32, 48, 64, 96, 128)
-SIMULATED = 2_000
-# Share of the simulated strings, those closest to noise, to which the tail is fitted.
-TAIL = 0.1
+LENGTHS = (20, 24, 32, 40, 48, 64, 96, 128)
+SIMULATED = 4_000
+# Shares of the simulated ordinary strings, those most like noise, at which the normal tail is fixed.
+TAIL = (0.1, 0.01)
 # Chances at which cut-offs are considered, and the accepted share of ordinary strings among those reported.
-LEVELS = (1e-9, 1e-8, 1e-7, 1e-6, 1e-5, 1e-4, 0.0005, 0.001, 0.002, 0.005, 0.01, 0.02, 0.05)
+LEVELS = (1e-9, 1e-8, 1e-7, 1e-6, 1e-5, 1e-4, 0.0005, 0.001, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1)
 FALSE_SHARE = 0.05
 SPAN_TYPE = "array<struct<start:int,kind:int,end:int,family:int,level:int>>"
 
 
-def distance_from_noise(symbols: np.ndarray, size: int) -> np.ndarray:
-    """For each row of symbols (0 to size - 1): summed deviations of the three tests from what noise gives."""
+def deviations(symbols: np.ndarray, size: int) -> np.ndarray:
+    """For each row of symbols (0 to size - 1): how the three tests deviate from what noise gives, in standard deviations."""
     n = symbols.shape[1]
     counts = np.zeros((len(symbols), size))
     np.add.at(counts, (np.arange(len(symbols))[:, None], symbols), 1)
     chi = ((counts - n / size) ** 2).sum(axis=1) * size / n
-    uneven = np.maximum(0, (chi - (size - 1)) / np.sqrt(2 * (size - 1)))
     high = symbols >= size // 2
     runs = (high[:, 1:] != high[:, :-1]).sum(axis=1)
-    run_deviation = np.abs(runs - (n - 1) / 2) / np.sqrt((n - 1) / 4)
     x = symbols - (size - 1) / 2
-    serial = np.abs((x[:, 1:] * x[:, :-1]).sum(axis=1)) / ((size * size - 1) / 12 * np.sqrt(n - 1))
-    return uneven + run_deviation + serial
+    serial = (x[:, 1:] * x[:, :-1]).sum(axis=1)
+    return np.stack([(chi - (size - 1)) / np.sqrt(2 * (size - 1)), (runs - (n - 1) / 2) / np.sqrt((n - 1) / 4),
+                     serial / ((size * size - 1) / 12 * np.sqrt(n - 1))], axis=1)
 
 
-_simulated: dict[tuple[str, int], np.ndarray] = {}
-_tails: dict[tuple[str, int], tuple[float, float]] = {}
-
-
-def ordinary_distances(encoding: str, length: int) -> np.ndarray:
-    """Sorted distances of simulated ordinary strings, kept once they are worked out."""
-    if (encoding, length) not in _simulated:
-        _simulated[encoding, length] = _simulate(encoding, length)
-    return _simulated[encoding, length]
-
-
-def _simulate(encoding: str, length: int) -> np.ndarray:
-    """Distances of ordinary strings: words by letter frequency, joined and numbered as in names."""
+def ordinary_symbols(encoding: str, length: int, rows: int = SIMULATED) -> np.ndarray:
+    """Simulated ordinary strings: words by letter frequency, joined and numbered as in names."""
     alphabet = ENCODINGS[encoding]
     rng = np.random.default_rng([len(alphabet), length])
     percent = np.array(LETTER_PERCENT)
-    letters = rng.choice(26, (SIMULATED, length), p=percent / percent.sum())
+    letters = rng.choice(26, (rows, length), p=percent / percent.sum())
     text = np.array(list(_LOWER))[letters]
-    starts = rng.random((SIMULATED, length)) < 1 / 6
+    starts = rng.random((rows, length)) < 1 / 6
     text = np.where(starts, np.char.upper(text), text)
-    text = np.where(np.roll(starts, -1, axis=1) & (rng.random((SIMULATED, length)) < 0.3), alphabet[-1], text)
-    text = np.where((rng.random((SIMULATED, 1)) < 0.3) & (np.arange(length) >= length - 4), rng.choice(list(_DIGITS), (SIMULATED, length)), text)
+    text = np.where(np.roll(starts, -1, axis=1) & (rng.random((rows, length)) < 0.3), alphabet[-1], text)
+    text = np.where((rng.random((rows, 1)) < 0.3) & (np.arange(length) >= length - 4), rng.choice(list(_DIGITS), (rows, length)), text)
     position = {c: i for i, c in enumerate(alphabet)}
     for c in _LOWER + _UPPER:  # encodings with one case, or few letters, hold names of what letters they have
         position.setdefault(c, position.get(c.swapcase(), ord(c) % 6 + 10 if len(alphabet) == 16 else 0))
     for c in _DIGITS:
         position.setdefault(c, len(alphabet) - 1)
-    return np.sort(distance_from_noise(np.vectorize(position.__getitem__)(text), len(alphabet)))
+    return np.vectorize(position.__getitem__)(text)
 
 
-def ordinary_chance(encoding: str, length: int, distance: float) -> float:
-    """Chance that an ordinary string is within ``distance`` of noise; 1 if that is over ``TAIL``.
+@cache
+def joint_test(encoding: str, length: int) -> tuple[np.ndarray, NormalDist]:
+    """Weights of the three tests in one score (high for noise), and the tail of that score among ordinary strings.
 
-    Near noise the chance falls with a power of the distance, which Hill's estimator finds.
+    The weights are those of Fisher's linear discriminant.
     """
-    if (encoding, length) not in _tails:
-        closest = ordinary_distances(encoding, length)[:int(SIMULATED * TAIL) + 1]
-        _tails[encoding, length] = closest[-1], 1 / np.log(closest[-1] / np.maximum(closest[:-1], 1e-9)).mean()
-    limit, power = _tails[encoding, length]
-    return TAIL * (distance / limit) ** power if distance <= limit else 1.0
+    size = len(ENCODINGS[encoding])
+    ordinary = deviations(ordinary_symbols(encoding, length), size)
+    noise = deviations(np.random.default_rng([size, length, 1]).integers(0, size, (SIMULATED, length)), size)
+    weights = np.linalg.solve(np.cov(noise.T) + np.cov(ordinary.T), noise.mean(axis=0) - ordinary.mean(axis=0))
+    near, far = np.quantile(ordinary @ weights, [1 - share for share in TAIL])
+    at_near, at_far = (NormalDist().inv_cdf(1 - share) for share in TAIL)
+    deviation = (far - near) / (at_far - at_near)
+    return weights, NormalDist(near - deviation * at_near, deviation)
+
+
+def ordinary_chance(encoding: str, length: int, string: str) -> float:
+    """Chance that an ordinary string of ``length`` scores as high in the joint test as ``string``."""
+    weights, tail = joint_test(encoding, length)
+    alphabet = ENCODINGS[encoding]
+    score = (deviations(np.array([[alphabet.index(c) for c in string]]), len(alphabet)) @ weights)[0]
+    return tail.cdf(2 * tail.mean - score)
 
 
 def judge_string(string: str) -> tuple[int, int] | None:
@@ -117,9 +119,8 @@ def judge_string(string: str) -> tuple[int, int] | None:
     for number, (encoding, alphabet) in enumerate(ENCODINGS.items()):
         if characters <= set(alphabet):
             band = max(i for i, n in enumerate(LENGTHS) if n <= len(string))
-            distance = distance_from_noise(np.array([[alphabet.index(c) for c in string]]), len(alphabet))[0]
             # Longer strings differ more from noise if they are ordinary, so the band's shortest length errs to caution.
-            level = int(np.searchsorted(LEVELS, ordinary_chance(encoding, LENGTHS[band], distance)))
+            level = int(np.searchsorted(LEVELS, ordinary_chance(encoding, LENGTHS[band], string)))
             return (number * len(LENGTHS) + band, level) if level < len(LEVELS) else None
     return None
 
@@ -172,8 +173,8 @@ def cut_offs(judged: DataFrame, false_share: float = FALSE_SHARE) -> dict[int, i
     """For each family the highest level whose expected ordinary strings stay within ``false_share`` of those reported.
 
     ``judged`` has family and level of every string that came close to noise. Ordinary strings spread
-    evenly over chances, so those between the last two levels, and one more for caution, tell how many
-    there are.
+    evenly over chances, so those between the last two levels, which secrets hardly reach, and one more for
+    caution tell how many there are.
     """
     counts: dict[int, list[int]] = {}
     for row in judged.groupBy("family", "level").count().collect():
