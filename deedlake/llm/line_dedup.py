@@ -61,9 +61,13 @@ def repeated_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     passages = passages.where("site != other_site").select("line", "first_doc").join(common, "line", "left_anti")
     shared = stage(common.unionByName(passages), "shared-lines")
     repeats = stage(lines.join(shared, "line").where(~F.col("doc_id").eqNullSafe(F.col("first_doc"))).select(
-        "doc_id", "text_hash", "at", "first_doc"), "repeated-lines")
+        "doc_id", "text_hash", "at", "first_doc", "chars", "size", "passage"), "repeated-lines")
+    # Only a document that loses a passage, or half of its text, can be a copy left in scraps.
+    losing = repeats.groupBy("doc_id", "text_hash").agg(
+        F.sum("chars").alias("lost"), F.max("size").alias("size"), F.max("passage").alias("passage"))
+    losing = losing.where("passage or 2 * lost >= size").select("text_hash").distinct()
     # One document stands for all with the same text, so that their lines don't meet in one task.
-    pairs = repeats.groupBy("text_hash", "first_doc").agg(F.min("doc_id").alias("of_doc")).withColumnRenamed("text_hash", "of_text")
+    pairs = repeats.join(losing, "text_hash", "left_semi").groupBy("text_hash", "first_doc").agg(F.min("doc_id").alias("of_doc")).withColumnRenamed("text_hash", "of_text")
     own = lines.join(shared, "line", "left_anti").select("doc_id", "text_hash", "chars", "ends")
     own = own.join(pairs, own["doc_id"].eqNullSafe(pairs["of_doc"]) & (own["text_hash"] == pairs["of_text"])).select(
         "text_hash", "first_doc", "chars", F.explode("ends").alias("end"))
@@ -84,10 +88,10 @@ def dedup_lines(docs: DataFrame, site_column: str = "source", min_sites: int = M
     """
     text_hash = F.xxhash64("text")
     split = docs.select("doc_id", F.col(site_column).alias("site"), text_hash.alias("text_hash"),
-                        F.posexplode(_lines(F.col("text"))).alias("at", "content"))
+                        F.length("text").alias("size"), F.posexplode(_lines(F.col("text"))).alias("at", "content"))
     content = F.trim("content")
     lines = stage(split.where(content != "").select(
-        "doc_id", "site", "text_hash", "at", F.xxhash64(content).alias("line"), F.length(content).alias("chars"),
+        "doc_id", "site", "text_hash", "at", "size", F.xxhash64(content).alias("line"), F.length(content).alias("chars"),
         (word_count(content) >= PASSAGE_WORDS).alias("passage"), _ends(content).alias("ends")), "lines")
     gone = repeated_lines(lines, min_sites)
     gone = gone.groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("gone")).alias("g")
