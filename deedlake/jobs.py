@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from deedlake import functions as fn
 from deedlake.operators import ingest as ing
-from deedlake.operators import layout, marts, quality, reports
+from deedlake.operators import layout, marts, quality, reports, review
 from deedlake.operators.regions import load_region_mapping, read_region_variants, region_lookup_table
 from deedlake.plans import refresh
 from deedlake.schemas import ALTERNATE_TABLE_RENAMES, RELATION_NAMES
@@ -140,6 +140,11 @@ def malformed_csv_records(spark: SparkSession, folder: str) -> DataFrame:
     return csv_files.malformed_records(csv_files.read_file_texts(spark, folder))
 
 
+def _referenced_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean sales with their transaction_ref, straight from the raw tables."""
+    return ing.clean_sales(cleaning_inputs(spark, data_dir).conformed(["transaction_ref"]))
+
+
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean sales straight from the raw tables, for jobs that read them once."""
     return ing.clean_sales(cleaning_inputs(spark, data_dir).conformed())
@@ -342,7 +347,32 @@ def audit_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction references that several clean sales share."""
-    return ing.duplicate_references(ing.clean_sales(cleaning_inputs(spark, data_dir).conformed(["transaction_ref"])))
+    return ing.duplicate_references(_referenced_sales(spark, data_dir))
+
+
+def deduplicate_sales(spark: SparkSession, data_dir: str, lake_path: str | None = None) -> DataFrame:
+    """Clean sales without repeated lines, written as a clean table of their own that the mart jobs can take.
+
+    The table goes to ``lake_path``, else to a new folder; the folder's own clean table keeps all lines.
+    """
+    path = lake_path or f"{new_run_dir(spark)}/distinct-sales"
+    lake.write_sales_lake(ing.deduplicate_sales(_referenced_sales(spark, data_dir)), path)
+    return lake.read_sales_lake(spark, path)
+
+
+def quarter_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each quarter's sales was known after each delivery."""
+    return review.quarter_completeness(clean_sales(spark, data_dir), ExtractTables(spark, data_dir).source_files)
+
+
+def city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City names of a region that differ only in spelling."""
+    return review.city_spellings(marts.stage_sales(clean_sales(spark, data_dir)))
+
+
+def implausible_prices(spark: SparkSession, data_dir: str, factor: float = review.IMPLAUSIBLE_FACTOR) -> DataFrame:
+    """Sales whose price per m² is far from that of similar sales."""
+    return review.implausible_prices(marts.stage_sales(_referenced_sales(spark, data_dir), ["transaction_ref"]), factor)
 
 
 def ingest_profile(spark: SparkSession, data_dir: str) -> DataFrame:

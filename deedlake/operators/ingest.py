@@ -287,6 +287,18 @@ def duplicate_references(referenced: DataFrame) -> DataFrame:
     ).where("row_count > 1")
 
 
+def deduplicate_sales(referenced: DataFrame) -> DataFrame:
+    """Clean sales in which a line that was delivered more than once counts once.
+
+    ``referenced`` holds clean sales with their transaction_ref. Rows that agree in the reference and in
+    every clean column are one sale; rows without a reference all stay. Rows are compared by all their
+    columns, so a reference that many sales share is spread like any other.
+    """
+    columns = [f.name for f in CLEAN_SCHEMA.fields]
+    known = referenced.select(*columns, "transaction_ref").where("transaction_ref is not null").distinct()
+    return known.select(*columns).unionByName(referenced.where("transaction_ref is null").select(*columns))
+
+
 @dataclass
 class CleaningInputs:
     """The raw rows of both layouts, the file catalog and the validated region mapping."""

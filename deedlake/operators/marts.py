@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,8 +48,8 @@ def mart_order(mart: str) -> list[Column]:
     }[mart]
 
 
-def stage_sales(clean: DataFrame) -> DataFrame:
-    """Valid dated sales with class labels and price per m².
+def stage_sales(clean: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Valid dated sales with class labels and price per m², followed by the columns named in ``carried``.
 
     Keeps price > 0, area > 0 and a known year; the class match is exact and untrimmed.
     """
@@ -57,6 +59,7 @@ def stage_sales(clean: DataFrame) -> DataFrame:
         classify_property(F.col("property_classification")).alias("classification_en"),
         F.col("property_classification").alias("classification_ar"),
         price_per_m2(F.col("price"), F.col("area")).alias("price_per_m2"),
+        *carried,
     )
 
 

@@ -35,6 +35,12 @@ def _strip(x: str) -> str:
     return f"regexp_replace({x}, {_q(f'^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$')}, '', 'g')"
 
 
+def _spelling_key(x: str) -> str:
+    marks = r"[\x{640}\x{64B}-\x{652}\x{200E}\x{200F}]"
+    spaced = f"regexp_replace(regexp_replace({x}, {_q(marks)}, '', 'g'), {_q(f'{WHITESPACE_CLASS}+')}, ' ', 'g')"
+    return f"trim(translate({spaced}, 'أإآةى', 'اااهي'))"
+
+
 def _parse_number(t: str) -> str:
     return (f"(CASE WHEN regexp_full_match({t}, {_q(NUMERIC_PATTERN)}) "
             f"AND isfinite(TRY_CAST({t} AS DOUBLE)) THEN TRY_CAST({t} AS DOUBLE) END)")
@@ -99,6 +105,7 @@ def _class_label(x: str) -> str:
 MACROS = {
     "class_label": _class_label,
     "strip": _strip,
+    "spelling_key": _spelling_key,
     "parse_number": _parse_number,
     "clean_numeric": _clean_numeric,
     "parse_date": _parse_date,
@@ -217,10 +224,14 @@ REFERENCE_SQL_FILES = {
     "region_decision_brief": "region_decision_brief",
     "rebuild_marts": "rebuild_marts",
     "duplicate_references": "duplicate_references",
+    "city_spellings": "city_spellings",
+    "deduplicate_sales": "distinct_sales",
+    "implausible_prices": "implausible_prices",
+    "quarter_completeness": "quarter_completeness",
 }
 
 # Parameters the jobs use by default.
-DEFAULT_PARAMS = {"min_span": 2, "min_base": 10, "year_quarter": 202302}
+DEFAULT_PARAMS = {"min_span": 2, "min_base": 10, "year_quarter": 202302, "factor": 100}
 
 
 def reference_sql(query: str, **params) -> str:

@@ -37,6 +37,8 @@ JOBS = {
     "region_decision_brief": jobs.region_decision_brief,
     "rebuild_marts": jobs.rebuild_marts,
     "duplicate_references": jobs.duplicate_references,
+    "city_spellings": jobs.city_spellings, "deduplicate_sales": jobs.deduplicate_sales,
+    "implausible_prices": jobs.implausible_prices, "quarter_completeness": jobs.quarter_completeness,
 }
 
 
