@@ -179,7 +179,7 @@ class PieceTokenizer:
         if self.chars > KNOWN_CHARS:
             self.known, self.chars = {}, 0
         pieces = [_BREAK.split(text) for text in texts]
-        new = list({piece for _, *rest in pieces for piece in rest} - self.known.keys())
+        new = list(set().union(*(rest for _, *rest in pieces)).difference(self.known))
         self.known.update(zip(new, self._encode([f" {piece}" for piece in new])))
         self.chars += sum(map(len, new))
         starts = self._encode([first for first, *_ in pieces])
