@@ -55,6 +55,12 @@ def total(c: Column) -> Column:
     return exact_sum(c).cast("double") + sum_beyond_exact(c)
 
 
+def total_of_counts(value: Column, rows: Column) -> Column:
+    """Aggregate: the sum of values that occur ``rows`` times each; decimals are added exactly, as in :func:`total`."""
+    exact = F.coalesce(value.try_cast(_SUMMED_TYPE) * rows.try_cast("decimal(9,0)"), F.lit(0))
+    return F.sum(exact).cast("double") + F.sum(F.when(exact == 0, value * rows).otherwise(0.0))
+
+
 def round_mean(exact: Column, beyond: Column, count: Column, places: int) -> Column:
     """The mean of a sum in its two parts, rounded half away from zero; exactly so for ordinary values."""
     return F.when(beyond == 0, round_ratio_half_away(exact, count, places)).otherwise(

@@ -16,8 +16,9 @@ from deedlake.functions.measures import (
     round_mean,
     sum_beyond_exact,
     total,
+    total_of_counts,
 )
-from deedlake.operators.median import aggregate_with_medians
+from deedlake.operators.median import aggregate_with_medians, count_values, medians_of_counts
 from deedlake.schemas import (
     CLASS_LABELS,
     CLEAN_COLUMNS,
@@ -77,6 +78,23 @@ def seasonal_patterns(staged: DataFrame) -> DataFrame:
     return _typed(agg, SEASONAL_SCHEMA).orderBy(*mart_order("seasonal_patterns"))
 
 
+def seasonal_counts(staged: DataFrame) -> DataFrame:
+    """How often each price and price per m² occurs in each seasonal group. Counts of several deliveries add up."""
+    return count_values(staged, SEASONAL_KEYS, {"median_price": F.col("price"), "median_price_per_m2": F.col("price_per_m2")})
+
+
+def seasonal_patterns_of_counts(counts: DataFrame) -> DataFrame:
+    """The seasonal mart of all sales that :func:`seasonal_counts` has counted."""
+    prices = counts.where(F.col("measure") == "median_price")
+    sums = prices.groupBy(*SEASONAL_KEYS).agg(
+        F.sum("rows").alias("transaction_count"), total_of_counts(F.col("value"), F.col("rows")).alias("total_value"))
+    medians = medians_of_counts(counts, SEASONAL_KEYS, ["median_price", "median_price_per_m2"]).withColumnsRenamed(
+        {k: f"_of_{k}" for k in SEASONAL_KEYS})
+    joined = sums.join(medians, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in SEASONAL_KEYS])
+    return _typed(joined.withColumn("avg_deal_value", F.col("total_value") / F.col("transaction_count")), SEASONAL_SCHEMA).orderBy(
+        *mart_order("seasonal_patterns"))
+
+
 def yearly_city_stats(staged: DataFrame) -> DataFrame:
     """Per (city, region_en, region_ar, year): sales count, value and median price and price per m²."""
     return aggregate_with_medians(

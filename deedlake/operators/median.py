@@ -10,6 +10,9 @@ one region holds about a third of all sales. Here every group, of any size, take
 
 The bounds only limit which values are ranked, so the result is exact. Should they ever miss the
 middle ranks, the job fails instead of returning a wrong median.
+
+Where rows keep arriving, :func:`count_values` keeps how often each value occurs. Such counts add up over
+deliveries, and :func:`medians_of_counts` takes exact medians from them, so earlier rows are not read again.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ ACCURACY = 10_000
 MARGIN = 4
 # Parts that each group's rows are dealt to when the bounds are too large to broadcast.
 PARTS = 32
+# Ranges of counted values for each factor of e between them.
+RANGES = 1_000
 
 
 def _renamed(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -87,3 +92,36 @@ def aggregate_with_medians(df: DataFrame, keys: list[str], aggs: list[Column], m
         *[c for c in stats.columns if c not in {f"_{x}{i}" for x in "nq" for i in measures}],
         *[F.when((F.col(f"_n{i}") > 0) & F.col(f"_median{i}").isNull(), missed).otherwise(F.col(f"_median{i}")).alias(name)
           for i, name in enumerate(medians)])
+
+
+def count_values(df: DataFrame, keys: list[str], measures: dict[str, Column]) -> DataFrame:
+    """How often each value of each measure occurs in a group: the keys, measure, value and rows. Nulls are not counted."""
+    values = F.inline(F.array(*[F.struct(F.lit(name).alias("measure"), c.cast("double").alias("value")) for name, c in measures.items()]))
+    return df.select(*keys, values).where("value is not null").groupBy(*keys, "measure", "value").agg(F.count("*").alias("rows"))
+
+
+def medians_of_counts(counts: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+    """Exact medians of values counted by :func:`count_values`, a column for each measure; counts of several deliveries add up.
+
+    The values of a group are first counted by ranges. Only those in the one or two ranges that hold the
+    middle ranks are put in order, so no task orders all values of a large group.
+    """
+    groups = [*keys, "measure"]
+    value = F.col("value")
+    merged = counts.groupBy(*groups, "value").agg(F.sum("rows").alias("rows")).withColumn(
+        "range", F.floor(F.signum(value) * F.log1p(F.abs(value)) * RANGES))
+    rising = Window.partitionBy(*groups).orderBy("range").rowsBetween(Window.unboundedPreceding, 0)
+    ranges = merged.groupBy(*groups, "range").agg(F.sum("rows").alias("rows")).select(
+        *groups, "range", "rows", F.sum("rows").over(rising).alias("last"), F.sum("rows").over(Window.partitionBy(*groups)).alias("n"))
+    lower, upper = F.floor((F.col("n") + 1) / 2), F.floor((F.col("n") + 2) / 2)
+    before = F.col("last") - F.col("rows")
+    middle = _renamed(ranges.where((before < upper) & (F.col("last") >= lower)).select(
+        *groups, "range", before.alias("before"), "n"), [*groups, "range"])
+    inside = merged.join(middle, _same_group(merged, middle, [*groups, "range"]))
+    ordered = Window.partitionBy(*groups, "range").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = inside.withColumn("last", F.col("before") + F.sum("rows").over(ordered))
+
+    def at(name: str, rank: Column) -> Column:
+        return F.max(F.when((F.col("measure") == name) & (before < rank) & (F.col("last") >= rank), F.col("value")))
+
+    return ranked.groupBy(*keys).agg(*[((at(m, lower) + at(m, upper)) / 2).alias(m) for m in measures])

@@ -69,3 +69,14 @@ def test_large_groups_and_ties(spark):
     expected = {r.k: r.m for r in df.groupBy("k").agg(F.median("x").alias("m")).collect()}
     got = M.aggregate_with_medians(df, ["k"], [F.count("*").alias("n")], {"m": F.col("x")})
     assert {r.k: r.m for r in got.collect()} == expected
+
+
+def test_medians_of_counts_add_up_over_deliveries(spark):
+    rows = _rows(5) + [("far", "a", x, -x) for x in (-1e300, -2.0, 0.0, 1e-9, 1e300)]
+    df = spark.createDataFrame(rows, "k1 string, k2 string, a double, b double").withColumn("delivery", F.abs(F.xxhash64("a", "b")) % 3)
+    counts = [M.count_values(df.where(F.col("delivery") == d), ["k1", "k2"], {"a": F.col("a"), "b": F.col("b")}) for d in range(3)]
+    out = M.medians_of_counts(counts[0].union(counts[1]).union(counts[2]), ["k1", "k2"], ["a", "b"])
+    got = {(r.k1, r.k2): (r.a, r.b) for r in out.collect()}
+    expected = _brute(rows)
+    del expected[("only_nulls", "y")]
+    assert got == expected
