@@ -1,7 +1,7 @@
 """Write pages as WARC archives with a deterministic layout, and read the archives back.
 
 Pages are dealt to shards by ranges of their ids, cut at quantiles of a sample drawn by hash, and
-sorted within each shard. A shard's task writes gzip members one after another, starts a new file
+sorted within each shard. Pages without an id are spread over all shards. A shard's task writes gzip members one after another, starts a new file
 once the compressed size is reached, and moves each finished file from a temporary to its final
 name. Names and contents depend on the pages alone, so a repeated task writes the same files. The
 manifest of all files is written last; readers open only what it lists.
@@ -20,14 +20,17 @@ from urllib.parse import quote
 import numpy as np
 import pandas as pd
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedlake.llm.text import stage
 
 # Payloads of at least this size are stored once; repeats refer to the first.
 MIN_REVISIT_BYTES = 100
+# Bytes of pages in a shard, until there are SMALL_SHARDS; then shards grow to hold several files each.
 SHARD_BYTES = 16 << 20
+SMALL_SHARDS = 256
+LARGE_SHARD_BYTES = 4 << 30
 MAX_SHARDS = 4_096
 SAMPLED_IDS = 50_000
 FILE_BYTES = 256 << 20
@@ -94,15 +97,31 @@ class _Shard:
         return {"file": name, "records": self.records, "bytes": self.size, "sha256": self.hash.hexdigest()}
 
 
-def _shard_bounds(sizes: DataFrame, shard_bytes: int) -> list[int]:
-    """Ids at which a new shard begins."""
-    total = sizes.agg(F.sum("payload_bytes")).first()[0] or 0
-    shards = min(MAX_SHARDS, 1 + total // shard_bytes)
-    if shards == 1:
-        return []
-    drawn = sizes.where("page_id is not null").select("page_id", F.xxhash64("page_id").alias("h")).orderBy("h", "page_id")
-    ids = sorted(r["page_id"] for r in drawn.limit(SAMPLED_IDS).collect())
-    return sorted({ids[len(ids) * k // shards] for k in range(1, shards)}) if ids else []
+class _Layout:
+    """Which shard each page goes to.
+
+    Shards are ranges of page ids. Pages without an id, and those of an id that alone would fill a shard,
+    are dealt to all shards by url and payload.
+    """
+
+    def __init__(self, sizes: DataFrame, shard_bytes: int):
+        total = sizes.agg(F.sum("payload_bytes")).first()[0] or 0
+        self.shards = min(1 + total // shard_bytes, SMALL_SHARDS + total // LARGE_SHARD_BYTES, MAX_SHARDS)
+        self.dealt, self.bounds = [], []
+        if self.shards == 1:
+            return
+        known = sizes.where("page_id is not null")
+        # At most as many ids as there are shards.
+        self.dealt = [r["page_id"] for r in known.groupBy("page_id").agg(F.sum("payload_bytes").alias("bytes")).where(
+            F.col("bytes") > total / self.shards).collect()]
+        drawn = known.where(~F.col("page_id").isin(self.dealt)).select("page_id", F.xxhash64("page_id").alias("h")).orderBy("h", "page_id")
+        ids = sorted(r["page_id"] for r in drawn.limit(SAMPLED_IDS).collect())
+        self.bounds = sorted({ids[len(ids) * k // self.shards] for k in range(1, self.shards)}) if ids else []
+
+    def shard(self, page_id: Column, mark: Column) -> Column:
+        """The shard of a page; ``mark`` is a hash of its url and payload."""
+        ranged = F.size(F.filter(F.array(*map(F.lit, self.bounds)).cast("array<bigint>"), lambda b: b <= page_id))
+        return F.when(page_id.isNull() | page_id.isin(self.dealt), F.pmod(mark, F.lit(self.shards))).otherwise(ranged).cast("int")
 
 
 def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES, file_bytes: int = FILE_BYTES) -> DataFrame:
@@ -114,16 +133,17 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
     """
     spark = pages.sparkSession
     html = F.coalesce(F.col("html"), F.lit(""))
-    sizes = stage(pages.select("page_id", F.octet_length(html).cast("long").alias("payload_bytes"), F.sha2(html, 256).alias("digest")), "page-digests")
+    digest = F.sha2(html, 256)
+    mark = F.xxhash64("url", digest)
+    sizes = stage(pages.select("page_id", F.octet_length(html).cast("long").alias("payload_bytes"), digest.alias("digest"), mark.alias("mark")), "page-digests")
+    layout = _Layout(sizes, shard_bytes)
     firsts = sizes.where(F.col("payload_bytes") >= MIN_REVISIT_BYTES).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
     repeats = sizes.join(firsts.where("n > 1 and first is not null"), "digest").where(~F.col("page_id").eqNullSafe(F.col("first")))
-    bounds = _shard_bounds(sizes, shard_bytes)
-    shard = F.size(F.filter(F.array(*map(F.lit, bounds)).cast("array<bigint>"), lambda b: b <= F.col("page_id"))) if bounds else F.lit(0)
-    rows = pages.select("page_id", "url", html.alias("html"), F.sha2(html, 256).alias("digest"), F.lit(None).cast("long").alias("first")).unionByName(
-        repeats.select("page_id", "digest", "first").distinct(), allowMissingColumns=True)
-    rows = rows.withColumn("shard", F.when(F.col("page_id").isNull(), 0).otherwise(shard).cast("int"))
+    rows = pages.select("page_id", "url", html.alias("html"), digest.alias("digest"), F.lit(None).cast("long").alias("first"),
+                        layout.shard(F.col("page_id"), mark).alias("shard")).unionByName(
+        repeats.select("page_id", "digest", "first", layout.shard(F.col("page_id"), F.col("mark")).alias("shard")).distinct(), allowMissingColumns=True)
     # A page's note of what it repeats has no html and sorts before the page.
-    rows = rows.repartitionById(len(bounds) + 1, F.col("shard")).sortWithinPartitions("shard", "page_id", "html", "url")
+    rows = rows.repartitionById(layout.shards, F.col("shard")).sortWithinPartitions("shard", "page_id", "html", "url")
     _open_folder(folder)[0].create_dir(_open_folder(folder)[1], recursive=True)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -144,7 +164,7 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
             done = []
         yield pd.DataFrame([d for d in [writer and writer.close()] if d], columns=["file", "records", "bytes", "sha256"])
 
-    rows.mapInPandas(write, MANIFEST_TYPE).coalesce(max(1, len(bounds) + 1)).write.parquet(f"{folder}/manifest")
+    rows.mapInPandas(write, MANIFEST_TYPE).coalesce(layout.shards).write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
 
 
