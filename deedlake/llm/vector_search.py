@@ -4,14 +4,16 @@ An added component gives all vectors the same length, so the largest inner produ
 nearest vectors. Each vector is keyed by its nearest pivot and its distance from it; sorted by that
 key, the vectors of a block lie in a thin ring around one pivot. The triangle inequality bounds what
 a ring can score for a query. Queries visit the most promising rings first and stop at those that
-cannot beat the scores they have. The index is written once; queries are served in bounded chunks,
-and every task returns only what may still belong to a query's best.
+cannot beat the scores they have. The index is written once. Queries get first scores from a sample,
+then are served in bounded chunks, one at a time, and every task returns only what may still belong
+to a query's best.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -142,16 +144,20 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     pivots = choose_pivots(_lengthened(sample_rows, longest)) if len(sample) else np.zeros((1, size + 1))
     index = stage(build_index(vectors, pivots, longest, size), "vector-rings")
 
-    found = None
+    def first_scores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ids, rows = batch["vec_id"].to_numpy(np.int64), _matrix(batch["v"], size)
+            first = _Search(ids, rows, np.full(len(ids), -np.inf), pivots, longest, k)
+            for at in range(0, len(sample_ids), RING_VECTORS):
+                first.visit(sample_ids[at:at + RING_VECTORS], sample_rows[at:at + RING_VECTORS], np.full(len(ids), np.inf))
+            yield batch.assign(floor=first.floor)
+
+    queries = stage(queries.mapInPandas(first_scores, "vec_id long, v array<long>, floor double"), "query-floors")
+    found = []
     chunks = max(1, math.ceil(queries.count() / QUERY_CHUNK))
     for chunk in range(chunks):
         asked = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(chunks)) == chunk).orderBy("vec_id").toPandas()
-        ids, rows = asked["vec_id"].to_numpy(np.int64), _matrix(asked["v"], size)
-        first = _Search(ids, rows, np.full(len(ids), -np.inf), pivots, longest, k)
-        if len(sample) and len(ids):
-            for at in range(0, len(sample), RING_VECTORS):
-                first.visit(sample_ids[at:at + RING_VECTORS], sample_rows[at:at + RING_VECTORS], np.full(len(ids), np.inf))
-        shared = spark.sparkContext.broadcast((ids, rows, first.floor))
+        shared = spark.sparkContext.broadcast((asked["vec_id"].to_numpy(np.int64), _matrix(asked["v"], size), asked["floor"].to_numpy(float)))
 
         def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             best = _Search(*shared.value, pivots, longest, k)
@@ -162,7 +168,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
                     best.visit(ring_ids, np.frombuffer(batch["components"].iloc[i]).reshape(len(ring_ids), size), bounds[i])
             yield best.results()
 
-        part = index.mapInPandas(search, "query_id long, vec_id long, score long")
-        found = part if found is None else found.unionByName(part)
+        found.append(stage(index.mapInPandas(search, "query_id long, vec_id long, score long"), "query-matches"))
+        shared.destroy()
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return reduce(DataFrame.unionByName, found).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
