@@ -77,12 +77,12 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Toxicity score of every document, learned from four fifths of the labelled ones."""
+    """Toxicity score and toxic spans of every document, learned from four fifths of the labelled ones."""
     docs = _table(spark, data_dir, "documents")
     held_out = F.coalesce(_remainder("doc_id", 5) == 0, F.lit(False))
     model = toxicity.fit(docs.where(~held_out), _table(spark, data_dir, "labels"))
-    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.score(F.col("text"), model).alias("score"))
-    return scored.withColumn("predicted", F.when(F.col("score") >= 0.5, 1).otherwise(0))
+    judged = docs.select("doc_id", held_out.alias("held_out"), toxicity.judge(F.col("text"), model).alias("t"))
+    return judged.select("doc_id", "held_out", "t.score", F.when(F.col("t.score") >= 0.5, 1).otherwise(0).alias("predicted"), "t.spans")
 
 
 def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

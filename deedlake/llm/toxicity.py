@@ -246,35 +246,52 @@ class Tagger:
         upto = np.concatenate([[0], np.cumsum(lengths)])[ends]
         return p, np.diff(upto, prepend=0)
 
-    def evidence(self, texts: list[str]) -> np.ndarray:
-        rows, block, size = [np.zeros((0, 4))], [], 0
+    def _tagged(self, texts: list[str]) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
+        """Blocks of texts with the probabilities and numbers of their words."""
+        block, size = [], 0
         for text in texts:
             block.append(text)
             size += len(text) // 5
             if size >= WORD_BLOCK:
-                rows.append(document_evidence(*self.word_probabilities(block)))
+                yield block, *self.word_probabilities(block)
                 block, size = [], 0
         if block:
-            rows.append(document_evidence(*self.word_probabilities(block)))
-        return np.concatenate(rows)
+            yield block, *self.word_probabilities(block)
+
+    def _scores(self, evidence: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(evidence @ self.model.document, -30, 30)))
+
+    def evidence(self, texts: list[str]) -> np.ndarray:
+        return np.concatenate([np.zeros((0, 4)), *(document_evidence(p, lengths) for _, p, lengths in self._tagged(texts))])
 
     def scores(self, texts: list[str]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.evidence(texts) @ self.model.document, -30, 30)))
+        return self._scores(self.evidence(texts))
+
+    def judged(self, texts: list[str]) -> Iterator[tuple[float, list[tuple[int, int]]]]:
+        """Score and toxic spans of each text."""
+        for block, p, lengths in self._tagged(texts):
+            parts = np.split(p, np.cumsum(lengths)[:-1])
+            yield from zip(self._scores(document_evidence(p, lengths)).tolist(), map(_spans, block, parts))
 
     def spans(self, text: str) -> list[tuple[int, int]]:
-        """Start and end (exclusive, in characters) of each run of words that are likelier toxic than not."""
-        found: list[tuple[int, int]] = []
-        p, _ = self.word_probabilities([text])
-        joined = False
-        for word, probability in zip(WORD.finditer(text), p):
-            if probability < SPAN_PROBABILITY:
-                joined = False
-            elif joined:
-                found[-1] = (found[-1][0], word.end())
-            else:
-                found.append(word.span())
-                joined = True
+        return _spans(text, self.word_probabilities([text])[0])
+
+
+def _spans(text: str, p: np.ndarray) -> list[tuple[int, int]]:
+    """Start and end (exclusive, in characters) of each run of words that are likelier toxic than not."""
+    found: list[tuple[int, int]] = []
+    if not (p >= SPAN_PROBABILITY).any():
         return found
+    joined = False
+    for word, probability in zip(WORD.finditer(text), p):
+        if probability < SPAN_PROBABILITY:
+            joined = False
+        elif joined:
+            found[-1] = (found[-1][0], word.end())
+        else:
+            found.append(word.span())
+            joined = True
+    return found
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> ToxicityModel | None:
@@ -303,6 +320,22 @@ def score(text: Column, model: ToxicityModel | None) -> Column:
     return scored(text)
 
 
+def judge(text: Column, model: ToxicityModel | None) -> Column:
+    """:func:`score` and :func:`toxic_spans` of ``text`` in one pass, as a struct of score and spans."""
+    spans = "array<struct<start:int,end:int>>"
+    if model is None:
+        return F.struct(F.lit(0.0).alias("score"), F.array().cast(spans).alias("spans"))
+
+    @F.pandas_udf(f"struct<score:double,spans:{spans}>")
+    def judged(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        tagger = Tagger(model)
+        for texts in batches:
+            rows = [(p, [{"start": a, "end": b} for a, b in found]) for p, found in tagger.judged([t or "" for t in texts])]
+            yield pd.DataFrame(rows, columns=["score", "spans"])
+
+    return judged(text)
+
+
 def toxic_spans(text: Column, model: ToxicityModel) -> Column:
     """Offsets of the toxic spans of ``text``: an array of start and end, counted in characters from 0."""
 
