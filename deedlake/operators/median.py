@@ -27,7 +27,8 @@ from deedlake.sources.steps import written
 # Relative rank error of the sketch is at most 1 / ACCURACY; the bounds lie MARGIN such errors from the middle.
 ACCURACY = 10_000
 MARGIN = 4
-# Parts that each group's rows are dealt to when the bounds are too large to broadcast.
+# A group of more rows than this is large: its rows are dealt to PARTS parts when they meet their bounds.
+LARGE_GROUP = 1_000_000
 PARTS = 32
 # Ranges of counted values for each factor of e between them.
 RANGES = 1_000
@@ -48,8 +49,21 @@ def _at_rank(measure: int, rank: Column) -> Column:
     return F.max(F.when(hit, F.col("_value")))
 
 
+def bounds_by_part(stats: DataFrame, keys: list[str], measures: int, large_group: int = LARGE_GROUP) -> DataFrame:
+    """The bounds of each group, which its rows meet; those of a large group once for each of its parts.
+
+    The planner broadcasts them if they are small. If not, the rows of large groups are dealt by group and part, so that
+    no such group lands in one task. Large groups are few, however many groups there are, so the bounds stay about as
+    many as the groups.
+    """
+    parts = F.when(F.array_max(F.array(*[F.col(f"_n{i}") for i in range(measures)])) > large_group, PARTS).otherwise(1)
+    return _renamed(stats, keys).select(
+        *[f"_of_{k}" for k in keys], *[f"_n{i}" for i in range(measures)], *[f"_q{i}" for i in range(measures)],
+        F.explode(F.sequence(F.lit(0), parts - 1)).alias("_of_part"))
+
+
 def aggregate_with_medians(df: DataFrame, keys: list[str], aggs: list[Column], medians: dict[str, Column],
-                           accuracy: int = ACCURACY) -> DataFrame:
+                           accuracy: int = ACCURACY, large_group: int = LARGE_GROUP) -> DataFrame:
     """``groupBy(keys).agg(*aggs)`` plus an exact median column for each of ``medians``.
 
     Nulls are ignored, an even number of values averages the middle two, and a group without values
@@ -62,13 +76,10 @@ def aggregate_with_medians(df: DataFrame, keys: list[str], aggs: list[Column], m
         *aggs, *[F.count(f"_v{i}").alias(f"_n{i}") for i in measures],
         *[F.percentile_approx(f"_v{i}", around, accuracy).alias(f"_q{i}") for i in measures]), "group-statistics")
 
-    # The planner broadcasts the bounds if they are small. If not, rows are dealt by group and part, so
-    # that a group with a large share of all rows does not land in one task.
-    bounds = _renamed(stats, keys).select(
-        *[f"_of_{k}" for k in keys], *[f"_n{i}" for i in measures], *[f"_q{i}" for i in measures],
-        F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("_of_part"))
-    columns = [f"_v{i}" for i in measures]
-    dealt = values.select(*keys, *columns, F.pmod(F.xxhash64(*columns), F.lit(PARTS)).cast("int").alias("_part"))
+    bounds, columns = bounds_by_part(stats, keys, len(medians), large_group), [f"_v{i}" for i in measures]
+    large = F.broadcast(bounds.where("_of_part = 1").select(*[f"_of_{k}" for k in keys], F.lit(PARTS).alias("_parts")))
+    dealt = values.join(large, _same_group(values, large, keys), "left").select(
+        *keys, *columns, F.pmod(F.xxhash64(*columns), F.coalesce("_parts", F.lit(1))).cast("int").alias("_part"))
     met = dealt.join(bounds, _same_group(dealt, bounds, keys) & (F.col("_part") == F.col("_of_part")))
     counted = met.select(
         *keys, *[f"_n{i}" for i in measures],

@@ -52,6 +52,23 @@ def test_group_medians_exact(spark, request, accuracy, broadcast):
     assert got[("evens", "z")] == (2.5, 1.0)
 
 
+@pytest.mark.parametrize("broadcast", ["10m", "-1"])
+def test_large_groups_are_dealt_to_parts(spark, request, broadcast):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.autoBroadcastJoinThreshold"))
+    df = spark.createDataFrame(_rows(), "k1 string, k2 string, a double, b double")
+    out = M.aggregate_with_medians(df, ["k1", "k2"], [], {"ma": F.col("a"), "mb": F.col("b")}, large_group=100)
+    assert {(r.k1, r.k2): (r.ma, r.mb) for r in out.collect()} == _brute(_rows())
+
+
+def test_bounds_are_repeated_for_large_groups_only(spark):
+    stats = spark.range(1000).select(
+        F.col("id").alias("k"), F.when(F.col("id") == 7, 2_000_000).otherwise(40).alias("_n0"), F.array(F.lit(1.0), F.lit(2.0)).alias("_q0"))
+    bounds = M.bounds_by_part(stats, ["k"], 1).groupBy("_of_k").count()
+    assert bounds.where("_of_k = 7").first()["count"] == M.PARTS
+    assert bounds.where("_of_k <> 7").agg(F.max("count")).first()[0] == 1
+
+
 def test_matches_built_in_median(spark):
     df = spark.createDataFrame(_rows(3), "k1 string, k2 string, a double, b double")
     keys, total = ["k1", "k2"], F.sum("a").alias("s")
