@@ -7,6 +7,7 @@ planner broadcasts as long as they are small. There is no shuffle until the data
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -27,6 +28,7 @@ from deedlake.schemas import (
     STANDARD_TABLE_RENAMES,
     UNKNOWN_REGION,
 )
+from deedlake.session import keep_methods_compiled
 
 # Separators between city and district in the combined standard-layout column.
 CITY_DISTRICT_SEPARATOR = "[/／]"
@@ -147,6 +149,7 @@ def clean_bound_rows(bound: DataFrame, mapping: DataFrame, carried: Sequence[str
     The rules run as successive projections (bind, normalise text, parse, validate), so each
     parsed value is computed once even where a rule reads it several times.
     """
+    keep_methods_compiled(bound.sparkSession)
     standard = F.col("layout") == LAYOUT_STANDARD
     texts = bound.select(
         *carried, "source_file", standard.alias("_std"), _has("city_district").alias("_has_cd"),
@@ -205,9 +208,22 @@ def is_valid_sale(price: Column | None = None, area: Column | None = None) -> Co
     return F.coalesce((price > 0) & (area > 0), F.lit(False))
 
 
+def _observed(conformed: DataFrame, observation: Observation | str) -> DataFrame:
+    """``conformed`` with its read and rejected rows counted on the way through (no extra pass)."""
+    return conformed.observe(
+        observation,
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count_if(~is_valid_sale()).alias("rows_rejected"),
+    )
+
+
 def clean_sales(conformed: DataFrame) -> DataFrame:
-    """Rows with a positive price and area; undated rows stay; no de-duplication."""
-    return conformed.where(is_valid_sale())
+    """Rows with a positive price and area; undated rows stay; no de-duplication.
+
+    Rows are counted before they are filtered, for listeners of the query. So filters, here and in what follows,
+    see parsed values; otherwise the planner has each filter parse the texts again.
+    """
+    return _observed(conformed, f"clean_sales-{uuid.uuid4().hex}").where(is_valid_sale())
 
 
 def rejected_sales(conformed: DataFrame) -> DataFrame:
@@ -226,12 +242,7 @@ def ingest_audit(conformed: DataFrame) -> DataFrame:
 def observe_audit(conformed: DataFrame) -> tuple[DataFrame, Observation]:
     """The clean rows, with read and rejected counts observed on the way through (no extra pass)."""
     obs = Observation("ingest_audit")
-    observed = conformed.observe(
-        obs,
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(~is_valid_sale()).alias("rows_rejected"),
-    )
-    return clean_sales(observed), obs
+    return _observed(conformed, obs).where(is_valid_sale()), obs
 
 
 def ingest_profile(clean: DataFrame) -> DataFrame:

@@ -12,6 +12,12 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+# The cleaning stage fuses many text rules into one generated method; above 8000 bytes of
+# bytecode the JVM never compiles a method, so such a stage is run operator by operator
+# instead (each operator's code stays small enough to be compiled).
+METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+COMPILED_BYTES = 8000
+
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -20,10 +26,7 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.sources.partitionOverwriteMode": "static",
-    # The cleaning stage fuses many text rules into one generated method; above 8000 bytes of
-    # bytecode the JVM never compiles a method, so such a stage is run operator by operator
-    # instead (each operator's code stays small enough to be compiled).
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    METHOD_LIMIT: str(COMPILED_BYTES),
 }
 
 
@@ -38,6 +41,15 @@ def build_session(master: str | None = None, app_name: str = "deedlake",
     return builder.getOrCreate()
 
 
+def keep_methods_compiled(spark: SparkSession) -> None:
+    """Have ``spark``, whoever created it, run no generated method that the JVM would only interpret.
+
+    Interpreted cleaning takes several times as long. A lower limit that the session has already stays.
+    """
+    if int(spark.conf.get(METHOD_LIMIT)) > COMPILED_BYTES:
+        spark.conf.set(METHOD_LIMIT, COMPILED_BYTES)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as set on the session.
 

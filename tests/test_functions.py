@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from deedlake import functions as fn
+from deedlake.operators import ingest
+from deedlake.session import METHOD_LIMIT, keep_methods_compiled
 
 
 def _eval(spark, values, expr, dtype="string"):
@@ -71,3 +73,23 @@ def test_cagr(spark):
     assert out[0] == pytest.approx(0.526, abs=5e-4)
     assert out[1] == pytest.approx(-0.2791, abs=5e-5)
     assert out[2] is None
+
+
+def test_filters_of_clean_sales_read_parsed_values(spark, capsys):
+    texts = spark.range(3).select(F.col("id").cast("string").alias("text"))
+    parsed = texts.select(*[fn.clean_numeric(F.concat("text", F.lit(c))).alias(n) for c, n in (("00", "price"), ("0", "area"))])
+    clean = ingest.clean_sales(parsed)
+    parsed.explain()
+    once = capsys.readouterr().out.count("RLIKE")
+    clean.where("price > 100").explain()
+    assert capsys.readouterr().out.count("RLIKE") == once > 0
+    assert sorted(map(tuple, clean.collect())) == [(100.0, 10.0), (200.0, 20.0)]
+
+
+def test_any_session_cleans_with_compiled_methods(spark, request):
+    before = spark.conf.get(METHOD_LIMIT)
+    request.addfinalizer(lambda: spark.conf.set(METHOD_LIMIT, before))
+    for limit, kept in (("65535", "8000"), ("4000", "4000")):
+        spark.conf.set(METHOD_LIMIT, limit)
+        keep_methods_compiled(spark)
+        assert spark.conf.get(METHOD_LIMIT) == kept
