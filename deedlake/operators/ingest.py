@@ -306,8 +306,9 @@ def deduplicate_sales(referenced: DataFrame) -> DataFrame:
     columns, so a reference that many sales share is spread like any other.
     """
     columns = [f.name for f in CLEAN_SCHEMA.fields]
-    known = referenced.select(*columns, "transaction_ref").where("transaction_ref is not null").distinct()
-    return known.select(*columns).unionByName(referenced.where("transaction_ref is null").select(*columns))
+    lines = referenced.groupBy(*columns, "transaction_ref").agg(F.count("*").cast("int").alias("_lines"))
+    kept = F.when(F.col("transaction_ref").isNull(), F.col("_lines")).otherwise(1)
+    return lines.select(*columns, F.explode(F.sequence(F.lit(1), kept)).alias("_line")).drop("_line")
 
 
 @dataclass

@@ -64,3 +64,18 @@ def test_completeness_follows_landing_days(spark):
     got = sorted(map(tuple, review.quarter_completeness(_clean(spark, rows), files).collect()))
     assert got == [(202101, dt.date(2021, 3, 30), -1, 2, 2, 0.5), (202101, dt.date(2021, 4, 10), 10, 2, 4, 1.0),
                    (202104, dt.date(2021, 4, 10), -265, 1, 1, 1.0)]
+
+
+def test_repeated_lines_are_found_in_one_pass(spark):
+    passes = spark.sparkContext.accumulator(0)
+
+    def read(rows):
+        for batch in rows:
+            passes.add(batch.num_rows)
+            yield batch
+
+    # Two equal sales without a reference both stay.
+    rows = [_sale(transaction_ref="t1")] * 2 + [_sale(transaction_ref=None)] * 2
+    sales = _clean(spark, rows)
+    assert ingest.deduplicate_sales(sales.mapInArrow(read, sales.schema)).count() == 3
+    assert passes.value == len(rows)
