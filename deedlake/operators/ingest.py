@@ -2,7 +2,8 @@
 
 The whole chain is narrow: the raw rows are scanned once, every cleaning rule is a native column
 expression, and the only joins are lookups in the file catalog and the region mapping, which the
-planner broadcasts as long as they are small. There is no shuffle until the data is written.
+planner broadcasts as long as they are small. There is no shuffle until the data is written, unless the
+raw files leave most rows to a few tasks.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from deedlake.schemas import (
     STANDARD_TABLE_RENAMES,
     UNKNOWN_REGION,
 )
-from deedlake.session import keep_methods_compiled
+from deedlake.session import keep_methods_compiled, keep_tasks_small
 
 # Separators between city and district in the combined standard-layout column.
 CITY_DISTRICT_SEPARATOR = "[/／]"
@@ -43,32 +44,35 @@ def _raw_select(table: DataFrame, renames: dict[str, str]) -> DataFrame:
     return table.select(*cols)
 
 
-# Columns hashed to spread a small raw input: deterministic (a retried task gets the same rows)
+# Columns hashed to spread raw rows: deterministic (a retried task gets the same rows)
 # and varied enough that only identical lines share a task.
 SPREAD_COLUMNS = ["source_file", "transaction_ref", "date_gregorian", "price", "area"]
+# Rows that one task should clean.
+ROWS_PER_TASK = 500_000
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` split over at least the cluster's default parallelism.
+def tasks_to_spread_over(table: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> int | None:
+    """How many tasks should clean the rows of ``table``; None if its files already deal them about evenly to so many.
 
-    A large input is already read in many file splits and passes through untouched (no shuffle);
-    only an input stored in fewer splits than there are cores is hash-redistributed, so
-    the text cleaning that follows is never confined to a handful of tasks.
+    A Parquet row group is read by one task, however many splits its file has. So the rows of each split are
+    counted, which reads no more than the files' footers.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *[F.col(c) for c in SPREAD_COLUMNS])
+    splits = table.groupBy(F.spark_partition_id().alias("split")).count()
+    rows, largest = splits.agg(F.sum("count"), F.max("count")).first()
+    tasks = max(table.sparkSession.sparkContext.defaultParallelism, -(-(rows or 0) // rows_per_task))
+    return tasks if (largest or 0) * tasks > 2 * (rows or 0) else None
 
 
 def scan_raw_table(table: DataFrame, renames: dict[str, str], spread_input: bool = True) -> DataFrame:
     """Sales-file rows of one raw-row table as text, null tokens as null, in the scan columns.
 
     Rows of files not named MOJ-Sales-*.csv are left out (the filter reaches the Parquet scan).
-    ``spread_input`` redistributes an input held in fewer splits than cores (see :func:`spread`).
+    ``spread_input`` redistributes an input whose files leave its rows to a few tasks (see :func:`tasks_to_spread_over`).
     """
+    keep_tasks_small(table.sparkSession)
     rows = _raw_select(table, renames).where(is_sales_file(F.col("source_file")))
-    return (spread(rows) if spread_input else rows).select(
+    tasks = tasks_to_spread_over(table) if spread_input else None
+    return (rows.repartition(tasks, *SPREAD_COLUMNS) if tasks else rows).select(
         "source_file",
         layout_of(F.col("source_file")).alias("layout"),
         *[null_tokens(F.col(c)).alias(c) for c in RAW_COLUMNS],

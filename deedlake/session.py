@@ -18,6 +18,11 @@ from pyspark.sql import SparkSession
 METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 COMPILED_BYTES = 8000
 
+# Extracts compress to a tenth or less, so a task with Spark's default of 128 MB of files has millions of rows to clean.
+SPLIT_LIMIT = "spark.sql.files.maxPartitionBytes"
+DEFAULT_SPLIT = "134217728b"
+SMALL_SPLIT = "16m"
+
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -50,6 +55,12 @@ def keep_methods_compiled(spark: SparkSession) -> None:
         spark.conf.set(METHOD_LIMIT, COMPILED_BYTES)
 
 
+def keep_tasks_small(spark: SparkSession) -> None:
+    """Have each task of ``spark`` read fewer bytes of files, unless the session has a limit of its own."""
+    if spark.conf.get(SPLIT_LIMIT) == DEFAULT_SPLIT:
+        spark.conf.set(SPLIT_LIMIT, SMALL_SPLIT)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as set on the session.
 

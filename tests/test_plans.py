@@ -1,7 +1,7 @@
 """Physical plans: no Python in the hot path, broadcast lookups, pushed-down scans."""
 
 from deedlake import jobs
-from deedlake.operators import marts
+from deedlake.operators import ingest, marts
 
 
 def _plan(df) -> str:
@@ -31,3 +31,21 @@ def test_median_bounds_are_broadcast(spark, sf_small):
     # sales meet their group's bounds without a shuffle; only one row per group is sorted and merged
     joins = [line for line in _plan(df).split("== Initial Plan ==")[0].splitlines() if "_of_part" in line and "Join" in line]
     assert joins and all("BroadcastHashJoin" in line for line in joins)
+
+
+def test_rows_of_one_row_group_are_spread(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    rows, limit = spark.range(20_000).selectExpr("string(id) id"), spark.conf.get("spark.sql.files.maxPartitionBytes")
+    rows.coalesce(1).write.parquet(f"{tmp_path}/one")
+    rows.repartition(2 * cores).write.parquet(f"{tmp_path}/many")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        one, many = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("one", "many"))
+        # the file has many splits, but one of them has all its rows
+        assert one.rdd.getNumPartitions() >= cores
+        assert ingest.tasks_to_spread_over(one) == cores
+        assert ingest.tasks_to_spread_over(one, rows_per_task=100) == 200
+        assert ingest.tasks_to_spread_over(many) is None
+        assert ingest.tasks_to_spread_over(one.limit(0)) is None
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
