@@ -22,6 +22,8 @@ from deedlake.sources.lake import PARTITION_COLUMN
 
 # The source remembers a read file this long after newer ones: for as long as the stream lives.
 REMEMBERED = "36500d"
+# Each task adds a file to every quarter it has rows of, so they are few.
+TASKS_PER_CORE = 2
 
 
 def landed_rows(spark: SparkSession, landing_dir: str, schema: StructType, max_files_per_trigger: int = 1000) -> DataFrame:
@@ -41,10 +43,14 @@ def clean_sales_stream(deed_rows: DataFrame, deed_rows_alt: DataFrame, source_fi
 
     ``source_files`` is the catalog of delivered files as it is when the stream starts; it must list a
     file by the time its rows land.
+
+    Landed rows are dealt anew to TASKS_PER_CORE tasks a core, as a large landed file may hold them in one row group.
     """
     scan = ing.scan_raw_table(deed_rows, STANDARD_TABLE_RENAMES, spread_input=False).unionByName(
         ing.scan_raw_table(deed_rows_alt, ALTERNATE_TABLE_RENAMES, spread_input=False))
-    return ing.clean_sales(ing.conform_schema(scan, source_files, mapping))
+    tasks = TASKS_PER_CORE * scan.sparkSession.sparkContext.defaultParallelism
+    dealt = scan.repartition(tasks, *ing.SPREAD_COLUMNS)
+    return ing.clean_sales(ing.conform_schema(dealt, source_files, mapping))
 
 
 def start_incremental_ingest(clean_stream: DataFrame, lake_path: str, checkpoint_dir: str) -> StreamingQuery:

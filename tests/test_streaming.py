@@ -1,11 +1,12 @@
-"""The streamed seasonal mart, on sales made up here."""
+"""The incremental ingest and the streamed seasonal mart, on sales made up here."""
 
 import datetime as dt
+import glob
 
 from deedlake.operators.marts import seasonal_patterns, stage_sales
 from deedlake.schemas import CLEAN_SCHEMA, SEASONAL_SCHEMA
 from deedlake.sources.lake import read_sales_lake
-from deedlake.streaming import seasonal
+from deedlake.streaming import incremental, seasonal
 from deedlake.testing import bag_difference
 
 
@@ -44,3 +45,19 @@ def test_repeated_batch_counts_once(spark, tmp_path):
     for batch in (0, 1, 1):
         seasonal.update_mart(sales, batch, counts, mart)
     assert bag_difference(seasonal.read_seasonal_mart(spark, mart), seasonal_patterns(stage_sales(sales.union(sales)))) == []
+
+
+def test_one_landed_file_is_cleaned_by_many_tasks(spark, tmp_path):
+    landing, lake = f"{tmp_path}/landing", f"{tmp_path}/lake"
+    rows = spark.range(400).selectExpr("'MOJ-Sales-x.csv' source_file", "string(id) transaction_ref", "'2021/05/01' deal_date",
+                                       "string(id + 1) price", "'7' area")
+    rows.coalesce(1).write.parquet(f"{landing}/standard")
+    rows.limit(0).write.parquet(f"{landing}/alternate")
+    streams = [incremental.landed_rows(spark, f"{landing}/{layout}", rows.schema) for layout in ("standard", "alternate")]
+    catalog = spark.createDataFrame([], "file_name string, header array<string>")
+    mapping = spark.createDataFrame([], "variant string, canonical_ar string, canonical_en string")
+    clean = incremental.clean_sales_stream(*streams, catalog, mapping)
+    incremental.start_incremental_ingest(clean, lake, f"{tmp_path}/checkpoint").awaitTermination()
+    assert sorted(r.price for r in read_sales_lake(spark, lake).collect()) == [float(i) for i in range(1, 401)]
+    # every task adds a file of its own to the quarter
+    assert len(glob.glob(f"{lake}/year_quarter=202102/*.parquet")) > 1
