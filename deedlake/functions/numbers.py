@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from deedlake.functions.text import strip_text
 
 # A plain decimal number with optional sign and exponent, ASCII digits only.
-NUMERIC_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+NUMERIC_PATTERN = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
 
 
 def finite(v: Column) -> Column:

@@ -11,7 +11,6 @@ from deedlake.schemas import NULL_TOKENS
 # Unicode white space: ASCII controls \t \n \v \f \r, NEL and every space, line and paragraph
 # separator (category Z). Format marks such as U+200F and U+FEFF are not white space.
 WHITESPACE_CLASS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
-STRIP_PATTERN = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 BOM = "\ufeff"
 
 
@@ -44,12 +43,9 @@ WHITESPACE_CHARS = (
 def strip_text(c: Column) -> Column:
     """Remove leading and trailing Unicode white space; inner white space and null are kept.
 
-    Only texts whose first or last character is white space go through the regular expression;
-    the common unpadded text costs two one-character set lookups.
+    One short call keeps the generated code of the cleaning stage small enough for the JVM to compile as a whole.
     """
-    ws = literals(WHITESPACE_CHARS)
-    padded = F.substring(c, 1, 1).isin(*ws) | F.substring(c, -1, 1).isin(*ws)
-    return F.when(padded, F.regexp_replace(c, STRIP_PATTERN, "")).otherwise(c)
+    return F.btrim(c, literals(["".join(WHITESPACE_CHARS)])[0])
 
 
 def normalize_header(c: Column) -> Column:

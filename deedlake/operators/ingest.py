@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from deedlake.functions.dates import calendar_keys, in_year_range, read_date
 from deedlake.functions.numbers import count_or_default, finite, numeric_text, read_number
 from deedlake.functions.text import null_tokens, strip_text
-from deedlake.operators.layout import file_columns, is_sales_file, layout_of
+from deedlake.operators.layout import column_bit, column_bits, file_columns, is_sales_file, layout_of
 from deedlake.operators.regions import canonicalize_region
 from deedlake.schemas import (
     ALTERNATE_TABLE_RENAMES,
@@ -32,7 +32,7 @@ from deedlake.schemas import (
 from deedlake.session import keep_methods_compiled, keep_tasks_small
 
 # Separators between city and district in the combined standard-layout column.
-CITY_DISTRICT_SEPARATOR = "[/／]"
+SEPARATOR, WIDE_SEPARATOR = "/", "／"
 
 
 def _raw_select(table: DataFrame, renames: dict[str, str]) -> DataFrame:
@@ -89,12 +89,12 @@ def scan_sales_files(deed_rows: DataFrame, deed_rows_alt: DataFrame) -> DataFram
 
 
 def header_columns(source_files: DataFrame) -> DataFrame:
-    """Catalog rows of sales files as (_fc_file, _fc_columns): the columns each file's header has.
+    """Catalog rows of sales files as (_fc_file, _fc_columns): the columns each file's header has, as bits.
 
     Works on a batch or a streaming catalog (no aggregation, no shuffle).
     """
     return file_columns(source_files).select(
-        F.col("file_name").alias("_fc_file"), F.col("columns").alias("_fc_columns"))
+        F.col("file_name").alias("_fc_file"), column_bits(F.col("columns")).alias("_fc_columns"))
 
 
 def bind_to_headers(scan: DataFrame, catalog_columns: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def _with_file_columns(scan: DataFrame, source_files: DataFrame) -> DataFrame:
 
 def _has(name: str) -> Column:
     # A file missing from the catalog has no known header: all its stored columns count.
-    return F.coalesce(F.array_contains(F.col("_fc_columns"), name), F.lit(True))
+    return F.coalesce(F.col("_fc_columns").bitwiseAND(column_bit(name)) != 0, F.lit(True))
 
 
 def _bound(name: str) -> Column:
@@ -117,6 +117,13 @@ def _bound(name: str) -> Column:
     return F.when(_has(name), F.col(name))
 
 
+def split_once(city_district: Column) -> tuple[Column, Column]:
+    """The texts before and after the first separator; without one, the whole text and null."""
+    before = F.substring_index(F.replace(city_district, F.lit(WIDE_SEPARATOR), F.lit(SEPARATOR)), SEPARATOR, 1)
+    rest = F.length(before) + 1
+    return before, F.when(F.length(city_district) >= rest, F.substr(city_district, rest + 1))
+
+
 def city_district_columns(layout: Column) -> tuple[Column, Column]:
     """(city, district) of a bound row.
 
@@ -124,16 +131,16 @@ def city_district_columns(layout: Column) -> tuple[Column, Column]:
     (no separator: district null); standard files without it take city_raw unstripped and a null
     district. Alternate files strip their own city and district columns.
     """
-    parts = F.split(_bound("city_district"), CITY_DISTRICT_SEPARATOR, 2)
+    before, after = split_once(_bound("city_district"))
     standard = layout == LAYOUT_STANDARD
     combined = _has("city_district")
     city = (
-        F.when(standard & combined, strip_text(F.get(parts, 0)))
+        F.when(standard & combined, strip_text(before))
         .when(standard, _bound("city_raw"))
         .otherwise(strip_text(_bound("city_raw")))
     )
     district = (
-        F.when(standard & combined, strip_text(F.get(parts, 1)))
+        F.when(standard & combined, strip_text(after))
         .when(standard, F.lit(None).cast("string"))
         .otherwise(strip_text(_bound("district")))
     )
@@ -168,11 +175,11 @@ def clean_bound_rows(bound: DataFrame, mapping: DataFrame, carried: Sequence[str
         _bound("price").alias("_price"),
         _bound("area").alias("_area"),
     )
+    before, after = split_once(F.col("_city_district"))
     normal = texts.select(
         *carried,
         "source_file", "_std", "_has_cd", "region_ar", "property_classification", "property_type",
-        "_city_raw", "_district",
-        F.split(F.col("_city_district"), CITY_DISTRICT_SEPARATOR, 2).alias("_parts"),
+        "_city_raw", "_district", before.alias("_before"), after.alias("_after"),
         strip_text(F.col("_date")).alias("_date"),
         strip_text(F.col("_count")).alias("_count"),
         numeric_text(F.col("_price")).alias("_price"),
@@ -182,10 +189,10 @@ def clean_bound_rows(bound: DataFrame, mapping: DataFrame, carried: Sequence[str
     parsed = normal.select(
         *carried,
         "source_file", "region_ar", "property_classification", "property_type",
-        F.when(std & has_cd, strip_text(F.get(F.col("_parts"), 0)))
+        F.when(std & has_cd, strip_text(F.col("_before")))
          .when(std, F.col("_city_raw"))
          .otherwise(strip_text(F.col("_city_raw"))).alias("city"),
-        F.when(std & has_cd, strip_text(F.get(F.col("_parts"), 1)))
+        F.when(std & has_cd, strip_text(F.col("_after")))
          .when(std, F.lit(None).cast("string"))
          .otherwise(strip_text(F.col("_district"))).alias("district"),
         read_date(F.col("_date")).alias("_date"),

@@ -7,7 +7,9 @@ whose header is missing from a file does not exist in that file.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import chain
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from deedlake.schemas import (
     LAYOUT_HEADERS,
     LAYOUT_SKIPPED,
     LAYOUT_STANDARD,
+    RAW_COLUMNS,
     SALES_FILE_PREFIX,
     SALES_FILE_SUFFIX,
 )
@@ -67,6 +70,16 @@ def header_column_name(layout: Column, header_clean: Column) -> Column:
     )
 
 
+def column_bit(name: str) -> int:
+    """The bit that stands for a raw column in :func:`column_bits`."""
+    return 1 << RAW_COLUMNS.index(name)
+
+
+def column_bits(names: Column) -> Column:
+    """The raw columns in the array ``names`` as the bits of one number, which costs little to carry on every row."""
+    return reduce(add, [F.when(F.array_contains(names, c), column_bit(c)).otherwise(0) for c in RAW_COLUMNS])
+
+
 def rename_columns(source_files: DataFrame) -> DataFrame:
     """One row per header cell of a sales file: file_name, position, column_name (null if unmapped)."""
     cells = normalize_headers(source_files).withColumn("layout", layout_of(F.col("file_name")))

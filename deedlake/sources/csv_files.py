@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedlake.functions.text import normalize_header, null_tokens
-from deedlake.operators.layout import header_column_name, is_sales_file, layout_of
+from deedlake.operators.layout import column_bits, header_column_name, is_sales_file, layout_of
 from deedlake.schemas import RAW_COLUMNS, SALES_FILE_PREFIX, SALES_FILE_SUFFIX, SCAN_COLUMNS
 
 # A cell: in quotes up to the quote that closes it, or up to the next comma or line end.
@@ -78,7 +78,7 @@ def scan_file_texts(texts: DataFrame) -> DataFrame:
     value = {c: F.get("cells", F.array_position("header", c).cast("int") - 1) for c in RAW_COLUMNS}
     return rows.select(
         F.col("file_name").alias("source_file"), layout_of(F.col("file_name")).alias("layout"),
-        *[null_tokens(v).alias(c) for c, v in value.items()], F.array_compact("header").alias("_fc_columns"),
+        *[null_tokens(v).alias(c) for c, v in value.items()], column_bits(F.array_compact("header")).alias("_fc_columns"),
     ).select(*SCAN_COLUMNS, "_fc_columns")
 
 
