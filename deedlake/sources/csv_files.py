@@ -3,7 +3,7 @@
 The extracts' headers drift: columns are added, dropped and reordered between quarters. Every file is read
 whole, and its first record names its columns, so no list of files or headers is needed beforehand and
 files of all headers go through one plan. A delivered file holds one quarter's extract; many files are read
-in parallel, one file by one task.
+in parallel, one file by one task; what follows is dealt to all tasks by the record.
 
 Files are split into records here, not by the line: a cell in double quotes may hold commas, line
 breaks and doubled quotes. Empty lines are no records. A record with fewer cells than its header lacks the
@@ -40,7 +40,9 @@ def _without_line_end(record: Column) -> Column:
 
 def _unquoted(cell: Column) -> Column:
     """The value of a cell: quotes around it dropped, doubled ones inside it single."""
-    return F.when(cell.startswith('"'), F.regexp_replace(F.substr(cell, F.lit(2)), '"("?)', "$1")).otherwise(cell)
+    value = F.substr(cell, F.lit(2))
+    single = F.when(value.contains('""'), F.regexp_replace(value, '"("?)', "$1")).otherwise(F.replace(value, F.lit('"'), F.lit("")))
+    return F.when(cell.startswith('"'), single).otherwise(cell)
 
 
 def split_cells(record: Column) -> Column:
@@ -64,8 +66,10 @@ def _records(texts: DataFrame) -> DataFrame:
     # explode keeps the planner from splitting each file again to see whether it has records.
     files = files.withColumn("header", header)
     rows = files.select("file_name", "header", F.posexplode_outer("records").alias("pos", "record")).where("pos > 0")
-    rows = rows.withColumn("record", _without_line_end(F.col("record")))
-    return rows.withColumn("cells", split_cells(F.col("record")))
+    # A large file's records are split into cells, and then cleaned, by many tasks.
+    rows = rows.repartition("file_name", "pos").withColumn("record", _without_line_end(F.col("record")))
+    # The outer explode of one value, again, keeps filters on the cells from splitting each record a second time.
+    return rows.select("*", F.explode_outer(F.array(split_cells(F.col("record")))).alias("cells"))
 
 
 def scan_file_texts(texts: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from deedlake import jobs
 from deedlake.operators import ingest, marts
+from deedlake.sources.csv_files import scan_file_texts
 
 
 def _plan(df) -> str:
@@ -59,3 +60,9 @@ def test_cleaning_runs_in_compiled_stages(spark, sf_small):
     operators = [line.strip(" :+-") for line in final.splitlines()]
     assert any(o.startswith("*(") and "Project" in o for o in operators)
     assert not any(o.startswith("Project") for o in operators)
+
+
+def test_csv_records_are_split_once(spark):
+    texts = spark.createDataFrame([("MOJ-Sales-2021-Q1.csv", "a\nb")], "file_name string, content string")
+    plan = _plan(scan_file_texts(texts)).split("== Initial Plan ==")[0]
+    assert not any("split(" in line or "regexp_extract_all(" in line for line in plan.splitlines() if "Filter" in line)
