@@ -30,8 +30,8 @@ MARGIN = 4
 # A group of more rows than this is large: its rows are dealt to PARTS parts when they meet their bounds.
 LARGE_GROUP = 1_000_000
 PARTS = 32
-# Ranges of counted values for each factor of e between them.
-RANGES = 1_000
+# Ranges of counted values for each factor of e between them. A task that counts them keeps all ranges of its groups.
+RANGES = 100
 
 
 def _renamed(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -114,21 +114,21 @@ def count_values(df: DataFrame, keys: list[str], measures: dict[str, Column]) ->
 def medians_of_counts(counts: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
     """Exact medians of values counted by :func:`count_values`, a column for each measure; counts of several deliveries add up.
 
-    The values of a group are first counted by ranges. Only those in the one or two ranges that hold the
-    middle ranks are put in order, so no task orders all values of a large group.
+    The counts are first added up by ranges of values, which are few. Only those in the one or two ranges that hold
+    the middle ranks are then added up by value and put in order, so most counts are never shuffled.
     """
     groups = [*keys, "measure"]
     value = F.col("value")
-    merged = counts.groupBy(*groups, "value").agg(F.sum("rows").alias("rows")).withColumn(
-        "range", F.floor(F.signum(value) * F.log1p(F.abs(value)) * RANGES))
+    ranged = counts.withColumn("range", F.floor(F.signum(value) * F.log1p(F.abs(value)) * RANGES))
     rising = Window.partitionBy(*groups).orderBy("range").rowsBetween(Window.unboundedPreceding, 0)
-    ranges = merged.groupBy(*groups, "range").agg(F.sum("rows").alias("rows")).select(
+    ranges = ranged.groupBy(*groups, "range").agg(F.sum("rows").alias("rows")).select(
         *groups, "range", "rows", F.sum("rows").over(rising).alias("last"), F.sum("rows").over(Window.partitionBy(*groups)).alias("n"))
     lower, upper = F.floor((F.col("n") + 1) / 2), F.floor((F.col("n") + 2) / 2)
     before = F.col("last") - F.col("rows")
-    middle = _renamed(ranges.where((before < upper) & (F.col("last") >= lower)).select(
-        *groups, "range", before.alias("before"), "n"), [*groups, "range"])
-    inside = merged.join(middle, _same_group(merged, middle, [*groups, "range"]))
+    middle = written(_renamed(ranges.where((before < upper) & (F.col("last") >= lower)).select(
+        *groups, "range", before.alias("before"), "n"), [*groups, "range"]), "middle-ranges")
+    inside = ranged.join(middle, _same_group(ranged, middle, [*groups, "range"])).groupBy(
+        *groups, "range", "before", "n", "value").agg(F.sum("rows").alias("rows"))
     ordered = Window.partitionBy(*groups, "range").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     ranked = inside.withColumn("last", F.col("before") + F.sum("rows").over(ordered))
 

@@ -97,3 +97,11 @@ def test_medians_of_counts_add_up_over_deliveries(spark):
     expected = _brute(rows)
     del expected[("only_nulls", "y")]
     assert got == expected
+
+
+def test_only_counts_around_the_middle_are_added_up_by_value(spark):
+    df = spark.createDataFrame([("g", float(v)) for v in range(9)], "k string, a double")
+    out = M.medians_of_counts(M.count_values(df, ["k"], {"a": F.col("a")}).localCheckpoint(), ["k"], ["a"])
+    assert out.first().a == 4.0
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan.split("Join Inner")[0] and "Aggregate" not in plan.split("Join Inner")[1]
